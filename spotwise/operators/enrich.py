@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from spotwise import schemas
 from spotwise.functions.dayparts import daypart
-from spotwise.operators.sizing import broadcast_if_small
 
 LEVEL_KEYS = {
     1: ["mercado", "medio", "segmento_horario"],
@@ -63,7 +62,7 @@ def impute_costs(df: DataFrame, means: DataFrame) -> DataFrame:
     out = df
     for level, keys in LEVEL_KEYS.items():
         table = means.where(F.col("level") == level).select(*keys, F.col("mean_cost").alias(f"_m{level}"))
-        out = out.join(broadcast_if_small(table), keys, "left")
+        out = out.join(table, keys, "left")
     estimate = F.coalesce(F.col("_m1"), F.col("_m2"), F.col("_m3"))
     out = out.withColumn("costo_usd_estimado", estimate).withColumn(
         "costo_usd_final", F.coalesce(F.col("costo_usd_real"), F.col("costo_usd_estimado"))
@@ -76,7 +75,7 @@ def normalize_channels(df: DataFrame, ref_canales: DataFrame) -> DataFrame:
     ref = ref_canales.select(
         "canal_raw", "mercado", F.col("canal_normalizado").alias("_canal"), F.col("grupo_canal").alias("_grupo")
     )
-    out = df.join(broadcast_if_small(ref), ["canal_raw", "mercado"], "left")
+    out = df.join(ref, ["canal_raw", "mercado"], "left")
     out = out.withColumn("canal_normalizado", F.coalesce(F.col("_canal"), F.col("canal_raw"))).withColumn(
         "grupo_canal", F.col("_grupo")
     )
@@ -86,7 +85,7 @@ def normalize_channels(df: DataFrame, ref_canales: DataFrame) -> DataFrame:
 def normalize_brands(df: DataFrame, ref_marcas: DataFrame) -> DataFrame:
     """Exact match on the raw brand name, across markets; falls back to the raw name."""
     ref = ref_marcas.select("marca_raw", F.col("marca_comercial").alias("_marca"))
-    out = df.join(broadcast_if_small(ref), ["marca_raw"], "left")
+    out = df.join(ref, ["marca_raw"], "left")
     out = out.withColumn("marca_comercial", F.coalesce(F.col("_marca"), F.col("marca_raw")))
     return out.select(*schemas.names(schemas.BRANDED))
 

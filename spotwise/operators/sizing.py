@@ -1,20 +1,20 @@
-"""Broadcast only what is measured to be small."""
+"""Broadcast only what is measured to be small.
+
+Joins with a dimension table (a dictionary, a table of per-group means) carry no
+hint: Spark's planner broadcasts a side whose measured size is under
+``spark.sql.autoBroadcastJoinThreshold`` and otherwise plans a shuffle join, and
+adaptive execution re-checks the real size at run time and splits skewed keys.
+An explicit broadcast is used only where the row count has a proven bound, such as
+one row per market.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimension tables up to this many rows are shipped to every executor; larger ones
-# are joined with a shuffle, where adaptive execution splits skewed keys.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``F.broadcast(df)`` when ``df`` holds at most ``max_rows`` rows, else ``df``.
 
-    Meant for already materialised or small-source tables (dictionaries, per-group
-    means), whose count is cheap.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+def broadcast_bounded(df: DataFrame) -> DataFrame:
+    """Broadcast a table whose row count is bounded by construction (for example one
+    row per market or per delivery)."""
+    return F.broadcast(df)

@@ -180,6 +180,7 @@ class SpotsPipeline:
             self.spark.createDataFrame([(failed == 0, failed)], "passed boolean, failed_checks long"),
             "build_status",
         )
+        self.store.flush()
         return BuildResult(location, failed == 0, failed)
 
 

@@ -1,0 +1,27 @@
+"""Reference statements of the jobs for DuckDB, used to test the Spark jobs.
+
+``spots_mart_chain.sql`` states the whole spot chain as CTEs over the raw tables
+(registered as views under their own names); each ``<job>.sql`` is the job's final
+statement over those CTEs.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).parent / "sql"
+CHAIN = "spots_mart_chain"
+
+
+def _text(name: str) -> str:
+    lines = (SQL_DIR / f"{name}.sql").read_text(encoding="utf-8").splitlines()
+    return "\n".join(line for line in lines if not line.lstrip().startswith("--"))
+
+
+def names() -> list[str]:
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem != CHAIN)
+
+
+def statement(name: str) -> str:
+    """The full DuckDB statement of job ``name``."""
+    return f"WITH {_text(CHAIN)}\n{_text(name)}"

@@ -1,0 +1 @@
+SELECT mercado, previous, newest, first_date FROM cycle

@@ -1,0 +1,4 @@
+SELECT rank, grupo_canal, spots, spots / (SELECT count(*) FROM valid) AS share,
+       sum(spots) OVER (ORDER BY rank) / (SELECT count(*) FROM valid) AS cumulative_share
+FROM (SELECT row_number() OVER (ORDER BY spots DESC, grupo_canal) AS rank, grupo_canal, spots
+      FROM (SELECT grupo_canal, count(*) AS spots FROM valid WHERE grupo_canal IS NOT NULL GROUP BY 1))

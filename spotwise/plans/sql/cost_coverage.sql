@@ -1,0 +1,4 @@
+SELECT mercado, count(*) AS spots, count(costo_usd_real) AS with_real,
+       count(costo_usd_real) / count(*) AS by_spots, CAST(sum(CAST(costo_usd_real AS DECIMAL(38,10))) AS DOUBLE) AS real_spend,
+       CAST(sum(CAST(costo_usd_final AS DECIMAL(38,10))) AS DOUBLE) AS spend, CAST(sum(CAST(costo_usd_real AS DECIMAL(38,10))) AS DOUBLE) / nullif(CAST(sum(CAST(costo_usd_final AS DECIMAL(38,10))) AS DOUBLE), 0) AS by_spend
+FROM valid GROUP BY mercado

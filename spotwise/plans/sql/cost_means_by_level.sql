@@ -1,0 +1,3 @@
+SELECT 1 AS level, mercado, medio, segmento_horario, donors, mean_cost FROM mean_l1
+UNION ALL SELECT 2, NULL, medio, segmento_horario, donors, mean_cost FROM mean_l2
+UNION ALL SELECT 3, NULL, NULL, segmento_horario, donors, mean_cost FROM mean_l3

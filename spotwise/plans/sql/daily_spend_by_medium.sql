@@ -1,0 +1,2 @@
+SELECT fecha_emision, medio, count(*) AS spots, CAST(sum(CAST(costo_usd_final AS DECIMAL(38,10))) AS DOUBLE) AS spend
+FROM valid GROUP BY fecha_emision, medio

@@ -1,0 +1,6 @@
+SELECT d.fecha_emision, m.mercado,
+       (SELECT count(*) FROM valid v WHERE v.fecha_emision = d.fecha_emision AND v.mercado = m.mercado) AS spots
+FROM (SELECT CAST(unnest(generate_series(min(fecha_emision), max(fecha_emision), INTERVAL 1 DAY)) AS DATE) AS fecha_emision
+      FROM valid) d,
+     (SELECT DISTINCT mercado FROM valid) m
+WHERE d.fecha_emision IS NOT NULL

@@ -1,0 +1,6 @@
+SELECT count(*) AS total_spots, CAST(sum(CAST(costo_usd_final AS DECIMAL(38,10))) AS DOUBLE) AS total_spend,
+       CAST(sum(CAST(costo_usd_final AS DECIMAL(38,10))) AS DOUBLE) / nullif(count(*), 0) AS cost_per_spot,
+       CAST(sum(duracion_segundos) AS DOUBLE) / 3600 AS total_hours,
+       count(DISTINCT marca_comercial) AS distinct_brands,
+       count(*) FILTER (WHERE costo_usd_real IS NULL) / nullif(count(*), 0) AS estimated_share
+FROM valid

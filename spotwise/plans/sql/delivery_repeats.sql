@@ -1,0 +1,13 @@
+SELECT mercado, archivo_fuente, raw_rows, distinct_keys, raw_rows - distinct_keys AS repeated_rows,
+       raw_rows - distinct_rows AS exact_copies
+FROM (SELECT 'BRASIL' AS mercado, archivo_fuente, count(*) AS raw_rows,
+             (SELECT count(*) FROM (SELECT DISTINCT fecha, hora, emisora, marca, version, duracion FROM feed_brasil i
+                                    WHERE i.archivo_fuente = o.archivo_fuente)) AS distinct_keys,
+             (SELECT count(*) FROM (SELECT DISTINCT * FROM feed_brasil i WHERE i.archivo_fuente = o.archivo_fuente)) AS distinct_rows
+      FROM feed_brasil o GROUP BY archivo_fuente
+      UNION ALL
+      SELECT 'MEXICO', archivo_fuente, count(*),
+             (SELECT count(*) FROM (SELECT DISTINCT hora_gmt, canal, marca, version, duracion_programada FROM feed_mexico i
+                                    WHERE i.archivo_fuente = o.archivo_fuente)),
+             (SELECT count(*) FROM (SELECT DISTINCT * FROM feed_mexico i WHERE i.archivo_fuente = o.archivo_fuente))
+      FROM feed_mexico o GROUP BY archivo_fuente)

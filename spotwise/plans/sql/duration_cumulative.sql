@@ -1,0 +1,3 @@
+SELECT b.bucket, 15 * b.bucket AS upper_s, b.spots,
+       (SELECT sum(c.spots) FROM buckets c WHERE c.bucket <= b.bucket) / (SELECT count(*) FROM valid) AS cumulative_share
+FROM buckets b WHERE b.bucket IS NOT NULL

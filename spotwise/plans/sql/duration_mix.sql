@@ -1,0 +1,6 @@
+SELECT bucket,
+       CASE WHEN bucket = 1 THEN 0 WHEN bucket IS NOT NULL THEN 15 * (bucket - 1) + 1 END AS lower_s,
+       15 * bucket AS upper_s, spots, spots / (SELECT count(*) FROM valid) AS share
+FROM (SELECT CASE WHEN duracion_segundos <= 15 THEN 1 ELSE CAST(ceil(duracion_segundos / 15) AS BIGINT) END AS bucket,
+             count(*) AS spots
+      FROM valid GROUP BY 1)

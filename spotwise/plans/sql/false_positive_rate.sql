@@ -1,0 +1,3 @@
+SELECT mercado, count(*) FILTER (WHERE NOT is_valid) AS invalid, count(*) AS total,
+       count(*) FILTER (WHERE NOT is_valid) / count(*) AS ratio
+FROM mart GROUP BY mercado

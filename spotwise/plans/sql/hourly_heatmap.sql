@@ -1,0 +1,10 @@
+SELECT g.mercado, g.hour,
+       CASE WHEN g.hour >= 18 OR g.hour <= 1 THEN 'Primetime' WHEN g.hour BETWEEN 8 AND 17 THEN 'Day' ELSE 'Greytime' END
+           AS segmento_horario,
+       coalesce(c.spots, 0) AS spots,
+       coalesce(c.spots, 0) / nullif(max(coalesce(c.spots, 0)) OVER (PARTITION BY g.mercado), 0) AS intensity
+FROM (SELECT m.mercado, h.hour FROM (SELECT DISTINCT mercado FROM valid) m,
+                                   (SELECT CAST(range AS BIGINT) AS hour FROM range(24)) h) g
+LEFT JOIN (SELECT mercado, CAST(substr(hora_emision, 1, 2) AS BIGINT) AS hour, count(*) AS spots
+           FROM valid WHERE hora_emision IS NOT NULL GROUP BY 1, 2) c
+  ON c.mercado = g.mercado AND c.hour = g.hour

@@ -1,0 +1,8 @@
+SELECT d.mercado, d.archivo_fuente, coalesce(k.groups, 0) AS groups, coalesce(k.merged_rows, 0) AS merged_rows
+FROM (SELECT mercado, previous AS archivo_fuente FROM cycle UNION SELECT mercado, newest FROM cycle) d
+LEFT JOIN (SELECT mercado, archivo_fuente, count(*) AS groups, sum(n - 1) AS merged_rows
+           FROM (SELECT mercado, archivo_fuente, count(*) AS n FROM unified
+                 GROUP BY mercado, archivo_fuente, fecha_emision, hora_emision, canal_raw, marca_raw, coalesce(version, ''),
+                          CASE WHEN mercado = 'MEXICO' THEN duracion_programada_segundos ELSE duracion_segundos END)
+           WHERE n > 1 GROUP BY 1, 2) k
+  ON k.mercado = d.mercado AND k.archivo_fuente = d.archivo_fuente

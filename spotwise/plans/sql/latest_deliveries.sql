@@ -1,0 +1,7 @@
+SELECT mercado, archivo_fuente, rank, raw_rows FROM (
+    SELECT mercado, archivo_fuente, raw_rows,
+           row_number() OVER (PARTITION BY mercado ORDER BY archivo_fuente DESC) AS rank
+    FROM (SELECT 'BRASIL' AS mercado, archivo_fuente, count(*) AS raw_rows FROM feed_brasil GROUP BY 2
+          UNION ALL
+          SELECT 'MEXICO', archivo_fuente, count(*) FROM feed_mexico GROUP BY 2))
+WHERE rank <= 2

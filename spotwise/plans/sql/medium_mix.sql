@@ -1,0 +1,2 @@
+SELECT medio, count(*) AS spots, count(*) / (SELECT count(*) FROM valid) AS share
+FROM valid GROUP BY medio

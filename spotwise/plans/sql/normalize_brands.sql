@@ -1,0 +1 @@
+SELECT * FROM branded

@@ -1,0 +1 @@
+SELECT min(fecha_emision) AS first_date, max(fecha_emision) AS last_date, count(*) AS spots FROM valid

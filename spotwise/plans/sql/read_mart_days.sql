@@ -1,0 +1 @@
+SELECT * FROM mart WHERE fecha_emision BETWEEN DATE '2025-06-06' AND DATE '2025-06-08'

@@ -1,0 +1,7 @@
+SELECT mercado,
+       CAST(sum(CAST(costo_usd_final AS DECIMAL(38,10))) FILTER (WHERE costo_usd_real IS NOT NULL) AS DOUBLE) AS real_spend,
+       CAST(sum(CAST(costo_usd_final AS DECIMAL(38,10))) FILTER (WHERE costo_usd_real IS NULL) AS DOUBLE) AS estimated_spend,
+       CAST(sum(CAST(costo_usd_final AS DECIMAL(38,10))) AS DOUBLE) AS total_spend,
+       CAST(sum(CAST(costo_usd_final AS DECIMAL(38,10))) FILTER (WHERE costo_usd_real IS NULL) AS DOUBLE)
+           / nullif(CAST(sum(CAST(costo_usd_final AS DECIMAL(38,10))) AS DOUBLE), 0) AS estimated_share
+FROM valid GROUP BY mercado

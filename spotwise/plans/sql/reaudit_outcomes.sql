@@ -1,0 +1,6 @@
+SELECT v.mercado,
+       count(*) FILTER (WHERE v.archivo_fuente = c.newest) AS from_newest,
+       count(*) FILTER (WHERE v.archivo_fuente <> c.newest AND v.fecha_emision = c.first_date) AS aged_out,
+       count(*) FILTER (WHERE v.archivo_fuente <> c.newest AND v.fecha_emision IS DISTINCT FROM c.first_date) AS retracted,
+       count(*) AS total
+FROM validated v JOIN cycle c ON v.mercado = c.mercado GROUP BY v.mercado

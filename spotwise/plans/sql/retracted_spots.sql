@@ -1,0 +1,3 @@
+SELECT mercado, archivo_fuente, fecha_emision, hora_emision, canal_raw, marca_raw, version,
+       duracion_segundos, costo_usd_real, updated_at
+FROM validated WHERE NOT is_valid

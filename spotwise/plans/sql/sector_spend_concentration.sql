@@ -1,0 +1,4 @@
+SELECT rank, sector, spend, spend / (SELECT CAST(sum(CAST(costo_usd_final AS DECIMAL(38,10))) AS DOUBLE) FROM valid) AS share,
+       sum(spend) OVER (ORDER BY rank) / (SELECT CAST(sum(CAST(costo_usd_final AS DECIMAL(38,10))) AS DOUBLE) FROM valid) AS cumulative_share
+FROM (SELECT row_number() OVER (ORDER BY spend DESC NULLS LAST, sector) AS rank, sector, spend
+      FROM (SELECT sector, CAST(sum(CAST(costo_usd_final AS DECIMAL(38,10))) AS DOUBLE) AS spend FROM valid WHERE sector IS NOT NULL GROUP BY 1))

@@ -1,0 +1,4 @@
+SELECT row_number() OVER (ORDER BY spend DESC NULLS LAST, marca_comercial) AS rank, marca_comercial, spend, spots
+FROM (SELECT marca_comercial, CAST(sum(CAST(costo_usd_final AS DECIMAL(38,10))) AS DOUBLE) AS spend, count(*) AS spots FROM valid
+      WHERE marca_comercial IS NOT NULL GROUP BY 1)
+QUALIFY rank <= 10

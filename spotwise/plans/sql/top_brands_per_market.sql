@@ -1,0 +1,5 @@
+SELECT mercado, row_number() OVER (PARTITION BY mercado ORDER BY spend DESC NULLS LAST, marca_comercial) AS rank,
+       marca_comercial, spend, spots
+FROM (SELECT mercado, marca_comercial, CAST(sum(CAST(costo_usd_final AS DECIMAL(38,10))) AS DOUBLE) AS spend, count(*) AS spots FROM valid
+      WHERE marca_comercial IS NOT NULL GROUP BY 1, 2)
+QUALIFY rank <= 10

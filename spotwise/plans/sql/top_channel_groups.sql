@@ -1,0 +1,3 @@
+SELECT row_number() OVER (ORDER BY spots DESC, grupo_canal) AS rank, grupo_canal, spots
+FROM (SELECT grupo_canal, count(*) AS spots FROM valid WHERE grupo_canal IS NOT NULL GROUP BY 1)
+QUALIFY rank <= 10

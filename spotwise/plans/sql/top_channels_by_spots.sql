@@ -1,0 +1,3 @@
+SELECT row_number() OVER (ORDER BY spots DESC, canal_normalizado) AS rank, canal_normalizado, spots
+FROM (SELECT canal_normalizado, count(*) AS spots FROM valid WHERE canal_normalizado IS NOT NULL GROUP BY 1)
+QUALIFY rank <= 10

@@ -1,0 +1,4 @@
+SELECT row_number() OVER (ORDER BY spend DESC NULLS LAST, sector) AS rank, sector, spend, spots
+FROM (SELECT sector, CAST(sum(CAST(costo_usd_final AS DECIMAL(38,10))) AS DOUBLE) AS spend, count(*) AS spots FROM valid
+      WHERE sector IS NOT NULL GROUP BY 1)
+QUALIFY rank <= 10

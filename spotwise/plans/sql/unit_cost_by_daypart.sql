@@ -1,0 +1,4 @@
+SELECT segmento_horario, spots, spend, spots / (SELECT count(*) FROM valid) AS spot_share,
+       spend / (SELECT CAST(sum(CAST(costo_usd_final AS DECIMAL(38,10))) AS DOUBLE) FROM valid) AS spend_share, spend / spots AS cost_per_spot,
+       (spend / spots) / (SELECT CAST(sum(CAST(costo_usd_final AS DECIMAL(38,10))) AS DOUBLE) / count(*) FROM valid WHERE segmento_horario = 'Day') AS ratio_to_day
+FROM (SELECT segmento_horario, count(*) AS spots, CAST(sum(CAST(costo_usd_final AS DECIMAL(38,10))) AS DOUBLE) AS spend FROM valid GROUP BY segmento_horario)

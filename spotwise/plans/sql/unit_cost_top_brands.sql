@@ -1,0 +1,7 @@
+SELECT rank, marca_comercial, spots, spend, spots / (SELECT count(*) FROM valid) AS spot_share,
+       spend / (SELECT CAST(sum(CAST(costo_usd_final AS DECIMAL(38,10))) AS DOUBLE) FROM valid) AS spend_share, spend / spots AS cost_per_spot,
+       (spend / spots) / (SELECT CAST(sum(CAST(costo_usd_final AS DECIMAL(38,10))) AS DOUBLE) / count(*) FROM valid) AS ratio_to_overall
+FROM (SELECT row_number() OVER (ORDER BY spend DESC NULLS LAST, marca_comercial) AS rank, marca_comercial, spend, spots
+      FROM (SELECT marca_comercial, CAST(sum(CAST(costo_usd_final AS DECIMAL(38,10))) AS DOUBLE) AS spend, count(*) AS spots FROM valid
+            WHERE marca_comercial IS NOT NULL GROUP BY 1)
+      QUALIFY rank <= 10)

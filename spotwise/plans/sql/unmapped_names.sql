@@ -1,0 +1,8 @@
+SELECT 'channel' AS kind, mercado, canal_raw AS raw_name, count(*) AS spots FROM mart m
+WHERE canal_raw IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM ref_canales r WHERE r.canal_raw = m.canal_raw AND r.mercado = m.mercado)
+GROUP BY 2, 3
+UNION ALL
+SELECT 'brand', mercado, marca_raw, count(*) FROM mart m
+WHERE marca_raw IS NOT NULL AND NOT EXISTS (SELECT 1 FROM ref_marcas r WHERE r.marca_raw = m.marca_raw)
+GROUP BY 2, 3

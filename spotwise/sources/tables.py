@@ -1,8 +1,10 @@
 """Versioned tables: every write lands in a new folder and is then registered.
 
-A table name maps to its latest registered folder. Registration appends one row to a
+A table name maps to its latest registered folder. Registration appends rows to a
 manifest, so a write that stops half-way is never visible, a rerun simply registers a
-new complete version, and no file of an earlier version is ever removed.
+new complete version, and no file of an earlier version is ever removed. Within one
+store, versions are known at once; ``flush`` appends the pending manifest rows in one
+write (a build flushes once at its end).
 """
 
 from __future__ import annotations
@@ -40,6 +42,7 @@ class TableStore:
         self.root = root.rstrip("/")
         self.manifest_path = f"{self.root}/_manifest"
         self._known: dict[str, dict] = {}
+        self._pending: list[dict] = []
 
     # -- writing -------------------------------------------------------------------
     def write(
@@ -74,9 +77,18 @@ class TableStore:
             "schema_json": schema.json(),
             "properties": json.dumps(properties or {}, sort_keys=True),
         }
-        row = self.spark.createDataFrame([tuple(entry[f.name] for f in MANIFEST_SCHEMA.fields)], MANIFEST_SCHEMA)
-        row.coalesce(1).write.mode("append").parquet(self.manifest_path)
         self._known[name] = entry
+        self._pending.append(entry)
+
+    def flush(self) -> None:
+        """Append the pending registrations to the manifest in one write."""
+        if not self._pending:
+            return
+        rows = [tuple(e[f.name] for f in MANIFEST_SCHEMA.fields) for e in self._pending]
+        self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(
+            self.manifest_path
+        )
+        self._pending = []
 
     # -- reading -------------------------------------------------------------------
     def entry(self, name: str) -> dict | None:
