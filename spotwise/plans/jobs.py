@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spotwise.functions.dayparts import DAY
 from spotwise.functions.media import CABLE
 from spotwise.operators import audits, metrics, staging
-from spotwise.operators.unify import unify_markets
+from spotwise.operators import unify
 from spotwise.plans.pipeline import MARKETS, SpotsPipeline, pipeline_for
 from spotwise.sources import mart_io
 
@@ -40,7 +40,7 @@ def stage_mexico(spark: SparkSession, folder: str) -> DataFrame:
     return _pipe(spark, folder).staged("MEXICO")
 
 
-def unify_markets_job(spark: SparkSession, folder: str) -> DataFrame:
+def unify_markets(spark: SparkSession, folder: str) -> DataFrame:
     return _pipe(spark, folder).unified()
 
 
@@ -235,7 +235,7 @@ def key_collisions(spark: SparkSession, folder: str) -> DataFrame:
 
 def delivery_history_audit(spark: SparkSession, folder: str) -> DataFrame:
     raw = _raw(spark, folder)
-    staged_all = unify_markets(*[staging.stage(raw[m], m, n_deliveries=None) for m in MARKETS])
+    staged_all = unify.unify_markets(*[staging.stage(raw[m], m, n_deliveries=None) for m in MARKETS])
     return audits.delivery_history_audit(staged_all)
 
 

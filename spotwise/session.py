@@ -2,13 +2,15 @@
 
 Tables and checkpoints go to the shared folder the cluster names in
 ``spark.checkpoint.dir`` (or ``spotwise.workspace`` when set), never to a
-machine-local temporary folder.
+machine-local temporary folder. Only a session on a local master (one machine,
+as in tests) that names no folder gets a fresh private folder of its own.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -41,9 +43,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if not configured:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"
+            )
+        configured = tempfile.mkdtemp(prefix="spotwise-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
@@ -51,9 +55,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def workspace_root(spark: SparkSession) -> str:
     root = spark.conf.get(WORKSPACE_CONF, None)
     if not root:
-        root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
-        if not root:
-            raise RuntimeError(f"set {WORKSPACE_CONF} or {CHECKPOINT_CONF} to a shared folder")
+        root = spark.conf.get(CHECKPOINT_CONF, None) or checkpoint_dir(spark)
         root = root.rstrip("/") + "/spotwise"
     return root.rstrip("/")
 

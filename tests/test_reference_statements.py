@@ -1,0 +1,31 @@
+"""Every job with a DuckDB statement returns the same bag of rows as that statement,
+on the sf0.01 tables and on the small tables full of odd rows."""
+
+from __future__ import annotations
+
+import pytest
+
+import compare
+from conftest import data_dir
+from spotwise.plans import jobs, reference
+
+NAMES = reference.names()
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request):
+    return data_dir(request.param)
+
+
+@pytest.fixture(scope="module")
+def duck(folder):
+    return compare.duck(folder)
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_job_matches_statement(spark, folder, duck, name):
+    df = getattr(jobs, name)(spark, folder)
+    cols, expected = compare.duck_rows(duck, reference.statement(name))
+    assert df.columns == cols
+    problem = compare.diff_bags(compare.spark_rows(df), expected)
+    assert problem is None, problem
