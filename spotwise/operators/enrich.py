@@ -57,12 +57,20 @@ def cost_means_by_level(df: DataFrame) -> DataFrame:
     )
 
 
-def impute_costs(df: DataFrame, means: DataFrame) -> DataFrame:
-    """Estimate from level 1, else 2, else 3; final cost is the real one when known."""
+def with_level_means(df: DataFrame, means: DataFrame) -> DataFrame:
+    """``df`` plus ``_m1``, ``_m2``, ``_m3``: the mean of each level's group, NULL when
+    the group has no donors. The means table has one row per group of at most three
+    small dimensions, so the planner broadcasts it."""
     out = df
     for level, keys in LEVEL_KEYS.items():
         table = means.where(F.col("level") == level).select(*keys, F.col("mean_cost").alias(f"_m{level}"))
         out = out.join(table, keys, "left")
+    return out
+
+
+def impute_costs(df: DataFrame, means: DataFrame) -> DataFrame:
+    """Estimate from level 1, else 2, else 3; final cost is the real one when known."""
+    out = with_level_means(df, means)
     estimate = F.coalesce(F.col("_m1"), F.col("_m2"), F.col("_m3"))
     out = out.withColumn("costo_usd_estimado", estimate).withColumn(
         "costo_usd_final", F.coalesce(F.col("costo_usd_real"), F.col("costo_usd_estimado"))
@@ -70,6 +78,24 @@ def impute_costs(df: DataFrame, means: DataFrame) -> DataFrame:
     return out.select(*schemas.names(schemas.COSTED))
 
 
+def imputation_levels(df: DataFrame, means: DataFrame) -> DataFrame:
+    """How deep each market and medium had to go for an estimate: per
+    (market, medium, level) the spots and those with a real cost. Level 0 means no
+    level had donors, so the estimate is NULL."""
+    level = (
+        F.when(F.col("_m1").isNotNull(), 1)
+        .when(F.col("_m2").isNotNull(), 2)
+        .when(F.col("_m3").isNotNull(), 3)
+        .otherwise(0)
+        .cast("long")
+    )
+    return (
+        with_level_means(df, means)
+        .groupBy("mercado", "medio", level.alias("level"))
+        .agg(F.count(F.lit(1)).alias("spots"), F.count("costo_usd_real").alias("with_real"))
+    )
+
+
 def normalize_channels(df: DataFrame, ref_canales: DataFrame) -> DataFrame:
     """Exact match on (raw name, market); the name falls back to the raw one."""
     ref = ref_canales.select(

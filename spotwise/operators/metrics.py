@@ -279,3 +279,34 @@ def cost_coverage(df: DataFrame) -> DataFrame:
         spend().alias("spend"),
         F.try_divide(money_sum("costo_usd_real"), spend()).alias("by_spend"),
     )
+
+
+def approx_distinct_brands(df: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Distinct commercial brands per market and air day, estimated with a
+    HyperLogLog++ sketch of relative standard deviation ``rsd``.
+
+    Each task keeps one fixed-size sketch per group and the shuffle merges sketches,
+    so memory does not grow with the number of distinct brands. Spots are exact.
+    """
+    return df.groupBy("mercado", "fecha_emision").agg(
+        F.approx_count_distinct("marca_comercial", rsd).cast("double").alias("brands_estimate"),
+        rows().alias("spots"),
+    )
+
+
+def heavy_channels(df: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """Channels carrying at least ``min_share`` of all rows, with their row counts.
+
+    One scan: a partial count per channel in each task, merged by the shuffle, so the
+    exchange carries one row per task and channel. The total is the sum of the
+    per-channel counts (NULL channel included), taken over the small merged result.
+    The counts are exact, which satisfies any error bound an approximate answer
+    would have to meet, at the cost of state linear in the number of channels.
+    """
+    counts = df.groupBy("canal_normalizado").agg(rows().alias("_n"))
+    total = F.sum("_n").over(Window.partitionBy())
+    return (
+        counts.withColumn("_total", total)
+        .where(F.col("canal_normalizado").isNotNull() & (F.col("_n") >= F.lit(min_share) * F.col("_total")))
+        .select("canal_normalizado", F.col("_n").cast("double").alias("spots_estimate"))
+    )

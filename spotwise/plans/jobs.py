@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spotwise import schemas
 from spotwise.functions.dayparts import DAY
 from spotwise.functions.media import CABLE
-from spotwise.operators import audits, metrics, staging
+from spotwise.operators import audits, enrich, metrics, staging
 from spotwise.operators import unify
 from spotwise.plans.pipeline import MARKETS, SpotsPipeline, pipeline_for
-from spotwise.sources import mart_io
+from spotwise.sources import ingest, mart_io
 
 # -- pipeline layers -----------------------------------------------------------------
 
@@ -72,6 +73,11 @@ def cost_means_by_level(spark: SparkSession, folder: str) -> DataFrame:
     return _pipe(spark, folder).cost_means()
 
 
+def imputation_levels(spark: SparkSession, folder: str) -> DataFrame:
+    pipe = _pipe(spark, folder)
+    return enrich.imputation_levels(pipe.dayparted(), pipe.cost_means())
+
+
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return _pipe(spark, folder).quality()
 
@@ -167,6 +173,14 @@ def real_vs_estimated_spend(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.real_vs_estimated_spend(_valid(spark, folder))
 
 
+def approx_distinct_brands(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.approx_distinct_brands(_valid(spark, folder))
+
+
+def approx_top_channels(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.heavy_channels(_valid(spark, folder))
+
+
 def period_summary(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.period_summary(_valid(spark, folder))
 
@@ -283,3 +297,14 @@ def mart_catalog(spark: SparkSession, folder: str) -> DataFrame:
 def export_mart_csv(spark: SparkSession, folder: str) -> DataFrame:
     pipe = _pipe(spark, folder)
     return mart_io.export_csv(pipe.mart(), pipe.store)
+
+
+# -- loading -------------------------------------------------------------------------
+
+
+def ingest_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the delivery files' lines of ``feed_lines`` (files already landed are
+    skipped) and return the accepted data lines with their fields."""
+    pipe = _pipe(spark, folder)
+    lines = spark.read.schema(schemas.FEED_LINES).parquet(pipe.paths.feed_lines)
+    return ingest.ingest_deliveries(spark, lines, f"{pipe.store.root}/landing")

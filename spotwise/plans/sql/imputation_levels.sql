@@ -1,0 +1,9 @@
+SELECT d.mercado, d.medio,
+       CAST(CASE WHEN l1.mean_cost IS NOT NULL THEN 1 WHEN l2.mean_cost IS NOT NULL THEN 2
+                 WHEN l3.mean_cost IS NOT NULL THEN 3 ELSE 0 END AS BIGINT) AS level,
+       count(*) AS spots, count(d.costo_usd_real) AS with_real
+FROM dayparted d
+LEFT JOIN mean_l1 l1 ON d.mercado = l1.mercado AND d.medio = l1.medio AND d.segmento_horario = l1.segmento_horario
+LEFT JOIN mean_l2 l2 ON d.medio = l2.medio AND d.segmento_horario = l2.segmento_horario
+LEFT JOIN mean_l3 l3 ON d.segmento_horario = l3.segmento_horario
+GROUP BY 1, 2, 3
