@@ -16,6 +16,7 @@ from spotwise.functions.dayparts import DAY
 from spotwise.functions.media import CABLE
 from spotwise.operators import audits, enrich, metrics, staging
 from spotwise.operators import unify
+from spotwise.plans.incremental import IncrementalMart
 from spotwise.plans.pipeline import MARKETS, SpotsPipeline, pipeline_for
 from spotwise.sources import ingest, mart_io
 
@@ -29,6 +30,13 @@ def build_spots_mart(spark: SparkSession, folder: str) -> DataFrame:
     return pipe.mart()
 
 
+def refresh_mart_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply every delivery not yet merged into the incrementally kept spot table,
+    oldest first, and return the table."""
+    pipe = _pipe(spark, folder)
+    return IncrementalMart(spark, pipe.paths, f"{pipe.store.root}/incremental").refresh()
+
+
 def _pipe(spark: SparkSession, folder: str) -> SpotsPipeline:
     return pipeline_for(spark, folder)
 

@@ -48,6 +48,28 @@ LAYER_SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+def mart_layout(published: DataFrame) -> DataFrame:
+    """Rows in the order the mart is written: range-partitioned so each task writes
+    a slice of days, and sorted within each day by the cluster columns."""
+    return published.repartitionByRange(*MART_RANGE).sortWithinPartitions(MART_PARTITION, *MART_CLUSTER, "hora_emision")
+
+
+def enrich_reconciled(reconciled: DataFrame, ref_canales: DataFrame, ref_marcas: DataFrame) -> DataFrame:
+    """Dayparts, cost estimates and dictionary names of reconciled spots, projected
+    to the published columns. ``reconciled`` is read twice (for the means and for
+    the rows), so it should be a written table."""
+    dayparted = enrich.assign_dayparts(reconciled)
+    costed = enrich.impute_costs(dayparted, enrich.cost_means_by_level(dayparted))
+    branded = enrich.normalize_brands(enrich.normalize_channels(costed, ref_canales), ref_marcas)
+    return enrich.mart_projection(branded)
+
+
+def write_mart(published: DataFrame, location: str) -> None:
+    mart_layout(published).write.mode("errorifexists").partitionBy(MART_PARTITION).option(
+        "maxRecordsPerFile", MART_MAX_RECORDS_PER_FILE
+    ).parquet(location)
+
+
 def stage_name(market: str) -> str:
     return f"stage_{market.lower()}"
 
@@ -135,15 +157,9 @@ class SpotsPipeline:
         )
 
     def mart(self) -> DataFrame:
-        def build() -> DataFrame:
-            published = enrich.mart_projection(self.branded())
-            return published.repartitionByRange(*MART_RANGE).sortWithinPartitions(
-                MART_PARTITION, *MART_CLUSTER, "hora_emision"
-            )
-
         return self._layer(
             "build_spots_mart",
-            build,
+            lambda: mart_layout(enrich.mart_projection(self.branded())),
             partition_by=[MART_PARTITION],
             options={"maxRecordsPerFile": MART_MAX_RECORDS_PER_FILE},
             properties={"partitioned_by": [MART_PARTITION], "clustered_by": MART_CLUSTER},
