@@ -19,6 +19,8 @@ from spotwise.operators import unify
 from spotwise.plans.incremental import IncrementalMart
 from spotwise.plans.pipeline import MARKETS, SpotsPipeline, pipeline_for
 from spotwise.sources import ingest, mart_io
+from spotwise.sources.tables import TableStore
+from spotwise.streaming import feeds as streams
 
 # -- pipeline layers -----------------------------------------------------------------
 
@@ -316,3 +318,24 @@ def ingest_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     pipe = _pipe(spark, folder)
     lines = spark.read.schema(schemas.FEED_LINES).parquet(pipe.paths.feed_lines)
     return ingest.ingest_deliveries(spark, lines, f"{pipe.store.root}/landing")
+
+
+# -- streams -------------------------------------------------------------------------
+
+
+def _landing(spark: SparkSession, folder: str) -> streams.StreamLanding:
+    pipe = _pipe(spark, folder)
+    return streams.StreamLanding(spark, pipe.paths, f"{pipe.store.root}/stream")
+
+
+def stream_spots_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """Read both feeds as streams into landing tables (resuming from their
+    checkpoints) and publish the spot table from the landed rows."""
+    landing = _landing(spark, folder)
+    return streams.stream_spots_mart(landing, TableStore(spark, f"{landing.root}/tables"))
+
+
+def stream_provider_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Read both feeds as streams into landing tables and audit every consecutive
+    pair of landed deliveries."""
+    return streams.stream_provider_audit(_landing(spark, folder))
