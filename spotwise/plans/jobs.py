@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spotwise import schemas
 from spotwise.functions.dayparts import DAY
 from spotwise.functions.media import CABLE
-from spotwise.operators import audits, enrich, metrics, staging
+from spotwise.operators import audits, cost_model, enrich, metrics, staging
 from spotwise.operators import unify
 from spotwise.plans.incremental import IncrementalMart
 from spotwise.plans.pipeline import MARKETS, SpotsPipeline, pipeline_for
@@ -226,6 +226,18 @@ def cost_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.cost_coverage(_valid(spark, folder))
 
 
+def learned_cost_imputation(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit the cost model on donor spots, store it with its training time and its
+    held-out comparison with the level means, and predict every spot without a real
+    cost."""
+    pipe = _pipe(spark, folder)
+    mart = pipe.mart()
+    model, report, _ = cost_model.train_and_store(mart, f"{pipe.store.root}/models/cost_model")
+    pipe.store.write(report, "cost_model_report")
+    pipe.store.flush()
+    return cost_model.predictions(model, mart)
+
+
 # -- provider audits -----------------------------------------------------------------
 
 
