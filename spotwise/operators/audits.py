@@ -117,53 +117,67 @@ def delivery_history_audit(staged_all: DataFrame) -> DataFrame:
     """Every consecutive pair of deliveries of a market: previous spots confirmed,
     aged out or retracted by the next delivery, and the next delivery's new spots.
 
-    Each spot is sent twice, once as a member of its own delivery and once as a
-    candidate for the next delivery, and one aggregation by (pair, key) settles it.
+    ``staged_all`` holds staged rows of every delivery; repeats may be kept, since
+    only distinct (delivery, spot key) pairs count. One window over the spot key,
+    ordered by delivery, gives each row the neighbouring deliveries that hold the
+    same spot; a key's rows are the few deliveries covering its air date, so no
+    window partition grows with the data. The market's own delivery sequence (one
+    row per delivery) is broadcast to tell whether that neighbour is the adjacent
+    delivery.
     """
-    spots = (
-        reconcile.with_spot_key(staged_all)
-        .groupBy("archivo_fuente", *reconcile.KEY_NAMES)
-        .agg(F.lit(1).alias("_one"))
-        .drop("_one")
-    )
     deliveries = staged_all.groupBy("mercado", "archivo_fuente").agg(F.min("fecha_emision").alias("first_day"))
-    w = Window.partitionBy("mercado").orderBy("archivo_fuente")
-    pairs = deliveries.withColumn("previous", F.lag("archivo_fuente").over(w)).withColumn(
-        "previous_first_day", F.lag("first_day").over(w)
-    )
-    pairs = pairs.where(F.col("previous").isNotNull()).select(
-        "mercado", F.col("archivo_fuente").alias("newest"), "previous", "previous_first_day"
-    )
-    pairs_b = broadcast_bounded(pairs)
-    as_previous = spots.join(
-        pairs_b.select("mercado", "newest", F.col("previous").alias("archivo_fuente"), "previous_first_day"),
-        ["mercado", "archivo_fuente"],
-    ).select(*reconcile.KEY_NAMES, "newest", F.lit(True).alias("in_prev"), F.lit(False).alias("in_new"), "previous_first_day")
-    as_newest = spots.join(
-        pairs_b.select("mercado", F.col("newest").alias("archivo_fuente"), "previous_first_day"),
-        ["mercado", "archivo_fuente"],
-    ).select(
-        *reconcile.KEY_NAMES, F.col("archivo_fuente").alias("newest"), F.lit(False).alias("in_prev"),
-        F.lit(True).alias("in_new"), "previous_first_day",
+    seq = Window.partitionBy("mercado").orderBy("archivo_fuente")
+    sequence = broadcast_bounded(
+        deliveries.select(
+            "mercado",
+            "archivo_fuente",
+            "first_day",
+            F.lag("archivo_fuente").over(seq).alias("market_previous"),
+            F.lead("archivo_fuente").over(seq).alias("market_next"),
+        )
     )
-    both = as_previous.unionByName(as_newest)
-    per_key = both.groupBy("newest", *reconcile.KEY_NAMES).agg(
-        F.max("in_prev").alias("in_prev"), F.max("in_new").alias("in_new"),
-        F.first("previous_first_day").alias("previous_first_day"),
+    by_key = Window.partitionBy(*reconcile.KEY_NAMES).orderBy("archivo_fuente")
+    keyed = reconcile.with_spot_key(staged_all).select(*reconcile.KEY_NAMES, "archivo_fuente")
+    neighbours = keyed.select(
+        "*",
+        F.lag("archivo_fuente").over(by_key).alias("_before"),
+        F.lead("archivo_fuente").over(by_key).alias("_after"),
+    ).join(sequence, ["mercado", "archivo_fuente"])
+    # Rows of one key and delivery are adjacent: the first one sees the delivery
+    # before it, the last one the delivery after it. Each spot plays two roles: a
+    # member of the pair it opens (with the market's next delivery) and of the pair
+    # it closes (with the market's previous one); one aggregation by pair counts both.
+    first_of_delivery = ~F.col("_before").eqNullSafe(F.col("archivo_fuente"))
+    last_of_delivery = ~F.col("_after").eqNullSafe(F.col("archivo_fuente"))
+    aged = F.coalesce(F.col("fecha_emision") == F.col("first_day"), F.lit(False))
+    opens = F.when(
+        last_of_delivery & F.col("market_next").isNotNull(),
+        F.struct(
+            F.col("archivo_fuente").alias("previous"),
+            F.col("market_next").alias("newest"),
+            F.lit(True).alias("opens"),
+            F.col("_after").eqNullSafe(F.col("market_next")).alias("kept"),
+            aged.alias("aged"),
+        ),
     )
-    aged = F.coalesce(F.col("fecha_emision") == F.col("previous_first_day"), F.lit(False))
-    counts = per_key.groupBy("mercado", "newest").agg(
-        F.count_if(F.col("in_prev")).alias("previous_spots"),
-        F.count_if(F.col("in_prev") & F.col("in_new")).alias("confirmed"),
-        F.count_if(F.col("in_prev") & ~F.col("in_new") & aged).alias("aged_out"),
-        F.count_if(F.col("in_prev") & ~F.col("in_new") & ~aged).alias("retracted"),
-        F.count_if(~F.col("in_prev") & F.col("in_new")).alias("new_spots"),
+    closes = F.when(
+        first_of_delivery & F.col("market_previous").isNotNull(),
+        F.struct(
+            F.col("market_previous").alias("previous"),
+            F.col("archivo_fuente").alias("newest"),
+            F.lit(False).alias("opens"),
+            F.col("_before").eqNullSafe(F.col("market_previous")).alias("kept"),
+            F.lit(False).alias("aged"),
+        ),
     )
-    out = pairs.select("mercado", "newest", "previous").join(counts, ["mercado", "newest"], "left")
-    zero = F.lit(0).cast("long")
-    return out.select(
-        "mercado", "previous", "newest",
-        *[F.coalesce(c, zero).alias(c) for c in ["previous_spots", "confirmed", "aged_out", "retracted", "new_spots"]],
+    roles = neighbours.select("mercado", F.explode(F.filter(F.array(opens, closes), lambda r: r.isNotNull())).alias("r"))
+    r = F.col("r")
+    return roles.groupBy("mercado", r["previous"].alias("previous"), r["newest"].alias("newest")).agg(
+        F.count_if(r["opens"]).alias("previous_spots"),
+        F.count_if(r["opens"] & r["kept"]).alias("confirmed"),
+        F.count_if(r["opens"] & ~r["kept"] & r["aged"]).alias("aged_out"),
+        F.count_if(r["opens"] & ~r["kept"] & ~r["aged"]).alias("retracted"),
+        F.count_if(~r["opens"] & ~r["kept"]).alias("new_spots"),
     )
 
 

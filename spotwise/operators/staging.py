@@ -31,9 +31,11 @@ def _cycle(raw: DataFrame, n_deliveries: int | None) -> DataFrame:
     return raw if n_deliveries is None else latest_deliveries(raw, n_deliveries)
 
 
-def brasil_rows(raw: DataFrame, n_deliveries: int | None = 2) -> DataFrame:
-    """Staged Brazil columns plus ``fecha``, ``hora`` and ``reject_reason``."""
-    rows = _dedup(_cycle(raw, n_deliveries), BRASIL_KEY)
+def brasil_rows(raw: DataFrame, n_deliveries: int | None = 2, dedup: bool = True) -> DataFrame:
+    """Staged Brazil columns plus ``fecha``, ``hora`` and ``reject_reason``.
+    ``dedup=False`` keeps repeats, for callers that only need distinct spots."""
+    rows = _cycle(raw, n_deliveries)
+    rows = _dedup(rows, BRASIL_KEY) if dedup else rows
     date = parsing.day_first_date("fecha")
     time = parsing.clock_time("hora")
     reason = (
@@ -70,9 +72,11 @@ def brasil_rows(raw: DataFrame, n_deliveries: int | None = 2) -> DataFrame:
     return rows.select(*out)
 
 
-def mexico_rows(raw: DataFrame, n_deliveries: int | None = 2) -> DataFrame:
-    """Staged Mexico columns plus ``hora_gmt`` and ``reject_reason``."""
-    rows = _dedup(_cycle(raw, n_deliveries), MEXICO_KEY)
+def mexico_rows(raw: DataFrame, n_deliveries: int | None = 2, dedup: bool = True) -> DataFrame:
+    """Staged Mexico columns plus ``hora_gmt`` and ``reject_reason``.
+    ``dedup=False`` keeps repeats, for callers that only need distinct spots."""
+    rows = _cycle(raw, n_deliveries)
+    rows = _dedup(rows, MEXICO_KEY) if dedup else rows
     date, time = parsing.wall_clock_parts("hora_gmt")
     reason = F.when(F.col("hora_gmt").isNotNull() & date.isNull(), F.lit("bad_wall_clock"))
     out: list[Column] = [
@@ -121,6 +125,6 @@ def quarantined(rows: DataFrame, market: str) -> DataFrame:
     return rows.where(F.col(REASON).isNotNull()).select(*cols)
 
 
-def stage(raw: DataFrame, market: str, n_deliveries: int | None = 2) -> DataFrame:
+def stage(raw: DataFrame, market: str, n_deliveries: int | None = 2, dedup: bool = True) -> DataFrame:
     """Staged rows of one market, rejected rows left out."""
-    return accepted(ROWS[market](raw, n_deliveries), market)
+    return accepted(ROWS[market](raw, n_deliveries, dedup), market)

@@ -271,7 +271,7 @@ def key_collisions(spark: SparkSession, folder: str) -> DataFrame:
 
 def delivery_history_audit(spark: SparkSession, folder: str) -> DataFrame:
     raw = _raw(spark, folder)
-    staged_all = unify.unify_markets(*[staging.stage(raw[m], m, n_deliveries=None) for m in MARKETS])
+    staged_all = unify.unify_markets(*[staging.stage(raw[m], m, n_deliveries=None, dedup=False) for m in MARKETS])
     return audits.delivery_history_audit(staged_all)
 
 

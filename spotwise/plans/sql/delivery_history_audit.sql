@@ -1,0 +1,37 @@
+SELECT p.mercado, p.previous, p.newest,
+       (SELECT count(*) FROM hist_spots a WHERE a.mercado = p.mercado AND a.archivo_fuente = p.previous) AS previous_spots,
+       (SELECT count(*) FROM hist_spots a WHERE a.mercado = p.mercado AND a.archivo_fuente = p.previous
+           AND EXISTS (SELECT 1 FROM hist_spots b WHERE b.mercado = a.mercado AND b.archivo_fuente = p.newest
+                       AND b.fecha_emision IS NOT DISTINCT FROM a.fecha_emision
+                       AND b.hora_emision IS NOT DISTINCT FROM a.hora_emision
+                       AND b.canal_raw IS NOT DISTINCT FROM a.canal_raw
+                       AND b.marca_raw IS NOT DISTINCT FROM a.marca_raw
+                       AND b.k_version = a.k_version
+                       AND b.k_duration IS NOT DISTINCT FROM a.k_duration)) AS confirmed,
+       (SELECT count(*) FROM hist_spots a WHERE a.mercado = p.mercado AND a.archivo_fuente = p.previous
+           AND coalesce(a.fecha_emision = p.previous_first_day, FALSE)
+           AND NOT EXISTS (SELECT 1 FROM hist_spots b WHERE b.mercado = a.mercado AND b.archivo_fuente = p.newest
+                       AND b.fecha_emision IS NOT DISTINCT FROM a.fecha_emision
+                       AND b.hora_emision IS NOT DISTINCT FROM a.hora_emision
+                       AND b.canal_raw IS NOT DISTINCT FROM a.canal_raw
+                       AND b.marca_raw IS NOT DISTINCT FROM a.marca_raw
+                       AND b.k_version = a.k_version
+                       AND b.k_duration IS NOT DISTINCT FROM a.k_duration)) AS aged_out,
+       (SELECT count(*) FROM hist_spots a WHERE a.mercado = p.mercado AND a.archivo_fuente = p.previous
+           AND NOT coalesce(a.fecha_emision = p.previous_first_day, FALSE)
+           AND NOT EXISTS (SELECT 1 FROM hist_spots b WHERE b.mercado = a.mercado AND b.archivo_fuente = p.newest
+                       AND b.fecha_emision IS NOT DISTINCT FROM a.fecha_emision
+                       AND b.hora_emision IS NOT DISTINCT FROM a.hora_emision
+                       AND b.canal_raw IS NOT DISTINCT FROM a.canal_raw
+                       AND b.marca_raw IS NOT DISTINCT FROM a.marca_raw
+                       AND b.k_version = a.k_version
+                       AND b.k_duration IS NOT DISTINCT FROM a.k_duration)) AS retracted,
+       (SELECT count(*) FROM hist_spots b WHERE b.mercado = p.mercado AND b.archivo_fuente = p.newest
+           AND NOT EXISTS (SELECT 1 FROM hist_spots a WHERE a.mercado = b.mercado AND a.archivo_fuente = p.previous
+                       AND a.fecha_emision IS NOT DISTINCT FROM b.fecha_emision
+                       AND a.hora_emision IS NOT DISTINCT FROM b.hora_emision
+                       AND a.canal_raw IS NOT DISTINCT FROM b.canal_raw
+                       AND a.marca_raw IS NOT DISTINCT FROM b.marca_raw
+                       AND a.k_version = b.k_version
+                       AND a.k_duration IS NOT DISTINCT FROM b.k_duration)) AS new_spots
+FROM hist_pairs p

@@ -26,9 +26,11 @@ REJECTED_FILE = "rejected_file"
 
 MARKET_WORDS = {"brasil": "BRASIL", "mexico": "MEXICO"}
 
-# A comma splits fields only when an even number of quotes follows it, i.e. when
-# it is outside double quotes. Possessive quantifiers keep the scan linear.
-_SPLIT = ',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
+# One field after its leading comma: a run of characters other than comma and quote,
+# or a quoted segment, repeated. Matching against "," + line makes every match start
+# at a comma, so each field is found exactly once, empty ones included, and the
+# possessive quantifiers keep the scan linear in the line's length.
+_FIELD = ',((?:[^,"]++|"[^"]*+")*+)'
 _FILE = r"mercado_([A-Za-z]+)"
 _DATED_FILE = r"mercado_([A-Za-z]+)_([0-9]{8})"
 
@@ -60,15 +62,16 @@ LANDING = T.StructType(
 
 
 def split_fields(text: Column) -> Column:
-    """The fields of one CSV line: split on commas outside quotes, enclosing quotes
-    removed, a doubled quote read as one; an empty field is NULL."""
+    """The fields of one CSV line whose quotes are balanced: split on commas outside
+    quotes, enclosing quotes removed, a doubled quote read as one; an empty field is
+    NULL."""
 
     def clean(field: Column) -> Column:
         enclosed = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
         body = F.when(enclosed, F.substring(field, F.lit(2), F.length(field) - 2)).otherwise(field)
         return F.when(field == "", F.lit(None).cast("string")).otherwise(F.replace(body, F.lit('""'), F.lit('"')))
 
-    return F.transform(F.split(text, _SPLIT, -1), clean)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD), 1), clean)
 
 
 def quote_count(text: Column) -> Column:
@@ -98,8 +101,11 @@ def parse_delivery_lines(lines: DataFrame) -> DataFrame:
     headers = tagged.where(F.col("line_no") == 1).select(
         "file_name", F.col("text").alias("header"), F.size(split_fields(F.col("text"))).alias("width")
     )
-    body = tagged.where(F.col("line_no") != 1).join(headers, "file_name", "left")
-    fields = split_fields(F.col("text"))
+    body = (
+        tagged.where(F.col("line_no") != 1)
+        .join(headers, "file_name", "left")
+        .withColumn("_fields", split_fields(F.col("text")))
+    )
     reason = (
         F.when(F.col("market").isNull(), F.lit("unknown_market"))
         .when(F.col("archivo_fuente").isNull(), F.lit("no_delivery_date"))
@@ -107,7 +113,7 @@ def parse_delivery_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("text") == "", F.lit("empty_line"))
         .when(F.col("text") == F.col("header"), F.lit("repeated_header"))
         .when(quote_count(F.col("text")) % 2 == 1, F.lit("unclosed_quote"))
-        .when(F.size(fields) != F.col("width"), F.lit("field_count"))
+        .when(F.size(F.col("_fields")) != F.col("width"), F.lit("field_count"))
     )
     return body.select(
         "market",
@@ -115,7 +121,7 @@ def parse_delivery_lines(lines: DataFrame) -> DataFrame:
         "line_no",
         "archivo_fuente",
         "line",
-        F.when(reason.isNull(), fields).alias("fields"),
+        F.when(reason.isNull(), F.col("_fields")).alias("fields"),
         reason.alias("reason"),
         F.split(F.col("header"), ",", -1).alias("_header"),
     )
@@ -132,15 +138,13 @@ def _typed(market: str) -> list[Column]:
     return out
 
 
+REJECTS_FILE = ["unknown_market", "no_delivery_date"]
+
+
 def landing_rows(parsed: DataFrame, load_time: Column) -> DataFrame:
-    """Rows of the landing table for parsed lines. A file rejected whole (unknown
-    market or no delivery date) lands as one row with ``line_no`` NULL."""
-    lines = parsed.where(~F.col("reason").isin("unknown_market", "no_delivery_date") | F.col("reason").isNull())
-    files = (
-        parsed.where(F.col("reason").isin("unknown_market", "no_delivery_date"))
-        .groupBy("file_name")
-        .agg(F.first("reason").alias("reason"), F.first("market").alias("market"))
-    )
+    """Rows of the landing table for parsed lines: accepted lines with their typed
+    feed columns, malformed lines and every line of a file rejected whole (unknown
+    market or no delivery date) with their text and reason."""
     columns = [f.name for f in LANDING.fields if f.name in FILE_COLUMN_NAMES]
     per_market = {m: dict(zip([f.name for f in FILE_COLUMNS[m]], _typed(m))) for m in FILE_COLUMNS}
     typed_cols = [
@@ -149,7 +153,12 @@ def landing_rows(parsed: DataFrame, load_time: Column) -> DataFrame:
         .alias(name)
         for name in columns
     ]
-    landed_lines = lines.select(
+    outcome = (
+        F.when(F.col("reason").isNull(), F.lit(ACCEPTED))
+        .when(F.col("reason").isin(REJECTS_FILE), F.lit(REJECTED_FILE))
+        .otherwise(F.lit(QUARANTINED))
+    )
+    return parsed.select(
         "file_name",
         "line_no",
         "archivo_fuente",
@@ -159,21 +168,8 @@ def landing_rows(parsed: DataFrame, load_time: Column) -> DataFrame:
         "fields",
         *typed_cols,
         "market",
-        F.when(F.col("reason").isNull(), F.lit(ACCEPTED)).otherwise(F.lit(QUARANTINED)).alias("outcome"),
-    )
-    landed_files = files.select(
-        "file_name",
-        F.lit(None).cast("long").alias("line_no"),
-        F.lit(None).cast("string").alias("archivo_fuente"),
-        load_time.alias("updated_at"),
-        "reason",
-        F.lit(None).cast("string").alias("line"),
-        F.lit(None).cast(T.ArrayType(T.StringType())).alias("fields"),
-        *[F.lit(None).cast(LANDING[name].dataType).alias(name) for name in columns],
-        F.col("market"),
-        F.lit(REJECTED_FILE).alias("outcome"),
+        outcome.alias("outcome"),
     )
-    return landed_lines.unionByName(landed_files).select(*[f.name for f in LANDING.fields])
 
 
 def read_landing(spark: SparkSession, location: str) -> DataFrame:

@@ -98,5 +98,5 @@ def stream_spots_mart(landing: StreamLanding, store: TableStore) -> DataFrame:
 def stream_provider_audit(landing: StreamLanding) -> DataFrame:
     """Land what has arrived, then audit every consecutive pair of landed deliveries."""
     landing.land()
-    staged = [staging.stage(landing.landed_raw(m), m, n_deliveries=None) for m in MARKETS]
+    staged = [staging.stage(landing.landed_raw(m), m, n_deliveries=None, dedup=False) for m in MARKETS]
     return audits.delivery_history_audit(unify_markets(*staged))

@@ -94,7 +94,7 @@ def test_odd_lines_match_the_reader(spark, scratch_dir):
         (5, "repeated_header"),
         (6, "unclosed_quote"),
         (7, "field_count"),
-        (None, "no_delivery_date"),
+        (2, "no_delivery_date"),
     }
 
 
