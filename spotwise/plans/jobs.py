@@ -10,6 +10,7 @@ a dashboard would, instead of recomputing the chain.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spotwise import schemas
 from spotwise.functions.dayparts import DAY
@@ -83,6 +84,25 @@ def cost_means_by_level(spark: SparkSession, folder: str) -> DataFrame:
     return _pipe(spark, folder).cost_means()
 
 
+def staging_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the audit cycle that staging set aside because their air date or time
+    text is no real value, with the raw text and the reason."""
+    pipe = _pipe(spark, folder)
+    parts = []
+    for market in MARKETS:
+        rows = pipe.quarantine(market)
+        raw_time = (
+            F.concat_ws(" ", F.col("fecha"), F.col("hora")) if market == "BRASIL" else F.col("hora_gmt")
+        )
+        parts.append(
+            rows.select(
+                "mercado", "archivo_fuente", raw_time.alias("raw_air_time"), "canal_raw", "marca_raw",
+                "reject_reason", "updated_at",
+            )
+        )
+    return parts[0].unionByName(parts[1])
+
+
 def imputation_levels(spark: SparkSession, folder: str) -> DataFrame:
     pipe = _pipe(spark, folder)
     return enrich.imputation_levels(pipe.dayparted(), pipe.cost_means())
@@ -238,6 +258,14 @@ def learned_cost_imputation(spark: SparkSession, folder: str) -> DataFrame:
     return cost_model.predictions(model, mart)
 
 
+def cost_model_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out error of a freshly fitted cost model next to the level means, with
+    its training time and where the model is stored."""
+    pipe = _pipe(spark, folder)
+    _, report, _ = cost_model.train_and_store(pipe.mart(), f"{pipe.store.root}/models/cost_model")
+    return report
+
+
 # -- provider audits -----------------------------------------------------------------
 
 
@@ -332,6 +360,13 @@ def ingest_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.ingest_deliveries(spark, lines, f"{pipe.store.root}/landing")
 
 
+def ingest_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of the delivery files that loading rejected, with file, line number,
+    reason and text (files rejected whole list every line)."""
+    ingest_deliveries(spark, folder)
+    return ingest.quarantine(spark, f"{_pipe(spark, folder).store.root}/landing")
+
+
 # -- streams -------------------------------------------------------------------------
 
 
