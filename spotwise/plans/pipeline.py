@@ -11,6 +11,7 @@ aggregation whose shuffle carries a few rows per partition.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -127,7 +128,14 @@ class SpotsPipeline:
         return self.store.read(f"{stage_name(market)}_quarantine")
 
     def unified(self) -> DataFrame:
-        return self._layer("unify_markets", lambda: unify_markets(*[self.staged(m) for m in MARKETS]))
+        def build() -> DataFrame:
+            # The markets are staged independently, so their jobs are submitted
+            # together and share the cluster instead of running one after the other.
+            with ThreadPoolExecutor(max_workers=len(MARKETS)) as pool:
+                staged = list(pool.map(self.staged, MARKETS))
+            return unify_markets(*staged)
+
+        return self._layer("unify_markets", build)
 
     def cycle(self) -> DataFrame:
         return self._layer("audit_cycle", lambda: reconcile.audit_cycle(self.unified()))
