@@ -328,3 +328,38 @@ def lookup_key_conflicts(ref_canales: DataFrame, ref_marcas: DataFrame) -> DataF
     return issues(ref_canales, "channel", "canal_raw", F.col("mercado")).unionByName(
         issues(ref_marcas, "brand", "marca_raw", F.lit(None).cast("string"))
     )
+
+
+def late_reported_spots(unified: DataFrame, cycle: DataFrame) -> DataFrame:
+    """Per market and raw channel: spots of the newest delivery, and those among them
+    the provider reported late, that is, absent from the previous delivery although
+    they aired within the days the previous delivery covered.
+
+    One aggregation by spot key settles presence in each delivery; the covered days
+    come from one row per market, so their broadcast is bounded by the markets.
+    """
+    keyed = reconcile.with_spot_key(unified).join(F.broadcast(cycle), "mercado", "left")
+    is_prev = (F.col("archivo_fuente") == F.col("previous")) & (F.col("previous") != F.col("newest"))
+    is_new = F.col("archivo_fuente") == F.col("newest")
+    covered = broadcast_bounded(
+        keyed.where(is_prev).groupBy("mercado").agg(F.max("fecha_emision").alias("previous_last_day"))
+    )
+    per_key = keyed.groupBy(*reconcile.KEY_NAMES).agg(
+        F.max(is_prev).alias("in_prev"),
+        F.max(is_new).alias("in_new"),
+        F.first("first_date").alias("first_date"),
+    )
+    late = (
+        F.col("in_new")
+        & ~F.col("in_prev")
+        & F.coalesce(F.col("fecha_emision").between(F.col("first_date"), F.col("previous_last_day")), F.lit(False))
+    )
+    counts = (
+        per_key.join(covered, "mercado", "left")
+        .groupBy("mercado", "canal_raw")
+        .agg(F.count_if(F.col("in_new")).alias("newest_spots"), F.count_if(late).alias("late_spots"))
+        .where(F.col("newest_spots") > 0)
+    )
+    return counts.withColumn(
+        "late_share", F.try_divide(F.col("late_spots").cast("double"), F.col("newest_spots"))
+    )

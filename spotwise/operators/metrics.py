@@ -310,3 +310,29 @@ def heavy_channels(df: DataFrame, min_share: float = 0.01) -> DataFrame:
         .where(F.col("canal_normalizado").isNotNull() & (F.col("_n") >= F.lit(min_share) * F.col("_total")))
         .select("canal_normalizado", F.col("_n").cast("double").alias("spots_estimate"))
     )
+
+
+def price_per_second(df: DataFrame) -> DataFrame:
+    """Real cost per aired second per air day, medium and daypart, over spots with a
+    real cost and a positive duration; tracks price levels without imputed values."""
+    priced = df.where(F.col("costo_usd_real").isNotNull() & (F.col("duracion_segundos") > 0))
+    out = priced.groupBy("fecha_emision", "medio", "segmento_horario").agg(
+        rows().alias("spots"),
+        F.sum("duracion_segundos").cast("long").alias("aired_seconds"),
+        money_sum("costo_usd_real").alias("real_spend"),
+    )
+    return out.withColumn("cost_per_second", F.try_divide(F.col("real_spend"), F.col("aired_seconds")))
+
+
+def share_of_voice(df: DataFrame) -> DataFrame:
+    """Each commercial brand's aired seconds and share of its sector's aired seconds
+    per market and air day. Partial aggregation absorbs a dominant brand; the share
+    is a window over the aggregated rows of one (market, day, sector)."""
+    per_brand = df.groupBy("mercado", "fecha_emision", "sector", "marca_comercial").agg(
+        rows().alias("spots"), F.sum("duracion_segundos").cast("long").alias("aired_seconds")
+    )
+    sector = Window.partitionBy("mercado", "fecha_emision", "sector")
+    return per_brand.withColumn(
+        "share_of_voice",
+        F.try_divide(F.col("aired_seconds").cast("double"), F.sum("aired_seconds").over(sector)),
+    )

@@ -211,6 +211,14 @@ def approx_top_channels(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.heavy_channels(_valid(spark, folder))
 
 
+def price_per_second_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.price_per_second(_valid(spark, folder))
+
+
+def brand_share_of_voice(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.share_of_voice(_valid(spark, folder))
+
+
 def period_summary(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.period_summary(_valid(spark, folder))
 
@@ -292,6 +300,11 @@ def revised_spots(spark: SparkSession, folder: str) -> DataFrame:
     return audits.revised_spots(pipe.unified(), pipe.cycle())
 
 
+def late_reported_spots(spark: SparkSession, folder: str) -> DataFrame:
+    pipe = _pipe(spark, folder)
+    return audits.late_reported_spots(pipe.unified(), pipe.cycle())
+
+
 def key_collisions(spark: SparkSession, folder: str) -> DataFrame:
     pipe = _pipe(spark, folder)
     return audits.key_collisions(pipe.unified(), pipe.cycle())

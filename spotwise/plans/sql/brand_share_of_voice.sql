@@ -1,0 +1,6 @@
+SELECT mercado, fecha_emision, sector, marca_comercial, spots, aired_seconds,
+       CAST(aired_seconds AS DOUBLE) / nullif(sum(aired_seconds) OVER (PARTITION BY mercado, fecha_emision, sector), 0)
+           AS share_of_voice
+FROM (SELECT mercado, fecha_emision, sector, marca_comercial, count(*) AS spots,
+             CAST(sum(duracion_segundos) AS BIGINT) AS aired_seconds
+      FROM valid GROUP BY 1, 2, 3, 4)

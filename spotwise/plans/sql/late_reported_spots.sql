@@ -1,0 +1,16 @@
+SELECT k.mercado, k.canal_raw,
+       count(*) FILTER (WHERE k.in_new) AS newest_spots,
+       count(*) FILTER (WHERE k.in_new AND NOT k.in_prev
+                          AND coalesce(k.fecha_emision BETWEEN c.first_date AND r.previous_last_day, FALSE)) AS late_spots,
+       CAST(count(*) FILTER (WHERE k.in_new AND NOT k.in_prev
+                               AND coalesce(k.fecha_emision BETWEEN c.first_date AND r.previous_last_day, FALSE)) AS DOUBLE)
+           / nullif(count(*) FILTER (WHERE k.in_new), 0) AS late_share
+FROM (SELECT mercado, fecha_emision, hora_emision, canal_raw, marca_raw, k_version, k_duration,
+             bool_or(archivo_fuente = newest) AS in_new,
+             bool_or(archivo_fuente = previous AND previous <> newest) AS in_prev
+      FROM keyed GROUP BY 1, 2, 3, 4, 5, 6, 7) k
+JOIN cycle c ON c.mercado = k.mercado
+LEFT JOIN (SELECT mercado, max(fecha_emision) AS previous_last_day FROM keyed
+           WHERE archivo_fuente = previous AND previous <> newest GROUP BY 1) r ON r.mercado = k.mercado
+GROUP BY k.mercado, k.canal_raw
+HAVING count(*) FILTER (WHERE k.in_new) > 0

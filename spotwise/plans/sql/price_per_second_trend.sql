@@ -1,0 +1,5 @@
+SELECT fecha_emision, medio, segmento_horario, count(*) AS spots, CAST(sum(duracion_segundos) AS BIGINT) AS aired_seconds,
+       CAST(sum(CAST(costo_usd_real AS DECIMAL(38,10))) AS DOUBLE) AS real_spend,
+       CAST(sum(CAST(costo_usd_real AS DECIMAL(38,10))) AS DOUBLE) / nullif(sum(duracion_segundos), 0) AS cost_per_second
+FROM valid WHERE costo_usd_real IS NOT NULL AND duracion_segundos > 0
+GROUP BY 1, 2, 3
