@@ -6,7 +6,7 @@ and its first line names the raw columns. Every line is parsed with built-in str
 and array expressions, so the work stays on the executors and scales with the lines.
 
 A run lands every line of the files it has not seen before in one write to the
-landing table, partitioned by market and outcome: accepted rows carry their typed
+landing table, partitioned by market, outcome and delivery: accepted rows carry their typed
 feed columns and the load time, malformed lines and files without a delivery date
 carry a reason. Because a run is one atomic write keyed by file name, a rerun, or a
 run after a stop, skips every file that an earlier run landed and appends the rest.
@@ -190,9 +190,9 @@ def ingest_deliveries(spark: SparkSession, lines: DataFrame, location: str) -> D
     seen = landed_files(spark, location)
     new_lines = lines.join(seen, "file_name", "left_anti")
     parsed = parse_delivery_lines(new_lines)
-    landing_rows(parsed, F.current_timestamp()).write.mode("append").partitionBy("market", "outcome").parquet(
-        location
-    )
+    landing_rows(parsed, F.current_timestamp()).write.mode("append").partitionBy(
+        "market", "outcome", "archivo_fuente"
+    ).parquet(location)
     return accepted_lines(spark, location)
 
 

@@ -1,7 +1,8 @@
 """Raw feeds read as streams of arriving rows.
 
 Each feed is read with ``readStream`` and its declared schema, and written to a
-landing table by Spark's file sink. The sink's commit log and the stream's
+landing table by Spark's file sink, partitioned by delivery so that reading a
+market's newest deliveries touches only their folders. The sink's commit log and the stream's
 checkpoint make the landing exactly-once: after a stop, the next start resumes at the
 first unprocessed input file and a batch that was cut short is redone without
 doubling its rows. Rows may arrive in any order, late ones included; the published
@@ -62,6 +63,7 @@ class StreamLanding:
         queries = [
             self.stream(market)
             .writeStream.format("parquet")
+            .partitionBy("archivo_fuente")
             .queryName(f"land_{FEEDS[market]}")
             .option("checkpointLocation", self.checkpoint_path(market))
             .trigger(availableNow=True)
