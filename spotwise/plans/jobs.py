@@ -398,4 +398,5 @@ def stream_spots_mart(spark: SparkSession, folder: str) -> DataFrame:
 def stream_provider_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Read both feeds as streams into landing tables and audit every consecutive
     pair of landed deliveries."""
-    return streams.stream_provider_audit(_landing(spark, folder))
+    landing = _landing(spark, folder)
+    return streams.stream_provider_audit(landing, f"{landing.root}/provider_audit")

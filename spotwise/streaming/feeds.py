@@ -8,16 +8,20 @@ first unprocessed input file and a batch that was cut short is redone without
 doubling its rows. Rows may arrive in any order, late ones included; the published
 results are derived from everything landed, so the order does not change them.
 
-Results settle by rebuilding from the landed rows after each round of arrivals: the
-spot table through the batch pipeline (only the two newest deliveries per market are
-read again), and the provider audit over the landed history.
+Results settle after each round of arrivals: the spot table is rebuilt through the
+batch pipeline (only the two newest deliveries per market are read again), and the
+provider audit recomputes only the delivery pairs whose rows changed.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spotwise import schemas
 from spotwise.operators import audits, staging
@@ -97,8 +101,124 @@ def stream_spots_mart(landing: StreamLanding, store: TableStore) -> DataFrame:
     return pipeline.mart()
 
 
-def stream_provider_audit(landing: StreamLanding) -> DataFrame:
-    """Land what has arrived, then audit every consecutive pair of landed deliveries."""
-    landing.land()
-    staged = [staging.stage(landing.landed_raw(m), m, n_deliveries=None, dedup=False) for m in MARKETS]
-    return audits.delivery_history_audit(unify_markets(*staged))
+def stream_provider_audit(landing: StreamLanding, root: str) -> DataFrame:
+    """Land what has arrived, then bring the audit of every consecutive pair of
+    landed deliveries up to date, recomputing only the pairs that changed."""
+    return ProviderAudit(landing, root).refresh()
+
+
+SUMMARY = T.StructType(
+    [
+        T.StructField("mercado", T.StringType()),
+        T.StructField("archivo_fuente", T.StringType()),
+        T.StructField("raw_rows", T.LongType()),
+        T.StructField("staged_rows", T.LongType()),
+    ]
+)
+AUDIT = T.StructType(
+    [T.StructField(c, T.StringType()) for c in ("mercado", "previous", "newest")]
+    + [T.StructField(c, T.LongType()) for c in ("previous_spots", "confirmed", "aged_out", "retracted", "new_spots")]
+)
+ROUNDS = T.StructType(
+    [
+        T.StructField("summary_path", T.StringType()),
+        T.StructField("results_path", T.StringType()),
+        T.StructField("finished_at", T.TimestampType()),
+    ]
+)
+
+
+class ProviderAudit:
+    """The provider audit kept current as rows land, recomputing only what changed.
+
+    A round lands what has arrived, counts the landed rows of every delivery (a
+    scan of the delivery column only) and compares them with the previous round's
+    per-delivery summary. Only deliveries whose count changed are staged again, and
+    only delivery pairs that involve one of them, or that are new because a delivery
+    arrived between two others, are recomputed, from those deliveries' folders alone.
+    Each round's summary and results go to folders of their own, and the round is
+    recorded last, so a stopped round is simply redone.
+    """
+
+    def __init__(self, landing: StreamLanding, root: str):
+        self.landing = landing
+        self.spark = landing.spark
+        self.root = root.rstrip("/")
+        self.rounds_path = f"{self.root}/rounds"
+
+    def _last_round(self) -> dict | None:
+        try:
+            rows = self.spark.read.schema(ROUNDS).parquet(self.rounds_path).collect()
+        except Exception:
+            return None
+        return max((r.asDict() for r in rows), key=lambda r: r["finished_at"], default=None)
+
+    def _staged(self, market: str, deliveries: list[str]) -> DataFrame:
+        raw = self.landing.landed_raw(market).where(F.col("archivo_fuente").isin(deliveries))
+        return staging.stage(raw, market, n_deliveries=None, dedup=False)
+
+    def refresh(self) -> DataFrame:
+        self.landing.land()
+        last = self._last_round()
+        before = (
+            {(r.mercado, r.archivo_fuente): r for r in self.spark.read.schema(SUMMARY).parquet(last["summary_path"]).collect()}
+            if last
+            else {}
+        )
+        counts = {}
+        for market in MARKETS:
+            for r in self.landing.landed_raw(market).groupBy("archivo_fuente").count().collect():
+                counts[(market, r.archivo_fuente)] = r["count"]
+        touched = {md for md, n in counts.items() if md not in before or before[md].raw_rows != n}
+
+        staged_rows = {md: before[md].staged_rows for md in counts if md not in touched}
+        for market in MARKETS:
+            ids = [d for m, d in touched if m == market]
+            if ids:
+                for r in self._staged(market, ids).groupBy("archivo_fuente").count().collect():
+                    staged_rows[(market, r.archivo_fuente)] = r["count"]
+                for d in ids:
+                    staged_rows.setdefault((market, d), 0)
+
+        def pairs(summary: dict) -> set[tuple[str, str, str]]:
+            out = set()
+            for market in MARKETS:
+                ids = sorted(d for (m, d), n in summary.items() if m == market and n > 0)
+                out |= {(market, a, b) for a, b in zip(ids, ids[1:])}
+            return out
+
+        old_pairs = pairs({md: r.staged_rows for md, r in before.items()})
+        new_pairs = pairs(staged_rows)
+        affected = {p for p in new_pairs if p not in old_pairs or (p[0], p[1]) in touched or (p[0], p[2]) in touched}
+
+        parts = []
+        for market in MARKETS:
+            ids = sorted({d for m, a, b in affected if m == market for d in (a, b)})
+            if ids:
+                parts.append(self._staged(market, ids))
+        recomputed = None
+        if parts:
+            audit = audits.delivery_history_audit(unify_markets(*parts))
+            wanted = self.spark.createDataFrame(sorted(affected), "mercado string, previous string, newest string")
+            recomputed = audit.join(F.broadcast(wanted), ["mercado", "previous", "newest"], "left_semi")
+        kept = self.spark.createDataFrame([], AUDIT)
+        if last:
+            keep = self.spark.createDataFrame(
+                sorted(new_pairs - affected) or [], "mercado string, previous string, newest string"
+            )
+            kept = self.spark.read.schema(AUDIT).parquet(last["results_path"]).join(
+                F.broadcast(keep), ["mercado", "previous", "newest"], "left_semi"
+            )
+        results = kept if recomputed is None else kept.unionByName(recomputed.select(*kept.columns))
+
+        round_id = uuid.uuid4().hex
+        summary_path = f"{self.root}/summary/{round_id}"
+        results_path = f"{self.root}/results/{round_id}"
+        summary_rows = [(m, d, counts[(m, d)], staged_rows[(m, d)]) for (m, d) in sorted(counts)]
+        self.spark.createDataFrame(summary_rows, SUMMARY).coalesce(1).write.parquet(summary_path)
+        results.coalesce(1).write.parquet(results_path)
+        now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+        self.spark.createDataFrame([(summary_path, results_path, now)], ROUNDS).coalesce(1).write.mode(
+            "append"
+        ).parquet(self.rounds_path)
+        return self.spark.read.schema(AUDIT).parquet(results_path)

@@ -35,27 +35,37 @@ def test_stop_restart_and_late_rows(spark, scratch_dir):
         feed_lines=given.feed_lines,
     )
     raws = {m: given.raw(spark, m) for m in ("BRASIL", "MEXICO")}
-    newest = {m: raws[m].agg(F.max("archivo_fuente")).first()[0] for m in raws}
+    ids = {m: sorted(r[0] for r in raws[m].select("archivo_fuente").distinct().collect()) for m in raws}
     target = {"BRASIL": paths.feed_brasil, "MEXICO": paths.feed_mexico}
-    # First arrivals: everything but half of each market's newest delivery, in several files.
+
+    def held_back(m):
+        # One whole middle delivery and half of the newest arrive late.
+        middle, newest = ids[m][len(ids[m]) // 2], ids[m][-1]
+        return (F.col("archivo_fuente") == middle) | (
+            (F.col("archivo_fuente") == newest) & (F.hash(*raws[m].columns) % 2 != 0)
+        )
+
     for m, raw in raws.items():
-        early = raw.where((F.col("archivo_fuente") != newest[m]) | (F.hash(*raw.columns) % 2 == 0))
-        early.repartition(4).write.parquet(target[m])
+        raw.where(~held_back(m)).repartition(4).write.parquet(target[m])
     landing = streams.StreamLanding(spark, paths, f"{scratch_dir}/stream_state", max_files_per_trigger=1)
     streams.stream_spots_mart(landing, TableStore(spark, f"{scratch_dir}/stream_tables_1"))
+    first_audit = compare.spark_rows(streams.stream_provider_audit(landing, f"{scratch_dir}/audit_state"))
+    assert first_audit
     # Then the rest arrives, older rows after newer ones, and a new run resumes.
     for m, raw in raws.items():
-        late = raw.where((F.col("archivo_fuente") == newest[m]) & (F.hash(*raw.columns) % 2 != 0))
-        late.repartition(3).write.mode("append").parquet(target[m])
+        raw.where(held_back(m)).repartition(3).write.mode("append").parquet(target[m])
     restarted = streams.StreamLanding(spark, paths, f"{scratch_dir}/stream_state", max_files_per_trigger=2)
     mart = streams.stream_spots_mart(restarted, TableStore(spark, f"{scratch_dir}/stream_tables_2"))
     assert compare.diff_bags(compare.spark_rows(mart), compare.spark_rows(jobs.build_spots_mart(spark, folder))) is None
     for m in raws:
         landed = restarted.landed_raw(m)
-        assert compare.diff_bags(compare.spark_rows(landed), compare.spark_rows(raws[m])) is None
-    audit = streams.stream_provider_audit(restarted)
+        assert compare.diff_bags(compare.spark_rows(landed.select(*raws[m].columns)), compare.spark_rows(raws[m])) is None
+    audit = streams.stream_provider_audit(restarted, f"{scratch_dir}/audit_state")
     assert compare.diff_bags(
         compare.spark_rows(audit), compare.spark_rows(jobs.delivery_history_audit(spark, folder))
     ) is None
+    # A round with nothing new keeps the same results.
+    again = streams.stream_provider_audit(restarted, f"{scratch_dir}/audit_state")
+    assert compare.diff_bags(compare.spark_rows(again), compare.spark_rows(audit)) is None
     assert audit.columns == ["mercado", "previous", "newest", "previous_spots", "confirmed", "aged_out", "retracted", "new_spots"]
     assert set(schemas.names(schemas.MART)) == set(mart.columns)
