@@ -16,6 +16,7 @@ from spotwise import schemas
 from spotwise.functions import parsing
 from spotwise.functions.media import classify_medium
 from spotwise.operators import reconcile, staging
+from spotwise.operators.cleaning import keep_first, preference
 from spotwise.operators.sizing import broadcast_bounded
 
 RAW_CHANNEL = {"BRASIL": "emisora", "MEXICO": "canal"}
@@ -118,12 +119,10 @@ def delivery_history_audit(staged_all: DataFrame) -> DataFrame:
     aged out or retracted by the next delivery, and the next delivery's new spots.
 
     ``staged_all`` holds staged rows of every delivery; repeats may be kept, since
-    only distinct (delivery, spot key) pairs count. One window over the spot key,
-    ordered by delivery, gives each row the neighbouring deliveries that hold the
-    same spot; a key's rows are the few deliveries covering its air date, so no
-    window partition grows with the data. The market's own delivery sequence (one
-    row per delivery) is broadcast to tell whether that neighbour is the adjacent
-    delivery.
+    only distinct (delivery, spot key) pairs count. One aggregation by spot key
+    gives each spot the deliveries that hold it, and so the neighbouring ones. The
+    market's own delivery sequence (one row per delivery) is broadcast to tell
+    whether that neighbour is the adjacent delivery.
     """
     deliveries = staged_all.groupBy("mercado", "archivo_fuente").agg(F.min("fecha_emision").alias("first_day"))
     seq = Window.partitionBy("mercado").orderBy("archivo_fuente")
@@ -136,22 +135,27 @@ def delivery_history_audit(staged_all: DataFrame) -> DataFrame:
             F.lead("archivo_fuente").over(seq).alias("market_next"),
         )
     )
-    by_key = Window.partitionBy(*reconcile.KEY_NAMES).orderBy("archivo_fuente")
-    keyed = reconcile.with_spot_key(staged_all).select(*reconcile.KEY_NAMES, "archivo_fuente")
-    neighbours = keyed.select(
-        "*",
-        F.lag("archivo_fuente").over(by_key).alias("_before"),
-        F.lead("archivo_fuente").over(by_key).alias("_after"),
+    # Each spot key's deliveries, as a sorted set: the partial aggregation merges
+    # copies map-side, and a set holds at most the few deliveries covering the key's
+    # air date, however many rows repeat the spot.
+    per_key = (
+        reconcile.with_spot_key(staged_all)
+        .groupBy(*reconcile.KEY_NAMES)
+        .agg(F.array_sort(F.collect_set("archivo_fuente")).alias("_ds"))
+    )
+    at = per_key.select(*reconcile.KEY_NAMES, "_ds", F.posexplode("_ds").alias("_i", "archivo_fuente"))
+    neighbours = at.select(
+        *reconcile.KEY_NAMES,
+        "archivo_fuente",
+        F.when(F.col("_i") > 0, F.try_element_at(F.col("_ds"), F.col("_i"))).alias("_before"),
+        F.try_element_at(F.col("_ds"), F.col("_i") + 2).alias("_after"),
     ).join(sequence, ["mercado", "archivo_fuente"])
-    # Rows of one key and delivery are adjacent: the first one sees the delivery
-    # before it, the last one the delivery after it. Each spot plays two roles: a
-    # member of the pair it opens (with the market's next delivery) and of the pair
-    # it closes (with the market's previous one); one aggregation by pair counts both.
-    first_of_delivery = ~F.col("_before").eqNullSafe(F.col("archivo_fuente"))
-    last_of_delivery = ~F.col("_after").eqNullSafe(F.col("archivo_fuente"))
+    # Each spot plays two roles: a member of the pair it opens (with the market's
+    # next delivery) and of the pair it closes (with the market's previous one); one
+    # aggregation by pair counts both.
     aged = F.coalesce(F.col("fecha_emision") == F.col("first_day"), F.lit(False))
     opens = F.when(
-        last_of_delivery & F.col("market_next").isNotNull(),
+        F.col("market_next").isNotNull(),
         F.struct(
             F.col("archivo_fuente").alias("previous"),
             F.col("market_next").alias("newest"),
@@ -161,7 +165,7 @@ def delivery_history_audit(staged_all: DataFrame) -> DataFrame:
         ),
     )
     closes = F.when(
-        first_of_delivery & F.col("market_previous").isNotNull(),
+        F.col("market_previous").isNotNull(),
         F.struct(
             F.col("market_previous").alias("previous"),
             F.col("archivo_fuente").alias("newest"),
@@ -205,39 +209,58 @@ def _reasons(market: str) -> Column:
             F.when(null_key, F.lit("null_key")),
             F.when(F.col("medio").isNull(), F.lit("null_medium")),
             F.when(medium.startswith("UNMAPPED_"), F.lit("unmapped_medium")),
-            F.when(F.col("_rn") > 1, F.lit("repeat_in_delivery")),
+            F.when(F.col("_repeats") > 0, F.lit("repeat_in_delivery")),
         ),
         lambda r: r.isNotNull(),
     )
 
 
 def raw_violations(raw: dict[str, DataFrame]) -> DataFrame:
-    """Every raw row that breaks a staging rule, with its reasons (one shuffle per
-    market, by the within-delivery key, to number repeats)."""
+    """Distinct raw rows that break a staging rule, with their reasons, the number of
+    raw rows that are copies of it (``copies``) and how many of those are repeats of
+    their within-delivery key (``repeats``).
+
+    Exact copies collapse first in a partial aggregation, so a row copied a million
+    times crosses the shuffle once per task. The row staging keeps for each key comes
+    from a ``row_number() == 1`` limit, which Spark also applies map-side, and is
+    joined back; every other row of the key, and every extra copy of the kept one, is
+    a repeat. No step gathers all rows of one key into one task, and a skewed join
+    partition is split by adaptive execution.
+    """
     parts = []
     for market, df in raw.items():
-        rest = [c for c in df.columns if c not in RAW_KEY[market] and c != "updated_at"]
-        w = Window.partitionBy(*RAW_KEY[market]).orderBy(
-            F.col("updated_at").desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in rest]
+        cols = df.columns
+        key = RAW_KEY[market]
+        whole = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+        rest = [c for c in cols if c not in key and c != "updated_at"]
+        kept = keep_first(whole, key, preference(F.col("updated_at").desc_nulls_last(), rest=rest)).select(
+            *[F.col(c).alias(f"_kept_{c}") for c in cols]
+        )
+        joined = whole.join(kept, [whole[c].eqNullSafe(kept[f"_kept_{c}"]) for c in key], "left")
+        is_kept = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_kept_{c}")) for c in cols])
+        counted = joined.select(
+            *cols,
+            "_copies",
+            F.when(is_kept, F.col("_copies") - 1).otherwise(F.col("_copies")).alias("_repeats"),
         )
-        numbered = df.withColumn("_rn", F.row_number().over(w))
-        flagged = numbered.withColumn("reasons", _reasons(market)).where(F.size("reasons") > 0)
+        flagged = counted.withColumn("reasons", _reasons(market)).where(F.size("reasons") > 0)
         parts.append(
             flagged.select(
                 F.lit(market).alias("mercado"), "archivo_fuente", "updated_at",
                 F.col(RAW_CHANNEL[market]).alias("canal_raw"), F.col("marca").alias("marca_raw"),
-                F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("raw_row"), "reasons",
+                F.to_json(F.struct(*[F.col(c) for c in cols])).alias("raw_row"), "reasons",
+                F.col("_copies").alias("copies"), F.col("_repeats").alias("repeats"),
             )
         )
     return reduce(DataFrame.unionByName, parts)
 
 
 def validate_raw_feeds(violations: DataFrame) -> DataFrame:
-    return (
-        violations.select("mercado", "archivo_fuente", F.explode("reasons").alias("reason"))
-        .groupBy("mercado", "archivo_fuente", "reason")
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )
+    """Offending raw rows per market, delivery and reason (a row may count under
+    several reasons); a repeat counts each extra row of its key."""
+    exploded = violations.select("mercado", "archivo_fuente", "copies", "repeats", F.explode("reasons").alias("reason"))
+    weight = F.when(F.col("reason") == "repeat_in_delivery", F.col("repeats")).otherwise(F.col("copies"))
+    return exploded.groupBy("mercado", "archivo_fuente", "reason").agg(F.sum(weight).cast("long").alias("rows"))
 
 
 def delivery_repeats(raw: dict[str, DataFrame]) -> DataFrame:

@@ -1,0 +1,44 @@
+SELECT mercado, archivo_fuente, reason, count(*) AS rows
+FROM (
+    SELECT 'BRASIL' AS mercado, archivo_fuente,
+           unnest(list_filter([
+               CASE WHEN (fecha IS NOT NULL AND p_date IS NULL) OR (hora IS NOT NULL AND p_time IS NULL)
+                    THEN 'bad_air_time' END,
+               CASE WHEN fecha IS NULL OR hora IS NULL OR emisora IS NULL OR marca IS NULL OR duracion IS NULL
+                    THEN 'null_key' END,
+               CASE WHEN medio IS NULL THEN 'null_medium' END,
+               CASE WHEN medio NOT IN ('TC', 'TV', 'RD') THEN 'unmapped_medium' END,
+               CASE WHEN rn > 1 THEN 'repeat_in_delivery' END], lambda x: x IS NOT NULL)) AS reason
+    FROM (
+        SELECT *,
+               row_number() OVER (PARTITION BY archivo_fuente, fecha, hora, emisora, marca, version, duracion) AS rn,
+               CASE WHEN regexp_full_match(fecha, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+                    THEN CAST(try_strptime(fecha, '%d/%m/%Y') AS DATE) END AS p_date,
+               CASE WHEN regexp_full_match(hora, '[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}')
+                     AND CAST(split_part(hora, ':', 1) AS INTEGER) < 24
+                     AND CAST(split_part(hora, ':', 2) AS INTEGER) < 60
+                     AND CAST(split_part(hora, ':', 3) AS INTEGER) < 60 THEN hora END AS p_time
+        FROM feed_brasil)
+    UNION ALL
+    SELECT 'MEXICO', archivo_fuente,
+           unnest(list_filter([
+               CASE WHEN hora_gmt IS NOT NULL AND NOT ok THEN 'bad_air_time' END,
+               CASE WHEN hora_gmt IS NULL OR canal IS NULL OR marca IS NULL OR duracion_programada IS NULL
+                    THEN 'null_key' END,
+               CASE WHEN medio IS NULL THEN 'null_medium' END,
+               CASE WHEN medio NOT IN ('Televisión de Paga', 'Televisión Abierta Nacional', 'Televisión Abierta Local',
+                                       'Radio - FM', 'Radio - AM') THEN 'unmapped_medium' END,
+               CASE WHEN rn > 1 THEN 'repeat_in_delivery' END], lambda x: x IS NOT NULL))
+    FROM (
+        SELECT *,
+               row_number() OVER (PARTITION BY archivo_fuente, hora_gmt, canal, marca, version, duracion_programada) AS rn,
+               CASE WHEN regexp_full_match(substr(hora_gmt, 1, 19),
+                                           '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                     AND try_strptime(substr(hora_gmt, 1, 10), '%Y-%m-%d') IS NOT NULL
+                     AND CAST(substr(hora_gmt, 12, 2) AS INTEGER) < 24
+                     AND CAST(substr(hora_gmt, 15, 2) AS INTEGER) < 60
+                     AND CAST(substr(hora_gmt, 18, 2) AS INTEGER) < 60
+                    THEN TRUE ELSE FALSE END AS ok
+        FROM feed_mexico)
+)
+GROUP BY 1, 2, 3
