@@ -64,27 +64,31 @@ def retracted_spots(reconciled: DataFrame) -> DataFrame:
     return reconciled.where(~F.col("is_valid")).select(*cols)
 
 
-def _preferred_value(value: Column, in_delivery: Column, rest: list[str]) -> Column:
-    """Value of the row reconciliation prefers within one delivery (latest load)."""
-    order = F.struct(F.col("updated_at"), *[F.col(c) for c in rest])
-    return F.max_by(F.struct(value.alias("v")), F.when(in_delivery, order))["v"]
-
-
 def revised_spots(unified: DataFrame, cycle: DataFrame) -> DataFrame:
     """Spot keys present in both deliveries whose cost (Brazil) or truncation (Mexico)
-    differs, NULL counting as a value. One aggregation by spot key."""
+    differs, NULL counting as a value.
+
+    In each delivery the row reconciliation would prefer there (latest load time,
+    then the other columns ascending) speaks for the key; picking it is a
+    ``row_number() == 1`` limit that Spark applies map-side too, so repeated rows of
+    one spot never pile up in one task. One aggregation by spot key then compares
+    the two deliveries' values.
+    """
     keyed = reconcile.with_spot_key(unified).join(F.broadcast(cycle), "mercado", "left")
+    rest = [c for c in schemas.names(schemas.UNIFIED) if c not in ("archivo_fuente", "updated_at")]
+    picked = keep_first(
+        keyed, [*reconcile.KEY_NAMES, "archivo_fuente"], preference(F.col("updated_at").desc_nulls_last(), rest=rest)
+    )
     is_prev = (F.col("archivo_fuente") == F.col("previous")) & (F.col("previous") != F.col("newest"))
     is_new = F.col("archivo_fuente") == F.col("newest")
     value = F.when(F.col("mercado") == "MEXICO", F.col("segundos_truncados").cast("double")).otherwise(
         F.col("costo_usd_real")
     )
-    rest = [c for c in schemas.names(schemas.UNIFIED) if c not in ("archivo_fuente", "updated_at")]
-    grouped = keyed.groupBy(*reconcile.KEY_NAMES).agg(
+    grouped = picked.groupBy(*reconcile.KEY_NAMES).agg(
         F.count_if(is_prev).alias("_np"),
         F.count_if(is_new).alias("_nn"),
-        _preferred_value(value, is_prev, rest).alias("previous_value"),
-        _preferred_value(value, is_new, rest).alias("newest_value"),
+        F.max(F.when(is_prev, F.struct(value.alias("v"))))["v"].alias("previous_value"),
+        F.max(F.when(is_new, F.struct(value.alias("v"))))["v"].alias("newest_value"),
     )
     changed = grouped.where(
         (F.col("_np") > 0) & (F.col("_nn") > 0) & ~F.col("previous_value").eqNullSafe(F.col("newest_value"))

@@ -1,0 +1,15 @@
+SELECT kind, mercado, raw_name, issue, entries
+FROM (
+    SELECT kind, mercado, raw_name, entries,
+           unnest(list_filter([
+               CASE WHEN entries > 1 THEN 'repeated_key' END,
+               CASE WHEN raw_name IS NULL OR (kind = 'channel' AND mercado IS NULL) THEN 'null_key' END,
+               CASE WHEN raw_name IS NOT NULL AND regexp_full_match(raw_name, '\s*') THEN 'blank_key' END,
+               CASE WHEN raw_name IS NOT NULL AND NOT regexp_full_match(raw_name, '\s*')
+                     AND (regexp_matches(raw_name, '^\s') OR regexp_matches(raw_name, '\s$')) THEN 'untrimmed_key' END
+           ], lambda x: x IS NOT NULL)) AS issue
+    FROM (SELECT 'channel' AS kind, mercado, canal_raw AS raw_name, count(*) AS entries
+          FROM ref_canales GROUP BY mercado, canal_raw
+          UNION ALL
+          SELECT 'brand', CAST(NULL AS VARCHAR), marca_raw, count(*) FROM ref_marcas GROUP BY marca_raw)
+)

@@ -1,0 +1,73 @@
+SELECT 'stage_brasil' AS table_name, 'mercado' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE mercado IS NULL) AS BIGINT) AS failures FROM stg_brasil
+UNION ALL SELECT 'stage_brasil' AS table_name, 'archivo_fuente' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE archivo_fuente IS NULL) AS BIGINT) AS failures FROM stg_brasil
+UNION ALL SELECT 'stage_brasil' AS table_name, 'fecha_emision' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE fecha_emision IS NULL) AS BIGINT) AS failures FROM stg_brasil
+UNION ALL SELECT 'stage_brasil' AS table_name, 'hora_emision' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE hora_emision IS NULL) AS BIGINT) AS failures FROM stg_brasil
+UNION ALL SELECT 'stage_brasil' AS table_name, 'canal_raw' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE canal_raw IS NULL) AS BIGINT) AS failures FROM stg_brasil
+UNION ALL SELECT 'stage_brasil' AS table_name, 'marca_raw' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE marca_raw IS NULL) AS BIGINT) AS failures FROM stg_brasil
+UNION ALL SELECT 'stage_brasil' AS table_name, 'duracion_segundos' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE duracion_segundos IS NULL) AS BIGINT) AS failures FROM stg_brasil
+UNION ALL SELECT 'stage_brasil' AS table_name, 'medio_raw' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE medio_raw IS NULL) AS BIGINT) AS failures FROM stg_brasil
+UNION ALL SELECT 'stage_brasil' AS table_name, 'mercado' AS column_name, 'accepted_values' AS check_name, CAST(count(*) FILTER (WHERE mercado IS NOT NULL AND mercado NOT IN ('BRASIL')) AS BIGINT) AS failures FROM stg_brasil
+UNION ALL SELECT 'stage_brasil' AS table_name, 'archivo_fuente' AS column_name, 'max_distinct' AS check_name, CAST(CASE WHEN count(DISTINCT archivo_fuente) > 2 THEN 1 ELSE 0 END AS BIGINT) AS failures FROM stg_brasil
+UNION ALL SELECT 'stage_mexico' AS table_name, 'mercado' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE mercado IS NULL) AS BIGINT) AS failures FROM stg_mexico
+UNION ALL SELECT 'stage_mexico' AS table_name, 'archivo_fuente' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE archivo_fuente IS NULL) AS BIGINT) AS failures FROM stg_mexico
+UNION ALL SELECT 'stage_mexico' AS table_name, 'fecha_emision' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE fecha_emision IS NULL) AS BIGINT) AS failures FROM stg_mexico
+UNION ALL SELECT 'stage_mexico' AS table_name, 'hora_emision' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE hora_emision IS NULL) AS BIGINT) AS failures FROM stg_mexico
+UNION ALL SELECT 'stage_mexico' AS table_name, 'canal_raw' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE canal_raw IS NULL) AS BIGINT) AS failures FROM stg_mexico
+UNION ALL SELECT 'stage_mexico' AS table_name, 'marca_raw' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE marca_raw IS NULL) AS BIGINT) AS failures FROM stg_mexico
+UNION ALL SELECT 'stage_mexico' AS table_name, 'duracion_segundos' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE duracion_segundos IS NULL) AS BIGINT) AS failures FROM stg_mexico
+UNION ALL SELECT 'stage_mexico' AS table_name, 'medio_raw' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE medio_raw IS NULL) AS BIGINT) AS failures FROM stg_mexico
+UNION ALL SELECT 'stage_mexico' AS table_name, 'duracion_programada_segundos' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE duracion_programada_segundos IS NULL) AS BIGINT) AS failures FROM stg_mexico
+UNION ALL SELECT 'stage_mexico' AS table_name, 'mercado' AS column_name, 'accepted_values' AS check_name, CAST(count(*) FILTER (WHERE mercado IS NOT NULL AND mercado NOT IN ('MEXICO')) AS BIGINT) AS failures FROM stg_mexico
+UNION ALL SELECT 'stage_mexico' AS table_name, 'archivo_fuente' AS column_name, 'max_distinct' AS check_name, CAST(CASE WHEN count(DISTINCT archivo_fuente) > 2 THEN 1 ELSE 0 END AS BIGINT) AS failures FROM stg_mexico
+UNION ALL SELECT 'unify_markets' AS table_name, 'mercado' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE mercado IS NULL) AS BIGINT) AS failures FROM unified
+UNION ALL SELECT 'unify_markets' AS table_name, 'archivo_fuente' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE archivo_fuente IS NULL) AS BIGINT) AS failures FROM unified
+UNION ALL SELECT 'unify_markets' AS table_name, 'fecha_emision' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE fecha_emision IS NULL) AS BIGINT) AS failures FROM unified
+UNION ALL SELECT 'unify_markets' AS table_name, 'hora_emision' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE hora_emision IS NULL) AS BIGINT) AS failures FROM unified
+UNION ALL SELECT 'unify_markets' AS table_name, 'canal_raw' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE canal_raw IS NULL) AS BIGINT) AS failures FROM unified
+UNION ALL SELECT 'unify_markets' AS table_name, 'marca_raw' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE marca_raw IS NULL) AS BIGINT) AS failures FROM unified
+UNION ALL SELECT 'unify_markets' AS table_name, 'duracion_segundos' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE duracion_segundos IS NULL) AS BIGINT) AS failures FROM unified
+UNION ALL SELECT 'unify_markets' AS table_name, 'medio_raw' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE medio_raw IS NULL) AS BIGINT) AS failures FROM unified
+UNION ALL SELECT 'unify_markets' AS table_name, 'medio' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE medio IS NULL) AS BIGINT) AS failures FROM unified
+UNION ALL SELECT 'unify_markets' AS table_name, 'mercado' AS column_name, 'accepted_values' AS check_name, CAST(count(*) FILTER (WHERE mercado IS NOT NULL AND mercado NOT IN ('BRASIL', 'MEXICO')) AS BIGINT) AS failures FROM unified
+UNION ALL SELECT 'unify_markets' AS table_name, 'medio' AS column_name, 'accepted_values' AS check_name, CAST(count(*) FILTER (WHERE medio IS NOT NULL AND medio NOT IN ('TELEVISION_CABLE', 'TELEVISION_ABIERTA', 'RADIO_FM', 'RADIO_AM')) AS BIGINT) AS failures FROM unified
+UNION ALL SELECT 'reconcile_deliveries' AS table_name, 'mercado' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE mercado IS NULL) AS BIGINT) AS failures FROM validated
+UNION ALL SELECT 'reconcile_deliveries' AS table_name, 'archivo_fuente' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE archivo_fuente IS NULL) AS BIGINT) AS failures FROM validated
+UNION ALL SELECT 'reconcile_deliveries' AS table_name, 'fecha_emision' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE fecha_emision IS NULL) AS BIGINT) AS failures FROM validated
+UNION ALL SELECT 'reconcile_deliveries' AS table_name, 'hora_emision' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE hora_emision IS NULL) AS BIGINT) AS failures FROM validated
+UNION ALL SELECT 'reconcile_deliveries' AS table_name, 'canal_raw' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE canal_raw IS NULL) AS BIGINT) AS failures FROM validated
+UNION ALL SELECT 'reconcile_deliveries' AS table_name, 'marca_raw' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE marca_raw IS NULL) AS BIGINT) AS failures FROM validated
+UNION ALL SELECT 'reconcile_deliveries' AS table_name, 'duracion_segundos' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE duracion_segundos IS NULL) AS BIGINT) AS failures FROM validated
+UNION ALL SELECT 'reconcile_deliveries' AS table_name, 'medio' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE medio IS NULL) AS BIGINT) AS failures FROM validated
+UNION ALL SELECT 'reconcile_deliveries' AS table_name, 'is_valid' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE is_valid IS NULL) AS BIGINT) AS failures FROM validated
+UNION ALL SELECT 'reconcile_deliveries' AS table_name, 'mercado' AS column_name, 'accepted_values' AS check_name, CAST(count(*) FILTER (WHERE mercado IS NOT NULL AND mercado NOT IN ('BRASIL', 'MEXICO')) AS BIGINT) AS failures FROM validated
+UNION ALL SELECT 'reconcile_deliveries' AS table_name, 'medio' AS column_name, 'accepted_values' AS check_name, CAST(count(*) FILTER (WHERE medio IS NOT NULL AND medio NOT IN ('TELEVISION_CABLE', 'TELEVISION_ABIERTA', 'RADIO_FM', 'RADIO_AM')) AS BIGINT) AS failures FROM validated
+UNION ALL SELECT 'assign_dayparts' AS table_name, 'mercado' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE mercado IS NULL) AS BIGINT) AS failures FROM dayparted
+UNION ALL SELECT 'assign_dayparts' AS table_name, 'fecha_emision' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE fecha_emision IS NULL) AS BIGINT) AS failures FROM dayparted
+UNION ALL SELECT 'assign_dayparts' AS table_name, 'hora_emision' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE hora_emision IS NULL) AS BIGINT) AS failures FROM dayparted
+UNION ALL SELECT 'assign_dayparts' AS table_name, 'is_valid' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE is_valid IS NULL) AS BIGINT) AS failures FROM dayparted
+UNION ALL SELECT 'assign_dayparts' AS table_name, 'segmento_horario' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE segmento_horario IS NULL) AS BIGINT) AS failures FROM dayparted
+UNION ALL SELECT 'assign_dayparts' AS table_name, 'segmento_horario' AS column_name, 'accepted_values' AS check_name, CAST(count(*) FILTER (WHERE segmento_horario IS NOT NULL AND segmento_horario NOT IN ('Primetime', 'Day', 'Greytime')) AS BIGINT) AS failures FROM dayparted
+UNION ALL SELECT 'impute_costs' AS table_name, 'mercado' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE mercado IS NULL) AS BIGINT) AS failures FROM costed
+UNION ALL SELECT 'impute_costs' AS table_name, 'costo_usd_final' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE costo_usd_final IS NULL) AS BIGINT) AS failures FROM costed
+UNION ALL SELECT 'normalize_channels' AS table_name, 'mercado' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE mercado IS NULL) AS BIGINT) AS failures FROM channeled
+UNION ALL SELECT 'normalize_channels' AS table_name, 'canal_raw' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE canal_raw IS NULL) AS BIGINT) AS failures FROM channeled
+UNION ALL SELECT 'normalize_channels' AS table_name, 'canal_normalizado' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE canal_normalizado IS NULL) AS BIGINT) AS failures FROM channeled
+UNION ALL SELECT 'normalize_brands' AS table_name, 'mercado' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE mercado IS NULL) AS BIGINT) AS failures FROM branded
+UNION ALL SELECT 'normalize_brands' AS table_name, 'marca_raw' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE marca_raw IS NULL) AS BIGINT) AS failures FROM branded
+UNION ALL SELECT 'normalize_brands' AS table_name, 'marca_comercial' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE marca_comercial IS NULL) AS BIGINT) AS failures FROM branded
+UNION ALL SELECT 'build_spots_mart' AS table_name, 'mercado' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE mercado IS NULL) AS BIGINT) AS failures FROM mart
+UNION ALL SELECT 'build_spots_mart' AS table_name, 'archivo_fuente' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE archivo_fuente IS NULL) AS BIGINT) AS failures FROM mart
+UNION ALL SELECT 'build_spots_mart' AS table_name, 'fecha_emision' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE fecha_emision IS NULL) AS BIGINT) AS failures FROM mart
+UNION ALL SELECT 'build_spots_mart' AS table_name, 'hora_emision' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE hora_emision IS NULL) AS BIGINT) AS failures FROM mart
+UNION ALL SELECT 'build_spots_mart' AS table_name, 'canal_raw' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE canal_raw IS NULL) AS BIGINT) AS failures FROM mart
+UNION ALL SELECT 'build_spots_mart' AS table_name, 'marca_raw' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE marca_raw IS NULL) AS BIGINT) AS failures FROM mart
+UNION ALL SELECT 'build_spots_mart' AS table_name, 'duracion_segundos' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE duracion_segundos IS NULL) AS BIGINT) AS failures FROM mart
+UNION ALL SELECT 'build_spots_mart' AS table_name, 'segmento_horario' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE segmento_horario IS NULL) AS BIGINT) AS failures FROM mart
+UNION ALL SELECT 'build_spots_mart' AS table_name, 'medio' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE medio IS NULL) AS BIGINT) AS failures FROM mart
+UNION ALL SELECT 'build_spots_mart' AS table_name, 'canal_normalizado' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE canal_normalizado IS NULL) AS BIGINT) AS failures FROM mart
+UNION ALL SELECT 'build_spots_mart' AS table_name, 'marca_comercial' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE marca_comercial IS NULL) AS BIGINT) AS failures FROM mart
+UNION ALL SELECT 'build_spots_mart' AS table_name, 'costo_usd_final' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE costo_usd_final IS NULL) AS BIGINT) AS failures FROM mart
+UNION ALL SELECT 'build_spots_mart' AS table_name, 'is_valid' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE is_valid IS NULL) AS BIGINT) AS failures FROM mart
+UNION ALL SELECT 'build_spots_mart' AS table_name, 'mercado' AS column_name, 'accepted_values' AS check_name, CAST(count(*) FILTER (WHERE mercado IS NOT NULL AND mercado NOT IN ('BRASIL', 'MEXICO')) AS BIGINT) AS failures FROM mart
+UNION ALL SELECT 'build_spots_mart' AS table_name, 'medio' AS column_name, 'accepted_values' AS check_name, CAST(count(*) FILTER (WHERE medio IS NOT NULL AND medio NOT IN ('TELEVISION_CABLE', 'TELEVISION_ABIERTA', 'RADIO_FM', 'RADIO_AM')) AS BIGINT) AS failures FROM mart
+UNION ALL SELECT 'build_spots_mart' AS table_name, 'segmento_horario' AS column_name, 'accepted_values' AS check_name, CAST(count(*) FILTER (WHERE segmento_horario IS NOT NULL AND segmento_horario NOT IN ('Primetime', 'Day', 'Greytime')) AS BIGINT) AS failures FROM mart

@@ -1,0 +1,35 @@
+SELECT p.mercado, p.fecha_emision, p.hora_emision, p.canal_raw, p.marca_raw, p.k_version AS version,
+       p.k_duration AS duration_key,
+       CASE WHEN p.mercado = 'MEXICO' THEN 'segundos_truncados' ELSE 'costo_usd_real' END AS field,
+       p.v AS previous_value, n.v AS newest_value
+FROM (SELECT *, CASE WHEN mercado = 'MEXICO' THEN CAST(segundos_truncados AS DOUBLE) ELSE costo_usd_real END AS v,
+             row_number() OVER (
+                 PARTITION BY mercado, fecha_emision, hora_emision, canal_raw, marca_raw, k_version, k_duration
+                 ORDER BY updated_at DESC NULLS LAST, mercado NULLS LAST, fecha_emision NULLS LAST,
+                          hora_emision NULLS LAST, medio_raw NULLS LAST, medio NULLS LAST, canal_raw NULLS LAST,
+                          localidad NULLS LAST, spot_tipo NULLS LAST, marca_raw NULLS LAST, producto NULLS LAST,
+                          version NULLS LAST, sector NULLS LAST, subsector NULLS LAST,
+                          duracion_segundos NULLS LAST, costo_usd_real NULLS LAST, red NULLS LAST,
+                          operador NULLS LAST, programa NULLS LAST, agencia NULLS LAST,
+                          es_primera_emision NULLS LAST, estacion_canal NULLS LAST, grupo_estacion NULLS LAST,
+                          grupo_comercial NULLS LAST, cobertura NULLS LAST, categoria NULLS LAST,
+                          duracion_programada_segundos NULLS LAST, segundos_truncados NULLS LAST) AS rn
+      FROM keyed WHERE archivo_fuente = previous AND previous <> newest) p
+JOIN (SELECT *, CASE WHEN mercado = 'MEXICO' THEN CAST(segundos_truncados AS DOUBLE) ELSE costo_usd_real END AS v,
+             row_number() OVER (
+                 PARTITION BY mercado, fecha_emision, hora_emision, canal_raw, marca_raw, k_version, k_duration
+                 ORDER BY updated_at DESC NULLS LAST, mercado NULLS LAST, fecha_emision NULLS LAST,
+                          hora_emision NULLS LAST, medio_raw NULLS LAST, medio NULLS LAST, canal_raw NULLS LAST,
+                          localidad NULLS LAST, spot_tipo NULLS LAST, marca_raw NULLS LAST, producto NULLS LAST,
+                          version NULLS LAST, sector NULLS LAST, subsector NULLS LAST,
+                          duracion_segundos NULLS LAST, costo_usd_real NULLS LAST, red NULLS LAST,
+                          operador NULLS LAST, programa NULLS LAST, agencia NULLS LAST,
+                          es_primera_emision NULLS LAST, estacion_canal NULLS LAST, grupo_estacion NULLS LAST,
+                          grupo_comercial NULLS LAST, cobertura NULLS LAST, categoria NULLS LAST,
+                          duracion_programada_segundos NULLS LAST, segundos_truncados NULLS LAST) AS rn
+      FROM keyed WHERE archivo_fuente = newest) n
+  ON p.rn = 1 AND n.rn = 1 AND n.mercado = p.mercado
+ AND n.fecha_emision IS NOT DISTINCT FROM p.fecha_emision AND n.hora_emision IS NOT DISTINCT FROM p.hora_emision
+ AND n.canal_raw IS NOT DISTINCT FROM p.canal_raw AND n.marca_raw IS NOT DISTINCT FROM p.marca_raw
+ AND n.k_version = p.k_version AND n.k_duration IS NOT DISTINCT FROM p.k_duration
+WHERE p.v IS DISTINCT FROM n.v
