@@ -37,7 +37,7 @@ def refresh_mart_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Apply every delivery not yet merged into the incrementally kept spot table,
     oldest first, and return the table."""
     pipe = _pipe(spark, folder)
-    return IncrementalMart(spark, pipe.paths, f"{pipe.store.root}/incremental").refresh()
+    return IncrementalMart(spark, pipe.paths, f"{pipe.state_root}/incremental").refresh()
 
 
 def _pipe(spark: SparkSession, folder: str) -> SpotsPipeline:
@@ -370,14 +370,14 @@ def ingest_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     skipped) and return the accepted data lines with their fields."""
     pipe = _pipe(spark, folder)
     lines = spark.read.schema(schemas.FEED_LINES).parquet(pipe.paths.feed_lines)
-    return ingest.ingest_deliveries(spark, lines, f"{pipe.store.root}/landing")
+    return ingest.ingest_deliveries(spark, lines, f"{pipe.state_root}/landing")
 
 
 def ingest_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of the delivery files that loading rejected, with file, line number,
     reason and text (files rejected whole list every line)."""
     ingest_deliveries(spark, folder)
-    return ingest.quarantine(spark, f"{_pipe(spark, folder).store.root}/landing")
+    return ingest.quarantine(spark, f"{_pipe(spark, folder).state_root}/landing")
 
 
 # -- streams -------------------------------------------------------------------------
@@ -385,7 +385,7 @@ def ingest_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def _landing(spark: SparkSession, folder: str) -> streams.StreamLanding:
     pipe = _pipe(spark, folder)
-    return streams.StreamLanding(spark, pipe.paths, f"{pipe.store.root}/stream")
+    return streams.StreamLanding(spark, pipe.paths, f"{pipe.state_root}/stream")
 
 
 def stream_spots_mart(spark: SparkSession, folder: str) -> DataFrame:

@@ -85,12 +85,32 @@ class BuildResult:
 class SpotsPipeline:
     """Builds the layers of one dataset on demand, each at most once per instance."""
 
-    def __init__(self, spark: SparkSession, paths: FeedPaths, store: TableStore):
+    def __init__(
+        self,
+        spark: SparkSession,
+        paths: FeedPaths,
+        store: TableStore,
+        reuse: bool = False,
+        state_root: str | None = None,
+    ):
+        """``reuse=True`` takes a layer already in ``store`` instead of building it
+        again; only safe when the store belongs to exactly these inputs.
+        ``state_root`` holds state that outlives one set of inputs."""
         self.spark = session.configure(spark)
         self.paths = paths
         self.store = store
+        self.reuse = reuse
+        self.state_root = state_root or store.root
         self._built: set[str] = set()
 
+    def _have(self, *names: str) -> bool:
+        if all(n in self._built for n in names):
+            return True
+        if self.reuse and all(self.store.exists(n) for n in names):
+            self._built.update(names)
+            return True
+        return False
+
     # -- plumbing ------------------------------------------------------------------
     def _read(self, name: str) -> DataFrame:
         schema = LAYER_SCHEMAS.get(name)
@@ -98,7 +118,7 @@ class SpotsPipeline:
         return df.select(*schemas.names(schema)) if schema is not None else df
 
     def _layer(self, name: str, build, **write_args) -> DataFrame:
-        if name not in self._built:
+        if not self._have(name):
             self.store.write(build(), name, **write_args)
             self._built.add(name)
         return self._read(name)
@@ -113,7 +133,7 @@ class SpotsPipeline:
     # -- layers --------------------------------------------------------------------
     def staged(self, market: str) -> DataFrame:
         name = stage_name(market)
-        if name not in self._built:
+        if not self._have(name, f"{name}_quarantine"):
             rows = staging.ROWS[market](self.raw(market)).persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 self.store.write(staging.accepted(rows, market), name)
@@ -208,18 +228,26 @@ class SpotsPipeline:
         return BuildResult(location, failed == 0, failed)
 
 
-_PIPELINES: dict[tuple[str, str], SpotsPipeline] = {}
+_PIPELINES: dict[tuple[str, str, str], SpotsPipeline] = {}
 
 
 def pipeline_for(spark: SparkSession, folder: str, fresh: bool = False) -> SpotsPipeline:
-    """The session's pipeline over the raw tables in ``folder``.
+    """The pipeline over the raw tables in ``folder``.
 
-    Within one Spark application the input folder is taken as unchanged, so later jobs
-    reuse layers an earlier job built; ``fresh=True`` starts a new build.
+    Its layers live in a build folder named by a fingerprint of the input files, so
+    a later job, in this application or another one, reuses the layers built from
+    the same inputs, and changed inputs get a build of their own. ``fresh=True``
+    builds every layer again. ``state_root`` (by input folder only) holds what must
+    survive input changes: landing tables, journals, stream checkpoints.
     """
     session.configure(spark)
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"))
+    paths = FeedPaths.in_folder(folder)
+    fingerprint = session.input_fingerprint(
+        spark, [paths.feed_brasil, paths.feed_mexico, paths.ref_canales, paths.ref_marcas, paths.feed_lines]
+    )
+    key = (spark.sparkContext.applicationId, folder.rstrip("/"), fingerprint)
     if fresh or key not in _PIPELINES:
-        store = TableStore(spark, session.dataset_root(spark, folder))
-        _PIPELINES[key] = SpotsPipeline(spark, FeedPaths.in_folder(folder), store)
+        state_root = session.dataset_root(spark, folder)
+        store = TableStore(spark, f"{state_root}/builds/{fingerprint}")
+        _PIPELINES[key] = SpotsPipeline(spark, paths, store, reuse=not fresh, state_root=state_root)
     return _PIPELINES[key]

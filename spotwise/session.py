@@ -71,3 +71,26 @@ def dataset_root(spark: SparkSession, input_dir: str) -> str:
     digest = hashlib.sha1(norm.encode("utf-8")).hexdigest()[:12]
     base = "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in os.path.basename(norm))
     return f"{workspace_root(spark)}/datasets/{base}-{digest}"
+
+
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the files under ``paths`` (names, sizes, modification times), so
+    tables built from the same inputs can be found again and changed inputs cannot
+    be mistaken for them. Only file listings are read, never data."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    digest = hashlib.sha1()
+    for path in paths:
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(conf)
+        if not fs.exists(hpath):
+            digest.update(f"{path}|missing\n".encode())
+            continue
+        files = fs.listFiles(hpath, True)
+        entries = []
+        while files.hasNext():
+            status = files.next()
+            entries.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
+        for entry in sorted(entries):
+            digest.update((entry + "\n").encode())
+    return digest.hexdigest()[:16]

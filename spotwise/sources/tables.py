@@ -1,16 +1,16 @@
 """Versioned tables: every write lands in a new folder and is then registered.
 
-A table name maps to its latest registered folder. Registration appends rows to a
-manifest, so a write that stops half-way is never visible, a rerun simply registers a
-new complete version, and no file of an earlier version is ever removed. Within one
-store, versions are known at once; ``flush`` appends the pending manifest rows in one
-write (a build flushes once at its end).
+A table name maps to its latest registered folder. Registration appends a row to a
+manifest right after the write, so a write that stops half-way is never visible, a
+rerun simply registers a new complete version, another application finds every
+finished table, and no file of an earlier version is ever removed.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import json
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +43,8 @@ class TableStore:
         self.manifest_path = f"{self.root}/_manifest"
         self._known: dict[str, dict] = {}
         self._pending: list[dict] = []
+        self._listed: dict[str, dict] | None = None
+        self._lock = threading.Lock()
 
     # -- writing -------------------------------------------------------------------
     def write(
@@ -64,6 +66,7 @@ class TableStore:
             writer = writer.option(key, value)
         writer.save(location)
         self.register(name, location, fmt, df.schema, properties)
+        self.flush()
         return location
 
     def register(
@@ -77,38 +80,51 @@ class TableStore:
             "schema_json": schema.json(),
             "properties": json.dumps(properties or {}, sort_keys=True),
         }
-        self._known[name] = entry
-        self._pending.append(entry)
+        with self._lock:
+            self._known[name] = entry
+            self._pending.append(entry)
 
     def flush(self) -> None:
-        """Append the pending registrations to the manifest in one write."""
-        if not self._pending:
-            return
-        rows = [tuple(e[f.name] for f in MANIFEST_SCHEMA.fields) for e in self._pending]
-        self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self.manifest_path
+        """Record the pending registrations. Each flush writes a folder of its own
+        under the manifest, so concurrent writers never share an output folder."""
+        with self._lock:
+            if not self._pending:
+                return
+            rows = [tuple(e[f.name] for f in MANIFEST_SCHEMA.fields) for e in self._pending]
+            self._pending = []
+        self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(
+            f"{self.manifest_path}/{_version_id()}"
         )
-        self._pending = []
 
     # -- reading -------------------------------------------------------------------
     def entry(self, name: str) -> dict | None:
         if name in self._known:
             return self._known[name]
+        if self._listed is None:
+            self._listed = self._latest_entries()
+        entry = self._listed.get(name)
+        if entry is not None:
+            self._known[name] = entry
+        return entry
+
+    def _latest_entries(self) -> dict[str, dict]:
+        """The latest registered version of every table (one small read)."""
         try:
-            manifest = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
+            manifest = (
+                self.spark.read.schema(MANIFEST_SCHEMA)
+                .option("recursiveFileLookup", "true")
+                .parquet(self.manifest_path)
+            )
+            rows = manifest.collect()
         except Exception:
-            return None
-        rows = (
-            manifest.where(F.col("table_name") == name)
-            .orderBy(F.desc("written_at"), F.desc("location"))
-            .limit(1)
-            .collect()
-        )
-        if not rows:
-            return None
-        entry = rows[0].asDict()
-        self._known[name] = entry
-        return entry
+            return {}
+        latest: dict[str, dict] = {}
+        for row in rows:
+            e = row.asDict()
+            best = latest.get(e["table_name"])
+            if best is None or (e["written_at"], e["location"]) > (best["written_at"], best["location"]):
+                latest[e["table_name"]] = e
+        return latest
 
     def location(self, name: str) -> str | None:
         entry = self.entry(name)

@@ -71,3 +71,17 @@ def test_spot_key_is_unique_and_newest_rows_are_valid(spark):
     newest = rec.join(cycle, "mercado").where(F.col("archivo_fuente") == F.col("newest"))
     assert newest.where(~F.col("is_valid")).count() == 0
     assert pipe.reconciled().count() == pipe.costed().count()
+
+
+def test_another_application_reuses_written_layers(spark):
+    from spotwise.plans.pipeline import SpotsPipeline
+    from spotwise.sources.tables import TableStore
+
+    built = pipeline_for(spark, data_dir("sf0.01"))
+    location = built.mart_location()
+    # A new store object over the same folder sees only what was recorded on disk.
+    later = SpotsPipeline(spark, built.paths, TableStore(spark, built.store.root), reuse=True)
+    assert later.mart_location() == location
+    assert later.store._pending == [] and "build_spots_mart" in later._built
+    expected = compare.spark_rows(built.mart())
+    assert compare.diff_bags(compare.spark_rows(later.mart()), expected) is None
