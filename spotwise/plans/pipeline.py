@@ -140,7 +140,7 @@ class SpotsPipeline:
                 self.store.write(staging.quarantined(rows, market), f"{name}_quarantine")
             finally:
                 rows.unpersist()
-            self._built.add(name)
+            self._built.update([name, f"{name}_quarantine"])
         return self._read(name)
 
     def quarantine(self, market: str) -> DataFrame:
@@ -185,13 +185,16 @@ class SpotsPipeline:
         )
 
     def mart(self) -> DataFrame:
-        return self._layer(
+        mart = self._layer(
             "build_spots_mart",
             lambda: mart_layout(enrich.mart_projection(self.branded())),
             partition_by=[MART_PARTITION],
             options={"maxRecordsPerFile": MART_MAX_RECORDS_PER_FILE},
             properties={"partitioned_by": [MART_PARTITION], "clustered_by": MART_CLUSTER},
         )
+        # One manifest write records every layer built so far for other applications.
+        self.store.flush()
+        return mart
 
     def mart_location(self) -> str:
         self.mart()

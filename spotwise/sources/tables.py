@@ -1,9 +1,10 @@
 """Versioned tables: every write lands in a new folder and is then registered.
 
-A table name maps to its latest registered folder. Registration appends a row to a
-manifest right after the write, so a write that stops half-way is never visible, a
-rerun simply registers a new complete version, another application finds every
-finished table, and no file of an earlier version is ever removed.
+A table name maps to its latest registered folder. Registrations are recorded in a
+manifest by ``flush`` (a build flushes once its published table is written), so a
+write that stops half-way is never visible, a rerun simply registers a new complete
+version, another application finds every recorded table, and no file of an earlier
+version is ever removed.
 """
 
 from __future__ import annotations
@@ -66,7 +67,6 @@ class TableStore:
             writer = writer.option(key, value)
         writer.save(location)
         self.register(name, location, fmt, df.schema, properties)
-        self.flush()
         return location
 
     def register(
