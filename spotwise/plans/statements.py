@@ -1,4 +1,4 @@
-"""Reference statements of the jobs for DuckDB, used to test the Spark jobs.
+"""DuckDB statements of the jobs, used to test the Spark jobs.
 
 ``spots_mart_chain.sql`` states the whole spot chain as CTEs over the raw tables
 (registered as views under their own names); each ``<job>.sql`` is the job's final

@@ -1,4 +1,4 @@
-"""Bag comparison of Spark results with DuckDB results of the reference statements."""
+"""Bag comparison of Spark results with DuckDB results of the jobs' statements."""
 
 from __future__ import annotations
 

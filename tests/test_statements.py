@@ -7,9 +7,9 @@ import pytest
 
 import compare
 from conftest import data_dir
-from spotwise.plans import jobs, reference
+from spotwise.plans import jobs, statements
 
-NAMES = reference.names()
+NAMES = statements.names()
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -25,7 +25,7 @@ def duck(folder):
 @pytest.mark.parametrize("name", NAMES)
 def test_job_matches_statement(spark, folder, duck, name):
     df = getattr(jobs, name)(spark, folder)
-    cols, expected = compare.duck_rows(duck, reference.statement(name))
+    cols, expected = compare.duck_rows(duck, statements.statement(name))
     assert df.columns == cols
     problem = compare.diff_bags(compare.spark_rows(df), expected)
     assert problem is None, problem
