@@ -1,0 +1,10 @@
+SELECT 'BRASIL' AS mercado, archivo_fuente, concat_ws(' ', fecha, hora) AS raw_air_time, emisora AS canal_raw,
+       marca AS marca_raw,
+       CASE WHEN fecha IS NOT NULL AND p_date IS NULL THEN 'bad_air_date' ELSE 'bad_air_time' END AS reject_reason,
+       updated_at
+FROM br_parsed
+WHERE (fecha IS NOT NULL AND p_date IS NULL) OR (hora IS NOT NULL AND p_time IS NULL)
+UNION ALL
+SELECT 'MEXICO', archivo_fuente, hora_gmt, canal, marca, 'bad_wall_clock', updated_at
+FROM mx_parsed
+WHERE hora_gmt IS NOT NULL AND NOT ok
