@@ -7,8 +7,9 @@ is a short list of hashed features and weights that is cheap to broadcast.
 Features are the presence of single words, pairs of neighbours and pairs with one word
 skipped between them; letters, digits and non-ASCII characters make words.
 
-Fitting uses at most ``max_rows`` labelled texts, chosen by a hash of their id, dealt
-over SHARDS tasks whose weights are averaged. Everything else reads every text.
+Fitting takes one task and at most ``max_rows`` labelled texts, chosen by a hash of their
+id: FTRL learns from one example after the other, and averaging models fitted apart loses
+rare words. Scoring reads every text.
 """
 
 from __future__ import annotations
@@ -25,10 +26,9 @@ from spotwise.llm.hashing import PUNCTUATION, mix, pieces, word_hashes
 from spotwise.llm.texts import read_texts
 
 FEATURE_BITS = 20
-SHARDS = 6
-MAX_ROWS = 30_000
-PASSES = 3
-ALPHA, BETA, L1, L2 = 0.3, 1.0, 2.0, 0.5
+MAX_ROWS = 12_000
+PASSES = 5
+ALPHA, BETA, L1, L2 = 1.0, 1.0, 8.0, 0.5
 BIAS = 0
 
 
@@ -98,11 +98,10 @@ def fit_toxicity(
 
     # At most max_rows ids and labels are broadcast.
     examples = read_texts(docs, id_column, text_column).join(F.broadcast(chosen), "doc_id").select(
-        "row_key", "text", "label", F.xxhash64("row_key").alias("place"), F.pmod("row_key", F.lit(SHARDS)).alias("shard")
+        "row_key", "text", "label", F.xxhash64("row_key").alias("place")
     )
-    fitted = examples.groupBy("shard").applyInPandas(fit, "feature long, weight double")
-    total = fitted.groupBy("feature").agg((F.sum("weight") / SHARDS).alias("weight"))
-    return {r.feature: r.weight for r in total.collect()}
+    fitted = examples.groupBy(F.lit(0)).applyInPandas(fit, "feature long, weight double")
+    return {r.feature: r.weight for r in fitted.collect()}
 
 
 def score_toxicity(docs: DataFrame, weights: dict[int, float], id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
