@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spotwise.llm.texts import let, read_texts
+from spotwise.llm.texts import cut_lineage, let, read_texts
 
 MIN_WORDS = 5
 
@@ -78,6 +78,8 @@ def _near_earlier(texts: DataFrame, distinct: DataFrame) -> DataFrame:
             w["line_key"].alias("line_key"), w["place"].alias("place"), F.get(lines, w["line_no"]).alias("line")
         )))).alias("w"))
         .select("w.line_key", "w.place", _words(F.col("w.line")).alias("words"))
+        # Every use below reads the same three columns of this one exchange.
+        .repartition("line_key")
     )
     here, line = Window.partitionBy("line_key").orderBy("at"), Window.partitionBy("line_key")
     before = here.rowsBetween(Window.unboundedPreceding, -1)
@@ -122,13 +124,13 @@ def _near_earlier(texts: DataFrame, distinct: DataFrame) -> DataFrame:
         variants.join(earliest, "key")
         .select("line_key", "place", partner.alias("partner"))
         .filter(F.col("partner.place") < F.col("place"))
-        .select("line_key", F.col("partner.line_key").alias("partner_key"))
+        .select("line_key", "place", F.col("partner.line_key").alias("partner_key"), F.col("partner.place").alias("partner_place"))
         .distinct()
     )
-    words = lines.select("line_key", "words")
+    partners = lines.toDF("partner_key", "partner_place", "partner_words")
     return (
-        matches.join(words, "line_key")
-        .join(words.select(F.col("line_key").alias("partner_key"), F.col("words").alias("partner_words")), "partner_key")
+        matches.join(lines, ["line_key", "place"])
+        .join(partners, ["partner_key", "partner_place"])
         .filter(_one_edit_apart(F.col("words"), F.col("partner_words")))
         .select("line_key")
         .distinct()
@@ -153,7 +155,7 @@ def dedup_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
         .filter(F.size("words") >= min_words)
     )
     halves = _half_keys(F.col("words"), F.size("words"))
-    distinct = (
+    distinct = cut_lineage(
         lines.select("place", F.xxhash64("words").alias("line_key"), *[h.alias(f"half_{i + 1}") for i, h in enumerate(halves)])
         .groupBy("line_key")
         .agg(F.min("place").alias("place"), F.count("*").alias("copies"), *[F.min(f"half_{i}").alias(f"half_{i}") for i in range(1, 5)])

@@ -98,9 +98,9 @@ def fit_toxicity(
 
     # At most max_rows ids and labels are broadcast.
     examples = read_texts(docs, id_column, text_column).join(F.broadcast(chosen), "doc_id").select(
-        "row_key", "text", "label", F.xxhash64("row_key").alias("place")
+        "row_key", "text", "label", F.xxhash64("row_key").alias("place"), F.pmod("row_key", F.lit(1)).alias("model")
     )
-    fitted = examples.groupBy(F.lit(0)).applyInPandas(fit, "feature long, weight double")
+    fitted = examples.groupBy("model").applyInPandas(fit, "feature long, weight double")
     return {r.feature: r.weight for r in fitted.collect()}
 
 
