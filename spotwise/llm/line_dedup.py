@@ -70,14 +70,15 @@ def _near_earlier(texts: DataFrame, distinct: DataFrame) -> DataFrame:
     wanted = (
         distinct.join(candidates, "line_key")
         .groupBy(F.col("place.row_key").alias("row_key"))
-        .agg(F.collect_list(F.struct("place.line_no", "line_key", "place")).alias("wanted"))
+        .agg(F.collect_list(F.struct("place.line_no", "line_key")).alias("wanted"))
     )
     lines = (
         texts.join(wanted, "row_key")
-        .select(F.explode(let(F.split("text", "\n"), lambda lines: F.transform("wanted", lambda w: F.struct(
-            w["line_key"].alias("line_key"), w["place"].alias("place"), F.get(lines, w["line_no"]).alias("line")
+        # The same columns as in the last join of dedup_lines, so that both share one exchange.
+        .select("doc_id", "row_key", F.explode(let(F.split("text", "\n"), lambda lines: F.transform("wanted", lambda w: F.struct(
+            w["line_key"].alias("line_key"), w["line_no"].alias("line_no"), F.get(lines, w["line_no"]).alias("line")
         )))).alias("w"))
-        .select("w.line_key", "w.place", _words(F.col("w.line")).alias("words"))
+        .select("w.line_key", F.struct("doc_id", "row_key", "w.line_no").alias("place"), _words(F.col("w.line")).alias("words"))
         # Every use below reads the same three columns of this one exchange.
         .repartition("line_key")
     )
