@@ -37,7 +37,7 @@ def _half_keys(words: Column, count: Column) -> list[Column]:
 
     def pair(width: Column) -> list[Column]:
         return [
-            F.xxhash64(F.lit(side), width, F.slice(words, start, width))
+            F.hash(F.lit(side), width, F.slice(words, start, width))
             for side, start in (("head", F.lit(1)), ("tail", count - width + 1))
         ]
 
@@ -62,23 +62,31 @@ def _one_edit_apart(a: Column, b: Column) -> Column:
 
 def _near_earlier(texts: DataFrame, distinct: DataFrame) -> DataFrame:
     """Keys of distinct lines that are one edit away from an earlier line."""
-    halves = distinct.select("line_key", F.explode(F.array("half_1", "half_2", "half_3", "half_4")).alias("half")).filter(
+    halves = distinct.select("line_key", F.posexplode(F.array("half_1", "half_2", "half_3", "half_4")).alias("side", "half")).filter(
         F.col("half").isNotNull()
     )
     shared = halves.groupBy("half").agg(F.min("line_key").alias("low"), F.max("line_key").alias("high"))
-    candidates = halves.join(shared.filter("low < high").select("half"), "half").select("line_key").distinct()
+    candidates = (
+        halves.join(shared.filter("low < high").select("half"), "half")
+        .groupBy("line_key")
+        .agg(F.max(F.col("side") % 2 == 0).alias("head"), F.max(F.col("side") % 2 == 1).alias("tail"))
+    )
     wanted = (
         distinct.join(candidates, "line_key")
         .groupBy(F.col("place.row_key").alias("row_key"))
-        .agg(F.collect_list(F.struct("place.line_no", "line_key")).alias("wanted"))
+        .agg(F.collect_list(F.struct("place.line_no", "line_key", "head", "tail")).alias("wanted"))
     )
     lines = (
         texts.join(wanted, "row_key")
         # The same columns as in the last join of dedup_lines, so that both share one exchange.
         .select("doc_id", "row_key", F.explode(let(F.split("text", "\n"), lambda lines: F.transform("wanted", lambda w: F.struct(
-            w["line_key"].alias("line_key"), w["line_no"].alias("line_no"), F.get(lines, w["line_no"]).alias("line")
+            w.alias("of"), F.get(lines, w["line_no"]).alias("line")
         )))).alias("w"))
-        .select("w.line_key", F.struct("doc_id", "row_key", "w.line_no").alias("place"), _words(F.col("w.line")).alias("words"))
+        .select(
+            "w.of.line_key",
+            F.struct("doc_id", "row_key", "w.of.line_no").alias("place"),
+            F.struct("w.of.head", "w.of.tail", _words(F.col("w.line")).alias("words")).alias("line"),
+        )
         # Every use below reads the same three columns of this one exchange.
         .repartition("line_key")
     )
@@ -87,11 +95,13 @@ def _near_earlier(texts: DataFrame, distinct: DataFrame) -> DataFrame:
     upto = here.rowsBetween(Window.unboundedPreceding, 0)
     shifted = F.xxhash64(F.col("at") - 1, "word")
     left_out = (
-        lines.select("line_key", "place", F.posexplode("words").alias("at", "word"))
+        lines.select("line_key", "place", "line.head", "line.tail", F.posexplode("line.words").alias("at", "word"))
         .select(
             "line_key",
             "place",
             "at",
+            "head",
+            "tail",
             F.count("*").over(line).alias("n_words"),
             # Words before the gap keep their positions, words after it move up by one.
             F.coalesce(F.bit_xor(F.xxhash64("at", "word")).over(before), F.lit(0))
@@ -99,13 +109,14 @@ def _near_earlier(texts: DataFrame, distinct: DataFrame) -> DataFrame:
             .bitwiseXOR(F.bit_xor(shifted).over(upto))
             .alias("variant"),
         )
+        # Behind a shared first half or before a shared last half: the edit is nowhere else.
+        .filter("head AND at >= floor(n_words / 2) OR tail AND at < n_words - floor(n_words / 2)")
     )
     whole = lines.select(
         "line_key",
         "place",
-        F.size("words").alias("n_words"),
         F.aggregate(
-            F.transform("words", lambda w, i: F.xxhash64(i, w)), F.lit(0).cast("long"), lambda x, h: x.bitwiseXOR(h)
+            F.transform("line.words", lambda w, i: F.xxhash64(i, w)), F.lit(0).cast("long"), lambda x, h: x.bitwiseXOR(h)
         ).alias("variant"),
     )
     # A replaced word leaves equal variants with the gap at the same place; an inserted
@@ -114,12 +125,13 @@ def _near_earlier(texts: DataFrame, distinct: DataFrame) -> DataFrame:
     longer = left_out.select("line_key", "place", F.xxhash64(F.lit("inserted"), "variant").alias("key"), F.lit(1).alias("side"))
     shorter = whole.select("line_key", "place", F.xxhash64(F.lit("inserted"), "variant").alias("key"), F.lit(2).alias("side"))
     variants = replaced.union(longer).union(shorter)
+    # Distinct lines have distinct places. Asking for the place keeps the columns under all
+    # branches the same, and with them the exchange of the texts.
+    met = variants.groupBy("key").agg(F.min("place").alias("low"), F.max("place").alias("high")).filter("low < high")
+    variants = variants.join(met.select("key"), "key")
     # The earliest line of each side answers for all others that share the key.
     first = lambda side: F.min(F.when(F.col("side") == side, F.struct("place", "line_key")))
-    earliest = variants.groupBy("key").agg(
-        first(0).alias("same"), first(1).alias("long"), first(2).alias("short"),
-        F.min("line_key").alias("low"), F.max("line_key").alias("high"),
-    ).filter("low < high").drop("low", "high")
+    earliest = variants.groupBy("key").agg(first(0).alias("same"), first(1).alias("long"), first(2).alias("short"))
     partner = F.when(F.col("side") == 0, F.col("same")).when(F.col("side") == 1, F.col("short")).otherwise(F.col("long"))
     matches = (
         variants.join(earliest, "key")
@@ -128,11 +140,11 @@ def _near_earlier(texts: DataFrame, distinct: DataFrame) -> DataFrame:
         .select("line_key", "place", F.col("partner.line_key").alias("partner_key"), F.col("partner.place").alias("partner_place"))
         .distinct()
     )
-    partners = lines.toDF("partner_key", "partner_place", "partner_words")
+    partners = lines.toDF("partner_key", "partner_place", "partner")
     return (
         matches.join(lines, ["line_key", "place"])
         .join(partners, ["partner_key", "partner_place"])
-        .filter(_one_edit_apart(F.col("words"), F.col("partner_words")))
+        .filter(_one_edit_apart(F.col("line.words"), F.col("partner.words")))
         .select("line_key")
         .distinct()
     )
