@@ -85,7 +85,11 @@ def _near_earlier(texts: DataFrame, distinct: DataFrame) -> DataFrame:
         .select(
             "w.of.line_key",
             F.struct("doc_id", "row_key", "w.of.line_no").alias("place"),
-            F.struct("w.of.head", "w.of.tail", _words(F.col("w.line")).alias("words")).alias("line"),
+            # The first entry names the halves shared with other lines, the words follow.
+            F.concat(
+                F.array(F.concat(F.when(F.col("w.of.head"), "head").otherwise(""), F.when(F.col("w.of.tail"), "tail").otherwise(""))),
+                _words(F.col("w.line")),
+            ).alias("words"),
         )
         # Every use below reads the same three columns of this one exchange.
         .repartition("line_key")
@@ -94,14 +98,14 @@ def _near_earlier(texts: DataFrame, distinct: DataFrame) -> DataFrame:
     before = here.rowsBetween(Window.unboundedPreceding, -1)
     upto = here.rowsBetween(Window.unboundedPreceding, 0)
     shifted = F.xxhash64(F.col("at") - 1, "word")
+    words = F.slice("words", 2, F.size("words"))
     left_out = (
-        lines.select("line_key", "place", "line.head", "line.tail", F.posexplode("line.words").alias("at", "word"))
+        lines.select("line_key", "place", F.get("words", F.lit(0)).alias("halves"), F.posexplode(words).alias("at", "word"))
         .select(
             "line_key",
             "place",
             "at",
-            "head",
-            "tail",
+            "halves",
             F.count("*").over(line).alias("n_words"),
             # Words before the gap keep their positions, words after it move up by one.
             F.coalesce(F.bit_xor(F.xxhash64("at", "word")).over(before), F.lit(0))
@@ -110,25 +114,30 @@ def _near_earlier(texts: DataFrame, distinct: DataFrame) -> DataFrame:
             .alias("variant"),
         )
         # Behind a shared first half or before a shared last half: the edit is nowhere else.
-        .filter("head AND at >= floor(n_words / 2) OR tail AND at < n_words - floor(n_words / 2)")
+        .filter("halves LIKE 'head%' AND at >= floor(n_words / 2) OR halves LIKE '%tail' AND at < n_words - floor(n_words / 2)")
+        .drop("halves")
     )
     whole = lines.select(
         "line_key",
         "place",
-        F.aggregate(
-            F.transform("line.words", lambda w, i: F.xxhash64(i, w)), F.lit(0).cast("long"), lambda x, h: x.bitwiseXOR(h)
-        ).alias("variant"),
+        F.lit(-1).alias("at"),
+        (F.size("words") - 1).cast("long").alias("n_words"),
+        F.aggregate(F.transform(words, lambda w, i: F.xxhash64(i, w)), F.lit(0).cast("long"), lambda x, h: x.bitwiseXOR(h)).alias("variant"),
     )
-    # A replaced word leaves equal variants with the gap at the same place; an inserted
-    # one makes a variant of the longer line equal to the whole shorter line.
-    replaced = left_out.select("line_key", "place", F.xxhash64(F.lit("replaced"), "n_words", "at", "variant").alias("key"), F.lit(0).alias("side"))
-    longer = left_out.select("line_key", "place", F.xxhash64(F.lit("inserted"), "variant").alias("key"), F.lit(1).alias("side"))
-    shorter = whole.select("line_key", "place", F.xxhash64(F.lit("inserted"), "variant").alias("key"), F.lit(2).alias("side"))
-    variants = replaced.union(longer).union(shorter)
+    variants = left_out.union(whole)
     # Distinct lines have distinct places. Asking for the place keeps the columns under all
     # branches the same, and with them the exchange of the texts.
-    met = variants.groupBy("key").agg(F.min("place").alias("low"), F.max("place").alias("high")).filter("low < high")
-    variants = variants.join(met.select("key"), "key")
+    met = variants.groupBy("variant").agg(F.min("place").alias("low"), F.max("place").alias("high")).filter("low < high")
+    # A replaced word leaves equal variants with the gap at the same place; an inserted
+    # one makes a variant of the longer line equal to the whole shorter line.
+    replaced = F.struct(F.xxhash64(F.lit("replaced"), "n_words", "at", "variant").alias("key"), F.lit(0).alias("side"))
+    longer = F.struct(F.xxhash64(F.lit("inserted"), F.col("n_words") - 1, "variant").alias("key"), F.lit(1).alias("side"))
+    shorter = F.struct(F.xxhash64(F.lit("inserted"), "n_words", "variant").alias("key"), F.lit(2).alias("side"))
+    variants = (
+        variants.join(met.select("variant"), "variant")
+        .select("line_key", "place", F.explode(F.when(F.col("at") < 0, F.array(shorter)).otherwise(F.array(replaced, longer))).alias("as"))
+        .select("line_key", "place", "as.key", "as.side")
+    )
     # The earliest line of each side answers for all others that share the key.
     first = lambda side: F.min(F.when(F.col("side") == side, F.struct("place", "line_key")))
     earliest = variants.groupBy("key").agg(first(0).alias("same"), first(1).alias("long"), first(2).alias("short"))
@@ -144,7 +153,7 @@ def _near_earlier(texts: DataFrame, distinct: DataFrame) -> DataFrame:
     return (
         matches.join(lines, ["line_key", "place"])
         .join(partners, ["partner_key", "partner_place"])
-        .filter(_one_edit_apart(F.col("line.words"), F.col("partner.words")))
+        .filter(_one_edit_apart(words, F.slice("partner", 2, F.size("partner"))))
         .select("line_key")
         .distinct()
     )
