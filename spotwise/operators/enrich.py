@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from spotwise import schemas
 from spotwise.functions.dayparts import daypart
+from spotwise.operators.metrics import money_sum
+from spotwise.operators.sizing import broadcast_bounded
 
 LEVEL_KEYS = {
     1: ["mercado", "medio", "segmento_horario"],
@@ -40,7 +42,7 @@ def cost_means_by_level(df: DataFrame) -> DataFrame:
         .groupingSets([LEVEL_KEYS[1], LEVEL_KEYS[2], LEVEL_KEYS[3]], "mercado", "medio", "segmento_horario")
         .agg(
             F.count(F.lit(1)).alias("donors"),
-            F.avg("costo_usd_real").alias("mean_cost"),
+            (money_sum("costo_usd_real") / F.count("costo_usd_real")).alias("mean_cost"),
             F.grouping_id().alias("_gid"),
         )
     )
@@ -60,11 +62,11 @@ def cost_means_by_level(df: DataFrame) -> DataFrame:
 def with_level_means(df: DataFrame, means: DataFrame) -> DataFrame:
     """``df`` plus ``_m1``, ``_m2``, ``_m3``: the mean of each level's group, NULL when
     the group has no donors. The means table has one row per group of at most three
-    small dimensions, so the planner broadcasts it."""
+    small dimensions, so it is broadcast and no spot is shuffled."""
     out = df
     for level, keys in LEVEL_KEYS.items():
         table = means.where(F.col("level") == level).select(*keys, F.col("mean_cost").alias(f"_m{level}"))
-        out = out.join(table, keys, "left")
+        out = out.join(broadcast_bounded(table), keys, "left")
     return out
 
 

@@ -27,6 +27,7 @@ from spotwise import schemas
 from spotwise.operators import reconcile, staging
 from spotwise.operators.unify import unify_markets
 from spotwise.plans.pipeline import MARKETS, enrich_reconciled, write_mart
+from spotwise.session import input_fingerprint, path_exists
 from spotwise.sources.feeds import FeedPaths, scan_lookup
 
 JOURNAL = T.StructType(
@@ -37,6 +38,7 @@ JOURNAL = T.StructType(
         T.StructField("reconciled_path", T.StringType()),
         T.StructField("mart_path", T.StringType()),
         T.StructField("applied_at", T.TimestampType()),
+        T.StructField("names_version", T.StringType()),
     ]
 )
 
@@ -52,10 +54,9 @@ class IncrementalMart:
 
     def journal(self) -> list[dict]:
         """Applied deliveries, oldest first (one row per market and delivery)."""
-        try:
-            rows = self.spark.read.schema(JOURNAL).parquet(self.journal_path).collect()
-        except Exception:
+        if not path_exists(self.spark, self.journal_path):
             return []
+        rows = self.spark.read.schema(JOURNAL).parquet(self.journal_path).collect()
         return sorted((r.asDict() for r in rows), key=lambda r: (r["applied_at"], r["mercado"], r["archivo_fuente"]))
 
     def arrived(self) -> list[tuple[str, str]]:
@@ -87,6 +88,15 @@ class IncrementalMart:
         reconciled_path = self._fresh("reconciled", market, delivery)
         reconcile.reconcile_deliveries(unified, reconcile.audit_cycle(unified)).write.parquet(reconciled_path)
 
+        return self._publish(market, delivery, staged_path, reconciled_path, journal)
+
+    def names_version(self) -> str:
+        """Changes whenever one of the two name dictionaries is edited."""
+        return input_fingerprint(self.spark, [self.paths.ref_canales, self.paths.ref_marcas])
+
+    def _publish(self, market: str, delivery: str, staged_path: str, reconciled_path: str, journal: list[dict]) -> dict:
+        """Write the table from both markets' reconciled spots and append the journal row."""
+        names_version = self.names_version()
         latest = {r["mercado"]: r["reconciled_path"] for r in journal}
         latest[market] = reconciled_path
         reconciled = [self.spark.read.schema(schemas.VALIDATED).parquet(p) for p in latest.values()]
@@ -109,19 +119,24 @@ class IncrementalMart:
             "reconciled_path": reconciled_path,
             "mart_path": mart_path,
             "applied_at": _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None),
+            "names_version": names_version,
         }
         row = [tuple(entry[f.name] for f in JOURNAL.fields)]
         self.spark.createDataFrame(row, JOURNAL).coalesce(1).write.mode("append").parquet(self.journal_path)
         return entry
 
     def refresh(self) -> DataFrame:
-        """Apply every arrived delivery missing from the journal, then return the table."""
+        """Apply every arrived delivery missing from the journal, and publish the stored
+        spots again when a dictionary was edited since; then return the table."""
         journal = self.journal()
         done = {(r["mercado"], r["archivo_fuente"]) for r in journal}
         for market, delivery in self.arrived():
             if (market, delivery) not in done:
                 journal.append(self.apply(market, delivery, journal))
                 done.add((market, delivery))
+        if journal and journal[-1]["names_version"] != self.names_version():
+            last = journal[-1]
+            journal.append(self._publish(last["mercado"], last["archivo_fuente"], last["staged_path"], last["reconciled_path"], journal))
         return self.table(journal)
 
     def table(self, journal: list[dict] | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ aggregation whose shuffle carries a few rows per partition.
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -25,6 +26,7 @@ from spotwise.operators.unify import unify_markets
 from spotwise.sources.feeds import FeedPaths, scan_lookup
 from spotwise.sources.tables import TableStore
 
+_LOG = logging.getLogger(__name__)
 MARKETS = ("BRASIL", "MEXICO")
 
 # Mart files are clustered by these columns within each air day, so Parquet
@@ -217,18 +219,23 @@ class SpotsPipeline:
             }
             return quality.quality_report(tables).coalesce(1)
 
-        return self._layer("quality_report", build)
+        report = self._layer("quality_report", build)
+        if not self._have("build_status"):
+            failed = report.where(F.col("failures") > 0).count()
+            status = self.spark.createDataFrame([(failed == 0, failed)], "passed boolean, failed_checks long")
+            self.store.write(status, "build_status")
+            self._built.add("build_status")
+            self.store.flush()
+            if failed:
+                _LOG.warning("%d quality checks of the published spots failed; see the quality report", failed)
+        return report
 
     def build(self) -> BuildResult:
         """The whole chain, then the quality report; failed checks are reported."""
         location = self.mart_location()
-        failed = self.quality().where(F.col("failures") > 0).count()
-        self.store.write(
-            self.spark.createDataFrame([(failed == 0, failed)], "passed boolean, failed_checks long"),
-            "build_status",
-        )
-        self.store.flush()
-        return BuildResult(location, failed == 0, failed)
+        self.quality()
+        status = self.store.read("build_status").first()
+        return BuildResult(location, status.passed, status.failed_checks)
 
 
 _PIPELINES: dict[tuple[str, str, str], SpotsPipeline] = {}
@@ -246,7 +253,7 @@ def pipeline_for(spark: SparkSession, folder: str, fresh: bool = False) -> Spots
     session.configure(spark)
     paths = FeedPaths.in_folder(folder)
     fingerprint = session.input_fingerprint(
-        spark, [paths.feed_brasil, paths.feed_mexico, paths.ref_canales, paths.ref_marcas, paths.feed_lines]
+        spark, [paths.feed_brasil, paths.feed_mexico, paths.ref_canales, paths.ref_marcas]
     )
     key = (spark.sparkContext.applicationId, folder.rstrip("/"), fingerprint)
     if fresh or key not in _PIPELINES:

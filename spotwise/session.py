@@ -73,6 +73,12 @@ def dataset_root(spark: SparkSession, input_dir: str) -> str:
     return f"{workspace_root(spark)}/datasets/{base}-{digest}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything has been written to ``path``; any other trouble is an error."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A digest of the files under ``paths`` (names, sizes, modification times), so
     tables built from the same inputs can be found again and changed inputs cannot

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spotwise import schemas
+from spotwise.session import path_exists
 
 ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
@@ -178,10 +179,9 @@ def read_landing(spark: SparkSession, location: str) -> DataFrame:
 
 def landed_files(spark: SparkSession, location: str) -> DataFrame:
     """Names of the files already landed; empty when nothing has been landed yet."""
-    try:
-        return read_landing(spark, location).select("file_name").distinct()
-    except Exception:
+    if not path_exists(spark, location):
         return spark.createDataFrame([], "file_name string")
+    return read_landing(spark, location).select("file_name").distinct()
 
 
 def ingest_deliveries(spark: SparkSession, lines: DataFrame, location: str) -> DataFrame:

@@ -66,7 +66,7 @@ def mart_catalog(spark: SparkSession, location: str, stored: T.StructType | None
     written = spark.read.parquet(location).schema
     registered = {f.name: f for f in (stored.fields if stored else [])}
     rows = []
-    for name in schemas.names(schemas.MART):
+    for name in registered or written.names:
         field = written[name] if name in written.names else registered[name]
         comment = field.metadata.get("comment") or registered.get(name, field).metadata.get("comment")
         dtype = registered[name].dataType if name in registered else field.dataType

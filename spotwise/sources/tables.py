@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spotwise.session import path_exists
+
 MANIFEST_SCHEMA = T.StructType(
     [
         T.StructField("table_name", T.StringType()),
@@ -109,15 +111,10 @@ class TableStore:
 
     def _latest_entries(self) -> dict[str, dict]:
         """The latest registered version of every table (one small read)."""
-        try:
-            manifest = (
-                self.spark.read.schema(MANIFEST_SCHEMA)
-                .option("recursiveFileLookup", "true")
-                .parquet(self.manifest_path)
-            )
-            rows = manifest.collect()
-        except Exception:
+        if not path_exists(self.spark, self.manifest_path):
             return {}
+        manifest = self.spark.read.schema(MANIFEST_SCHEMA).option("recursiveFileLookup", "true").parquet(self.manifest_path)
+        rows = manifest.collect()
         latest: dict[str, dict] = {}
         for row in rows:
             e = row.asDict()

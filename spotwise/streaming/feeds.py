@@ -27,6 +27,7 @@ from spotwise import schemas
 from spotwise.operators import audits, staging
 from spotwise.operators.unify import unify_markets
 from spotwise.plans.pipeline import MARKETS, SpotsPipeline
+from spotwise.session import path_exists
 from spotwise.sources.feeds import FeedPaths
 from spotwise.sources.tables import TableStore
 
@@ -88,10 +89,10 @@ class StreamLanding:
         )
 
     def landed_raw(self, market: str) -> DataFrame:
-        try:
-            return self.landed().raw(self.spark, market)
-        except Exception:
+        landed = self.landed()
+        if not path_exists(self.spark, landed.feed_brasil if market == "BRASIL" else landed.feed_mexico):
             return self.spark.createDataFrame([], schemas.FEED_SCHEMAS[market])
+        return landed.raw(self.spark, market)
 
 
 def stream_spots_mart(landing: StreamLanding, store: TableStore) -> DataFrame:
@@ -147,10 +148,9 @@ class ProviderAudit:
         self.rounds_path = f"{self.root}/rounds"
 
     def _last_round(self) -> dict | None:
-        try:
-            rows = self.spark.read.schema(ROUNDS).parquet(self.rounds_path).collect()
-        except Exception:
+        if not path_exists(self.spark, self.rounds_path):
             return None
+        rows = self.spark.read.schema(ROUNDS).parquet(self.rounds_path).collect()
         return max((r.asDict() for r in rows), key=lambda r: r["finished_at"], default=None)
 
     def _staged(self, market: str, deliveries: list[str]) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import dataclasses
+import os
+
 import compare
 import pytest
 from pyspark.sql import functions as F
@@ -10,8 +13,9 @@ from conftest import data_dir
 from spotwise import schemas
 from spotwise.plans import jobs
 from spotwise.plans.incremental import IncrementalMart
-from spotwise.plans.pipeline import pipeline_for
+from spotwise.plans.pipeline import SpotsPipeline, pipeline_for
 from spotwise.sources.feeds import FeedPaths
+from spotwise.sources.tables import TableStore
 
 
 def rows(df):
@@ -59,3 +63,28 @@ def test_each_step_and_a_restart(spark, scratch_dir):
     applied = [(r["mercado"], r["archivo_fuente"]) for r in resumed.journal()]
     assert sorted(applied) == sorted(arrived)
     assert compare.diff_bags(final, rows(jobs.build_spots_mart(spark, folder))) is None
+
+
+def test_edited_dictionaries_reach_the_table(spark, scratch_dir):
+    folder, copy = data_dir("sf0.001"), f"{scratch_dir}/edited_names"
+    paths = FeedPaths.in_folder(folder)
+    mart = IncrementalMart(spark, paths, f"{scratch_dir}/incremental_names")
+    mart.refresh()
+    brands = spark.read.schema(schemas.REF_MARCAS).parquet(paths.ref_marcas)
+    brands.withColumn("marca_comercial", F.concat(F.lit("New "), "marca_comercial")).write.parquet(f"{copy}/ref_marcas.parquet")
+    channels = spark.read.schema(schemas.REF_CANALES).parquet(paths.ref_canales)
+    channels.withColumn("grupo_canal", F.lit("New group")).write.parquet(f"{copy}/ref_canales.parquet")
+    edited = dataclasses.replace(paths, ref_marcas=f"{copy}/ref_marcas.parquet", ref_canales=f"{copy}/ref_canales.parquet")
+    after = IncrementalMart(spark, edited, f"{scratch_dir}/incremental_names").refresh()
+    assert after.where(F.col("marca_comercial").startswith("New ")).count() > 0
+    full = SpotsPipeline(spark, edited, TableStore(spark, f"{scratch_dir}/full_names")).mart()
+    assert compare.diff_bags(rows(after), rows(full)) is None
+
+
+def test_an_unreadable_journal_is_an_error(spark, scratch_dir):
+    mart = IncrementalMart(spark, FeedPaths.in_folder(data_dir("sf0.001")), f"{scratch_dir}/broken_journal")
+    os.makedirs(mart.journal_path)
+    with open(f"{mart.journal_path}/part-0.parquet", "w") as file:
+        file.write("not a table; made up for the test")
+    with pytest.raises(Exception, match="part-0"):
+        mart.journal()
