@@ -7,10 +7,13 @@ is then classified, ranked or joined.
 
 from __future__ import annotations
 
+import unicodedata
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spotwise import schemas
 from spotwise.functions import parsing
@@ -118,17 +121,26 @@ def key_collisions(unified: DataFrame, cycle: DataFrame) -> DataFrame:
     )
 
 
-def delivery_history_audit(staged_all: DataFrame) -> DataFrame:
+def delivery_ids(raw: dict[str, DataFrame]) -> DataFrame:
+    """Every delivery of every market (mercado, archivo_fuente), whatever its rows hold."""
+    ids = [df.select("mercado", "archivo_fuente") for _, df in _tagged(raw)]
+    return reduce(DataFrame.unionByName, ids).where(F.col("archivo_fuente").isNotNull()).distinct()
+
+
+def delivery_history_audit(staged_all: DataFrame, delivered: DataFrame) -> DataFrame:
     """Every consecutive pair of deliveries of a market: previous spots confirmed,
     aged out or retracted by the next delivery, and the next delivery's new spots.
 
     ``staged_all`` holds staged rows of every delivery; repeats may be kept, since
-    only distinct (delivery, spot key) pairs count. One aggregation by spot key
+    only distinct (delivery, spot key) pairs count. ``delivered`` lists the deliveries
+    (see ``delivery_ids``): one without a single readable row still stands between its
+    neighbours and counts as holding no spots. One aggregation by spot key
     gives each spot the deliveries that hold it, and so the neighbouring ones. The
     market's own delivery sequence (one row per delivery) is broadcast to tell
     whether that neighbour is the adjacent delivery.
     """
-    deliveries = staged_all.groupBy("mercado", "archivo_fuente").agg(F.min("fecha_emision").alias("first_day"))
+    first_days = staged_all.groupBy("mercado", "archivo_fuente").agg(F.min("fecha_emision").alias("first_day"))
+    deliveries = delivered.join(first_days, ["mercado", "archivo_fuente"], "left")
     seq = Window.partitionBy("mercado").orderBy("archivo_fuente")
     sequence = broadcast_bounded(
         deliveries.select(
@@ -180,13 +192,46 @@ def delivery_history_audit(staged_all: DataFrame) -> DataFrame:
     )
     roles = neighbours.select("mercado", F.explode(F.filter(F.array(opens, closes), lambda r: r.isNotNull())).alias("r"))
     r = F.col("r")
-    return roles.groupBy("mercado", r["previous"].alias("previous"), r["newest"].alias("newest")).agg(
+    counted = roles.groupBy("mercado", r["previous"].alias("previous"), r["newest"].alias("newest")).agg(
         F.count_if(r["opens"]).alias("previous_spots"),
         F.count_if(r["opens"] & r["kept"]).alias("confirmed"),
         F.count_if(r["opens"] & ~r["kept"] & r["aged"]).alias("aged_out"),
         F.count_if(r["opens"] & ~r["kept"] & ~r["aged"]).alias("retracted"),
         F.count_if(~r["opens"] & ~r["kept"]).alias("new_spots"),
     )
+    pairs = sequence.where(F.col("market_previous").isNotNull()).select(
+        "mercado", F.col("market_previous").alias("previous"), F.col("archivo_fuente").alias("newest")
+    )
+    return pairs.join(counted, ["mercado", "previous", "newest"], "left").na.fill(0)
+
+
+@F.pandas_udf(T.StringType())
+def _regardless_of_spelling(names: pd.Series) -> pd.Series:
+    return names.map(lambda n: unicodedata.normalize("NFC", unicodedata.normalize("NFD", n).casefold()).rstrip(" "))
+
+
+def channel_respellings(reconciled: DataFrame, ref_canales: DataFrame) -> DataFrame:
+    """Channels whose raw name occurs in several spellings: names that differ only in
+    letter case, trailing spaces or composed against decomposed accents. One row per
+    spelling with its spots, the channel's most frequent spelling (ties: the smallest)
+    and whether the dictionary lists this very spelling.
+
+    Spots are counted per name first, so names are compared once each, not per spot.
+    """
+    names = reconciled.where(F.col("canal_raw").isNotNull()).groupBy("mercado", "canal_raw").agg(
+        F.count(F.lit(1)).alias("spots")
+    )
+    channel = Window.partitionBy("mercado", "_channel")
+    most_used = F.min(F.struct((-F.col("spots")).alias("order"), F.col("canal_raw").alias("name"))).over(channel)
+    spelled = (
+        names.withColumn("_channel", _regardless_of_spelling("canal_raw"))
+        .withColumns({"main_spelling": most_used["name"], "_spellings": F.count(F.lit(1)).over(channel)})
+        .where(F.col("_spellings") > 1)
+    )
+    listed = ref_canales.select("mercado", "canal_raw").distinct().withColumn("_listed", F.lit(True))
+    return spelled.join(listed, ["mercado", "canal_raw"], "left").select(
+        "mercado", "canal_raw", "main_spelling", "spots", F.coalesce("_listed", F.lit(False)).alias("in_dictionary")
+    )
 
 
 def _reasons(market: str) -> Column:

@@ -267,11 +267,12 @@ def learned_cost_imputation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cost_model_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Held-out error of a freshly fitted cost model next to the level means, with
-    its training time and where the model is stored."""
+    """Held-out error of the stored cost model next to the level means, with its
+    training time and where the model is stored; a model is fitted where none is."""
     pipe = _pipe(spark, folder)
-    _, report, _ = cost_model.train_and_store(pipe.mart(), f"{pipe.store.root}/models/cost_model")
-    return report
+    if not pipe.store.exists("cost_model_report"):
+        learned_cost_imputation(spark, folder)
+    return pipe.store.read("cost_model_report")
 
 
 # -- provider audits -----------------------------------------------------------------
@@ -313,7 +314,7 @@ def key_collisions(spark: SparkSession, folder: str) -> DataFrame:
 def delivery_history_audit(spark: SparkSession, folder: str) -> DataFrame:
     raw = _raw(spark, folder)
     staged_all = unify.unify_markets(*[staging.stage(raw[m], m, n_deliveries=None, dedup=False) for m in MARKETS])
-    return audits.delivery_history_audit(staged_all)
+    return audits.delivery_history_audit(staged_all, audits.delivery_ids(raw))
 
 
 def validate_raw_feeds(spark: SparkSession, folder: str) -> DataFrame:
@@ -338,6 +339,11 @@ def unmapped_names(spark: SparkSession, folder: str) -> DataFrame:
     return audits.unmapped_names(pipe.mart(), pipe.lookup("canales"), pipe.lookup("marcas"))
 
 
+def channel_respellings(spark: SparkSession, folder: str) -> DataFrame:
+    pipe = _pipe(spark, folder)
+    return audits.channel_respellings(pipe.reconciled(), pipe.lookup("canales"))
+
+
 def lookup_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     pipe = _pipe(spark, folder)
     return audits.lookup_key_conflicts(pipe.lookup("canales"), pipe.lookup("marcas"))
@@ -366,8 +372,8 @@ def export_mart_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """Land the delivery files' lines of ``feed_lines`` (files already landed are
-    skipped) and return the accepted data lines with their fields."""
+    """Load the delivery files' lines of ``feed_lines`` (files loaded before are
+    skipped) and return these files' accepted data lines with their fields."""
     pipe = _pipe(spark, folder)
     lines = spark.read.schema(schemas.FEED_LINES).parquet(pipe.paths.feed_lines)
     return ingest.ingest_deliveries(spark, lines, f"{pipe.state_root}/landing")
@@ -375,11 +381,21 @@ def ingest_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of the delivery files that loading rejected, with file, line number,
-    reason and text (files rejected whole list every line)."""
+    reason and text (files rejected whole list every line), and lines loaded without
+    a number that could not be read."""
     ingest_deliveries(spark, folder)
     return ingest.quarantine(spark, f"{_pipe(spark, folder).state_root}/landing")
 
 
+def build_loaded_spots(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the delivery files not loaded yet, then build the spot table from the raw
+    feeds together with every loaded delivery."""
+    ingest_deliveries(spark, folder)
+    pipe = _pipe(spark, folder)
+    store = TableStore(spark, f"{pipe.state_root}/loaded")
+    return SpotsPipeline(spark, pipe.paths, store, landing=f"{pipe.state_root}/landing").mart()
+
+
 # -- streams -------------------------------------------------------------------------
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from spotwise import schemas, session
 from spotwise.operators import enrich, quality, reconcile, staging
 from spotwise.operators.unify import unify_markets
+from spotwise.sources import ingest
 from spotwise.sources.feeds import FeedPaths, scan_lookup
 from spotwise.sources.tables import TableStore
 
@@ -94,15 +95,18 @@ class SpotsPipeline:
         store: TableStore,
         reuse: bool = False,
         state_root: str | None = None,
+        landing: str | None = None,
     ):
         """``reuse=True`` takes a layer already in ``store`` instead of building it
         again; only safe when the store belongs to exactly these inputs.
-        ``state_root`` holds state that outlives one set of inputs."""
+        ``state_root`` holds state that outlives one set of inputs. ``landing`` names
+        the table of loaded delivery files whose rows join the raw feeds."""
         self.spark = session.configure(spark)
         self.paths = paths
         self.store = store
         self.reuse = reuse
         self.state_root = state_root or store.root
+        self.landing = landing
         self._built: set[str] = set()
 
     def _have(self, *names: str) -> bool:
@@ -126,7 +130,8 @@ class SpotsPipeline:
         return self._read(name)
 
     def raw(self, market: str) -> DataFrame:
-        return self.paths.raw(self.spark, market)
+        feed = self.paths.raw(self.spark, market)
+        return feed.unionByName(ingest.raw_feed(self.spark, self.landing, market)) if self.landing else feed
 
     def lookup(self, kind: str) -> DataFrame:
         path = self.paths.ref_canales if kind == "canales" else self.paths.ref_marcas

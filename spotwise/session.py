@@ -79,6 +79,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new text file to any storage that Spark reaches."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    out = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hpath, False)
+    try:
+        out.write(bytearray(text.encode()))
+    finally:
+        out.close()
+
+
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A digest of the files under ``paths`` (names, sizes, modification times), so
     tables built from the same inputs can be found again and changed inputs cannot

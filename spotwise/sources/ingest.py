@@ -5,15 +5,22 @@ name carries its market and delivery date (``mercado_<market>_<YYYYMMDD>_<chunk>
 and its first line names the raw columns. Every line is parsed with built-in string
 and array expressions, so the work stays on the executors and scales with the lines.
 
-A run lands every line of the files it has not seen before in one write to the
-landing table, partitioned by market, outcome and delivery: accepted rows carry their typed
-feed columns and the load time, malformed lines and files without a delivery date
-carry a reason. Because a run is one atomic write keyed by file name, a rerun, or a
-run after a stop, skips every file that an earlier run landed and appends the rest.
+A run lands every line of the files it has not seen before in a folder of its own,
+partitioned by market, outcome and delivery: accepted rows carry their typed feed columns
+and the load time, malformed lines and files without a delivery date carry a reason. Then
+it writes the names of its files, and last one row that records the run. Readers see
+recorded runs only, so a run that stops half-way leaves nothing visible and the next run
+loads its files again; a rerun skips every file of a recorded run.
+
+A landing table is the folder ``location`` with ``lines``, ``files`` and ``runs``.
 """
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,8 +65,10 @@ LANDING = T.StructType(
         T.StructField(f.name, f.dataType)
         for f in {f.name: f for cols in FILE_COLUMNS.values() for f in cols}.values()
     ]
-    + [T.StructField("market", T.StringType()), T.StructField("outcome", T.StringType())]
+    + [T.StructField(c, T.StringType()) for c in ("run", "market", "outcome")]
 )
+FILES = "file_name string, run string"
+RUNS = "run string, finished_at timestamp"
 
 
 def split_fields(text: Column) -> Column:
@@ -139,13 +148,26 @@ def _typed(market: str) -> list[Column]:
     return out
 
 
+def _unread_number() -> Column:
+    """Whether a numeric column of an accepted line holds text that is no number."""
+    unread = []
+    for market, columns in FILE_COLUMNS.items():
+        for f in columns:
+            if not isinstance(f.dataType, T.StringType):
+                pos = F.array_position(F.col("_header"), f.name)
+                text = F.when((F.col("market") == market) & (pos > 0), F.element_at(F.col("fields"), pos.cast("int")))
+                unread.append(text.isNotNull() & text.try_cast(f.dataType).isNull())
+    return F.coalesce(reduce(or_, unread), F.lit(False))
+
+
 REJECTS_FILE = ["unknown_market", "no_delivery_date"]
 
 
 def landing_rows(parsed: DataFrame, load_time: Column) -> DataFrame:
     """Rows of the landing table for parsed lines: accepted lines with their typed
     feed columns, malformed lines and every line of a file rejected whole (unknown
-    market or no delivery date) with their text and reason."""
+    market or no delivery date) with their text and reason. An accepted line with text
+    in place of a number gets NULL there, the reason ``not_a_number`` and its text."""
     columns = [f.name for f in LANDING.fields if f.name in FILE_COLUMN_NAMES]
     per_market = {m: dict(zip([f.name for f in FILE_COLUMNS[m]], _typed(m))) for m in FILE_COLUMNS}
     typed_cols = [
@@ -159,13 +181,14 @@ def landing_rows(parsed: DataFrame, load_time: Column) -> DataFrame:
         .when(F.col("reason").isin(REJECTS_FILE), F.lit(REJECTED_FILE))
         .otherwise(F.lit(QUARANTINED))
     )
+    reason = F.coalesce(F.col("reason"), F.when(_unread_number(), F.lit("not_a_number")))
     return parsed.select(
         "file_name",
         "line_no",
         "archivo_fuente",
         load_time.alias("updated_at"),
-        "reason",
-        F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
+        reason.alias("reason"),
+        F.when(reason.isNotNull(), F.col("line")).alias("line"),
         "fields",
         *typed_cols,
         "market",
@@ -173,27 +196,42 @@ def landing_rows(parsed: DataFrame, load_time: Column) -> DataFrame:
     )
 
 
+def _recorded(spark: SparkSession, location: str, part: str, schema: T.StructType | str) -> DataFrame:
+    """Rows of ``lines`` or ``files`` that recorded runs wrote; none before the first run."""
+    if not path_exists(spark, f"{location}/runs"):
+        return spark.createDataFrame([], schema)
+    runs = spark.read.schema(RUNS).parquet(f"{location}/runs").select("run")
+    return spark.read.schema(schema).parquet(f"{location}/{part}").join(runs, "run", "left_semi")
+
+
 def read_landing(spark: SparkSession, location: str) -> DataFrame:
-    return spark.read.schema(LANDING).parquet(location)
+    return _recorded(spark, location, "lines", LANDING)
+
 
+def load_lines(lines: DataFrame, location: str, run: str) -> None:
+    """Write the lines and file names of one run, which stay unseen until it is recorded."""
+    rows = landing_rows(parse_delivery_lines(lines), F.current_timestamp())
+    rows.write.partitionBy("market", "outcome", "archivo_fuente").parquet(f"{location}/lines/run={run}")
+    lines.select("file_name").distinct().write.parquet(f"{location}/files/run={run}")
 
-def landed_files(spark: SparkSession, location: str) -> DataFrame:
-    """Names of the files already landed; empty when nothing has been landed yet."""
-    if not path_exists(spark, location):
-        return spark.createDataFrame([], "file_name string")
-    return read_landing(spark, location).select("file_name").distinct()
+
+def record_run(spark: SparkSession, location: str, run: str) -> None:
+    """Make a run's lines and files visible: one row in one file."""
+    recorded = spark.range(1).select(F.lit(run).alias("run"), F.current_timestamp().alias("finished_at"))
+    recorded.coalesce(1).write.mode("append").parquet(f"{location}/runs")
 
 
 def ingest_deliveries(spark: SparkSession, lines: DataFrame, location: str) -> DataFrame:
     """Land the files of ``lines`` not landed before, then return the accepted lines
-    of every landed file: market, file_name, line_no, archivo_fuente, fields."""
-    seen = landed_files(spark, location)
-    new_lines = lines.join(seen, "file_name", "left_anti")
-    parsed = parse_delivery_lines(new_lines)
-    landing_rows(parsed, F.current_timestamp()).write.mode("append").partitionBy(
-        "market", "outcome", "archivo_fuente"
-    ).parquet(location)
-    return accepted_lines(spark, location)
+    of the files in ``lines``: market, file_name, line_no, archivo_fuente, fields."""
+    new_lines = lines.join(_recorded(spark, location, "files", FILES), "file_name", "left_anti")
+    if not new_lines.isEmpty():
+        run = uuid.uuid4().hex
+        load_lines(new_lines, location, run)
+        record_run(spark, location, run)
+    return accepted_lines(spark, location).join(lines.select("file_name").distinct(), "file_name", "left_semi").select(
+        "market", "file_name", "line_no", "archivo_fuente", "fields"
+    )
 
 
 def accepted_lines(spark: SparkSession, location: str) -> DataFrame:
@@ -205,10 +243,10 @@ def accepted_lines(spark: SparkSession, location: str) -> DataFrame:
 
 
 def quarantine(spark: SparkSession, location: str) -> DataFrame:
-    """Malformed lines and rejected files with their reasons."""
+    """Malformed lines, rejected files and lines with an unread number, with their reasons."""
     return (
         read_landing(spark, location)
-        .where(F.col("outcome") != ACCEPTED)
+        .where(F.col("reason").isNotNull())
         .select("market", "file_name", "line_no", "reason", "line")
     )
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -113,7 +114,6 @@ SUMMARY = T.StructType(
         T.StructField("mercado", T.StringType()),
         T.StructField("archivo_fuente", T.StringType()),
         T.StructField("raw_rows", T.LongType()),
-        T.StructField("staged_rows", T.LongType()),
     ]
 )
 AUDIT = T.StructType(
@@ -167,38 +167,32 @@ class ProviderAudit:
         )
         counts = {}
         for market in MARKETS:
-            for r in self.landing.landed_raw(market).groupBy("archivo_fuente").count().collect():
+            rows = self.landing.landed_raw(market).where(F.col("archivo_fuente").isNotNull())
+            for r in rows.groupBy("archivo_fuente").count().collect():
                 counts[(market, r.archivo_fuente)] = r["count"]
         touched = {md for md, n in counts.items() if md not in before or before[md].raw_rows != n}
 
-        staged_rows = {md: before[md].staged_rows for md in counts if md not in touched}
-        for market in MARKETS:
-            ids = [d for m, d in touched if m == market]
-            if ids:
-                for r in self._staged(market, ids).groupBy("archivo_fuente").count().collect():
-                    staged_rows[(market, r.archivo_fuente)] = r["count"]
-                for d in ids:
-                    staged_rows.setdefault((market, d), 0)
-
-        def pairs(summary: dict) -> set[tuple[str, str, str]]:
+        def pairs(deliveries: Iterable[tuple[str, str]]) -> set[tuple[str, str, str]]:
             out = set()
             for market in MARKETS:
-                ids = sorted(d for (m, d), n in summary.items() if m == market and n > 0)
+                ids = sorted(d for m, d in deliveries if m == market)
                 out |= {(market, a, b) for a, b in zip(ids, ids[1:])}
             return out
 
-        old_pairs = pairs({md: r.staged_rows for md, r in before.items()})
-        new_pairs = pairs(staged_rows)
+        old_pairs = pairs(before)
+        new_pairs = pairs(counts)
         affected = {p for p in new_pairs if p not in old_pairs or (p[0], p[1]) in touched or (p[0], p[2]) in touched}
 
-        parts = []
+        parts, delivered = [], []
         for market in MARKETS:
             ids = sorted({d for m, a, b in affected if m == market for d in (a, b)})
             if ids:
                 parts.append(self._staged(market, ids))
+                delivered += [(market, d) for d in ids]
         recomputed = None
         if parts:
-            audit = audits.delivery_history_audit(unify_markets(*parts))
+            ids = self.spark.createDataFrame(delivered, "mercado string, archivo_fuente string")
+            audit = audits.delivery_history_audit(unify_markets(*parts), ids)
             wanted = self.spark.createDataFrame(sorted(affected), "mercado string, previous string, newest string")
             recomputed = audit.join(F.broadcast(wanted), ["mercado", "previous", "newest"], "left_semi")
         kept = self.spark.createDataFrame([], AUDIT)
@@ -214,7 +208,7 @@ class ProviderAudit:
         round_id = uuid.uuid4().hex
         summary_path = f"{self.root}/summary/{round_id}"
         results_path = f"{self.root}/results/{round_id}"
-        summary_rows = [(m, d, counts[(m, d)], staged_rows[(m, d)]) for (m, d) in sorted(counts)]
+        summary_rows = [(m, d, counts[(m, d)]) for (m, d) in sorted(counts)]
         self.spark.createDataFrame(summary_rows, SUMMARY).coalesce(1).write.parquet(summary_path)
         results.coalesce(1).write.parquet(results_path)
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)

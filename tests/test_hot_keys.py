@@ -44,6 +44,7 @@ def test_hot_key_counts(spark):
     kept = staged.where((F.col("hora_emision") == "10:00:00") & (F.col("archivo_fuente") == "20250612")).first()
     assert kept.updated_at == dt.datetime(2025, 6, 12, 6, 49)
 
-    audit = audits.delivery_history_audit(unify_markets(staging.stage(raw, "BRASIL", None, dedup=False))).first()
+    staged_all = unify_markets(staging.stage(raw, "BRASIL", None, dedup=False))
+    audit = audits.delivery_history_audit(staged_all, audits.delivery_ids({"BRASIL": raw})).first()
     # The spot missing from the newest delivery aired on the previous delivery's first day.
     assert (audit.previous_spots, audit.confirmed, audit.aged_out, audit.retracted, audit.new_spots) == (11, 10, 1, 0, 0)

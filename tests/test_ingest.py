@@ -98,6 +98,32 @@ def test_odd_lines_match_the_reader(spark, scratch_dir):
     }
 
 
+def test_a_stopped_run_loses_nothing_and_results_cover_the_input_only(spark, scratch_dir):
+    loc = f"{scratch_dir}/stopped_landing"
+    lines = spark.createDataFrame(ODD_LINES, schemas.FEED_LINES)
+    # Half of the lines were written when the run stopped; it was never recorded.
+    ingest.load_lines(lines.where("line_no < 3"), loc, "stopped")
+    assert ingest.accepted_lines(spark, loc).count() == 0
+    assert spark_rows(ingest.ingest_deliveries(spark, lines, loc)) == expected_rows(ODD_LINES)
+
+    later = [(n.replace("20250612", "20250613"), no, text) for n, no, text in ODD_LINES if "20250612" in n]
+    out = ingest.ingest_deliveries(spark, spark.createDataFrame(later, schemas.FEED_LINES), loc)
+    assert spark_rows(out) == expected_rows(later)
+    assert ingest.accepted_lines(spark, loc).count() == 2 * len(later) - 2 * (len(later) - len(expected_rows(later)))
+
+
+def test_text_in_place_of_a_number_is_reported(spark, scratch_dir):
+    loc = f"{scratch_dir}/unread_numbers"
+    name = "mercado_mexico_20250612_0000.csv"
+    # Made-up line whose programmed duration is a word.
+    bad = "2025-06-10 11:52:58 -06:00,Radio - AM,R1,Marca,S,E,G,C,NACIONAL,K,L,T,P,V1,SEC,thirty,0"
+    rows = [(name, 1, HEADER_MX), (name, 2, bad), (name, 3, bad.replace("thirty", "30"))]
+    out = ingest.ingest_deliveries(spark, spark.createDataFrame(rows, schemas.FEED_LINES), loc)
+    assert out.count() == 2
+    assert [tuple(r) for r in ingest.quarantine(spark, loc).collect()] == [("MEXICO", name, 2, "not_a_number", bad)]
+    assert {r.duracion_programada for r in ingest.raw_feed(spark, loc, "MEXICO").collect()} == {None, 30}
+
+
 def test_typed_feed_columns(spark, scratch_dir):
     lines = spark.createDataFrame(ODD_LINES, schemas.FEED_LINES)
     loc = f"{scratch_dir}/typed_landing"
