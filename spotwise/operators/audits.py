@@ -207,7 +207,10 @@ def delivery_history_audit(staged_all: DataFrame, delivered: DataFrame) -> DataF
 
 @F.pandas_udf(T.StringType())
 def _regardless_of_spelling(names: pd.Series) -> pd.Series:
-    return names.map(lambda n: unicodedata.normalize("NFC", unicodedata.normalize("NFD", n).casefold()).rstrip(" "))
+    return names.map(
+        lambda n: unicodedata.normalize("NFC", unicodedata.normalize("NFD", n).casefold()).rstrip(" "),
+        na_action="ignore",
+    )
 
 
 def channel_respellings(reconciled: DataFrame, ref_canales: DataFrame) -> DataFrame:
@@ -234,6 +237,73 @@ def channel_respellings(reconciled: DataFrame, ref_canales: DataFrame) -> DataFr
     )
 
 
+def retraction_claims(reconciled: DataFrame, unified: DataFrame, cycle: DataFrame) -> DataFrame:
+    """Every retracted spot with a verdict: ``uncovered`` when it aired before the newest
+    delivery begins, ``restated`` when that delivery holds a new spot at the same market,
+    date, time, channel and brand (however spelled), else ``retracted``.
+
+    Both sides of the join are the few spots on which the two deliveries differ, and the
+    new ones are counted per slot first.
+    """
+    slot = ["mercado", "fecha_emision", "hora_emision", "_channel", "_brand"]
+    spelled = {"_channel": _regardless_of_spelling("canal_raw"), "_brand": _regardless_of_spelling("marca_raw")}
+    in_cycle = unified.join(F.broadcast(cycle.select("mercado", "newest")), "mercado")
+    is_newest = F.col("archivo_fuente") == F.col("newest")
+    begins = in_cycle.where(is_newest).groupBy("mercado").agg(F.min("fecha_emision").alias("_begins"))
+    new_spots = reconcile.with_spot_key(in_cycle).groupBy(*reconcile.KEY_NAMES).agg(F.every(is_newest).alias("_new"))
+    counterparts = new_spots.where("_new").withColumns(spelled).groupBy(*slot).agg(
+        F.count(F.lit(1)).alias("counterparts")
+    )
+    retracted = reconcile.with_spot_key(reconciled.where(~F.col("is_valid"))).withColumns(spelled)
+    return (
+        retracted.join(counterparts, slot, "left")
+        .join(F.broadcast(begins), "mercado", "left")
+        .select(
+            *reconcile.KEY_NAMES[:5],
+            F.col("version_key").alias("version"),
+            "duration_key",
+            F.coalesce("counterparts", F.lit(0)).cast("long").alias("counterparts"),
+            F.when(F.col("fecha_emision") < F.col("_begins"), "uncovered")
+            .when(F.col("counterparts") > 0, "restated")
+            .otherwise("retracted")
+            .alias("verdict"),
+        )
+    )
+
+
+def delivery_coverage(staged_all: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Per delivery, the air days it covers and whether they are what retraction relies
+    on: consecutive days up to the day before the delivery's date, all but one of them
+    shared with the delivery before. A delivery without readable rows covers no day."""
+    days = staged_all.groupBy("mercado", "archivo_fuente").agg(
+        F.array_sort(F.collect_set("fecha_emision")).alias("_days")
+    )
+    seq = Window.partitionBy("mercado").orderBy("archivo_fuente")
+    name = F.col("archivo_fuente")
+    dated = F.concat_ws("-", F.substring(name, 1, 4), F.substring(name, 5, 2), F.substring(name, 7, 2))
+    covered = (
+        delivered.join(days, ["mercado", "archivo_fuente"], "left")
+        .withColumn("_days", F.coalesce("_days", F.array().cast("array<date>")))
+        .select(
+            "mercado",
+            "archivo_fuente",
+            F.when(name.rlike(r"\A[0-9]{8}\z"), dated.try_cast("date")).alias("delivery_date"),
+            F.array_min("_days").alias("first_air_date"),
+            F.array_max("_days").alias("last_air_date"),
+            F.size("_days").cast("long").alias("air_days"),
+            F.lag("archivo_fuente").over(seq).alias("previous"),
+            F.coalesce(F.size(F.array_intersect("_days", F.lag("_days").over(seq))), F.lit(0)).alias("_shared"),
+        )
+        .withColumn("shared_days", F.greatest("_shared", F.lit(0)).cast("long"))
+    )
+    sound = (
+        (F.col("last_air_date") == F.date_sub("delivery_date", 1))
+        & (F.date_diff("last_air_date", "first_air_date") + 1 == F.col("air_days"))
+        & (F.col("previous").isNull() | (F.col("shared_days") == F.col("air_days") - 1))
+    )
+    return covered.drop("_shared").withColumn("sound", F.coalesce(sound, F.lit(False)))
+
+
 def _reasons(market: str) -> Column:
     """Staging rules a raw row breaks, as an array of reason codes."""
     if market == "BRASIL":

@@ -8,6 +8,8 @@ gives NULL.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -202,6 +204,62 @@ def medium_mix(df: DataFrame) -> DataFrame:
     return share_of_spots(df, "medio")
 
 
+def dashboard(df: DataFrame) -> DataFrame:
+    """Every scorecard and chart over the given spots in one long table: the chart, the
+    row's market and member (daypart, medium, bucket, date, hour or name), and one row
+    per figure. ``df`` is read once per chart, so it should come from a written table."""
+    charts = {
+        "dashboard_scorecards": (None, scorecards(df)),
+        "spend_by_market_daypart": ("segmento_horario", spend_by(df, ["mercado", "segmento_horario"])),
+        "medium_mix": ("medio", medium_mix(df)),
+        "duration_mix": ("bucket", duration_mix(df)),
+        "daily_volume": ("fecha_emision", daily_volume(df)),
+        "top_brands_by_spend": ("marca_comercial", top_members(df, "marca_comercial", by_spend=True)),
+        "top_channels_by_spots": ("canal_normalizado", top_members(df, "canal_normalizado", by_spend=False)),
+        "top_sectors_by_spend": ("sector", top_members(df, "sector", by_spend=True)),
+        "real_vs_estimated_spend": (None, real_vs_estimated_spend(df)),
+        "top_channel_groups": ("grupo_canal", top_members(df, "grupo_canal", by_spend=False)),
+        "hourly_heatmap": ("hour", hourly_heatmap(df).drop("segmento_horario")),
+    }
+    parts = []
+    for name, (member, chart) in charts.items():
+        figures = [c for c in chart.columns if c not in ("mercado", member)]
+        market = F.col("mercado") if "mercado" in chart.columns else F.lit(None)
+        parts.append(
+            chart.select(
+                F.lit(name).alias("chart"),
+                market.cast("string").alias("mercado"),
+                (F.col(member) if member else F.lit(None)).cast("string").alias("member"),
+                F.inline(F.array(*[
+                    F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in figures
+                ])),
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
+def creative_rotation(df: DataFrame) -> DataFrame:
+    """Spots of each creative (brand and version) per air week, Monday to Sunday, the
+    brand's creatives in that week, and the creative's first and last air date. Spots
+    without brand, air date or version name no creative."""
+    named = df.where(
+        F.col("marca_comercial").isNotNull() & F.col("fecha_emision").isNotNull() & F.col("version").rlike(r"(?U)\S")
+    )
+    weekly = named.groupBy(
+        "marca_comercial", "version", F.trunc("fecha_emision", "week").alias("week_start")
+    ).agg(rows().alias("spots"), F.min("fecha_emision").alias("_first"), F.max("fecha_emision").alias("_last"))
+    creative = Window.partitionBy("marca_comercial", "version")
+    return weekly.select(
+        "marca_comercial",
+        "version",
+        "week_start",
+        "spots",
+        rows().over(Window.partitionBy("marca_comercial", "week_start")).alias("brand_creatives"),
+        F.min("_first").over(creative).alias("first_aired"),
+        F.max("_last").over(creative).alias("last_aired"),
+    )
+
+
 def period_summary(df: DataFrame) -> DataFrame:
     return df.agg(
         F.min("fecha_emision").alias("first_date"), F.max("fecha_emision").alias("last_date"), rows().alias("spots")

@@ -18,12 +18,17 @@ MARKETS = ["BRASIL", "MEXICO"]
 CORE = ["mercado", "archivo_fuente", "fecha_emision", "hora_emision", "canal_raw", "marca_raw", "duracion_segundos"]
 
 
+def breaks(col: str, check: str, values: list[str] | None) -> Column:
+    """Whether a row breaks a check of single values; a NULL only breaks ``not_null``."""
+    return F.col(col).isNull() if check == "not_null" else F.col(col).isNotNull() & ~F.col(col).isin(list(values))
+
+
 def check_not_null(col: str) -> Column:
-    return F.count_if(F.col(col).isNull())
+    return F.count_if(breaks(col, "not_null", None))
 
 
 def check_accepted_values(col: str, values: list[str]) -> Column:
-    return F.count_if(F.col(col).isNotNull() & ~F.col(col).isin(values))
+    return F.count_if(breaks(col, "accepted_values", values))
 
 
 def check_max_distinct(col: str, max_values: int) -> Column:
@@ -92,6 +97,14 @@ def table_checks(table_name: str, df: DataFrame, checks: list[tuple[str, str, ob
     return one.select(F.inline(rows))
 
 
+def failing_rows(df: DataFrame, checks: list[tuple[str, str, object]]) -> DataFrame:
+    """Rows that break a check of single values, with the names of all those they break
+    (``column:check``) in ``failed_checks``."""
+    named = {f"{c}:{k}": breaks(c, k, a) for c, k, a in checks if k != "max_distinct"}
+    failed = F.array_compact(F.array(*[F.when(named[n], F.lit(n)) for n in sorted(named)]))
+    return df.withColumn("failed_checks", failed).where(F.size("failed_checks") > 0)
+
+
 def quality_report(tables: dict[str, DataFrame], checks: dict[str, list] = CHECKS) -> DataFrame:
     """``table_name, column_name, check_name, failures`` for every check of every table."""
     parts = [table_checks(name, tables[name], checks[name]) for name in checks if name in tables]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from spotwise import schemas
 from spotwise.functions.dayparts import DAY
 from spotwise.functions.media import CABLE
-from spotwise.operators import audits, cost_model, enrich, metrics, staging
+from spotwise.operators import audits, cost_model, enrich, metrics, quality, staging
 from spotwise.operators import unify
 from spotwise.plans.incremental import IncrementalMart
 from spotwise.plans.pipeline import MARKETS, SpotsPipeline, pipeline_for
@@ -112,6 +112,19 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return _pipe(spark, folder).quality()
 
 
+def failing_spots(spark: SparkSession, folder: str) -> DataFrame:
+    """Published spots that break an assertion of the table, with the assertions they
+    break. The checks' outcome is recorded as the build's status."""
+    pipe = _pipe(spark, folder)
+    pipe.quality()
+    return quality.failing_rows(pipe.mart(), quality.CHECKS["build_spots_mart"])
+
+
+def build_spots_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The spot table for every air day ever delivered."""
+    return _pipe(spark, folder).history()
+
+
 def _mart(spark: SparkSession, folder: str) -> DataFrame:
     return _pipe(spark, folder).mart()
 
@@ -139,6 +152,15 @@ def filtered_scorecards(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.scorecards(selected)
 
 
+def dashboard_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole dashboard for one saved selection: cable, valid and retracted."""
+    return metrics.dashboard(metrics.filter_spots(_mart(spark, folder), medium=CABLE, validity="all"))
+
+
+def creative_rotation(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.creative_rotation(metrics.valid_spots(build_spots_history(spark, folder)))
+
+
 def false_positive_rate(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.false_positive_rate(_mart(spark, folder))
 
@@ -311,10 +333,23 @@ def key_collisions(spark: SparkSession, folder: str) -> DataFrame:
     return audits.key_collisions(pipe.unified(), pipe.cycle())
 
 
+def _every_delivery(raw: dict[str, DataFrame]) -> DataFrame:
+    return unify.unify_markets(*[staging.stage(raw[m], m, n_deliveries=None, dedup=False) for m in MARKETS])
+
+
 def delivery_history_audit(spark: SparkSession, folder: str) -> DataFrame:
     raw = _raw(spark, folder)
-    staged_all = unify.unify_markets(*[staging.stage(raw[m], m, n_deliveries=None, dedup=False) for m in MARKETS])
-    return audits.delivery_history_audit(staged_all, audits.delivery_ids(raw))
+    return audits.delivery_history_audit(_every_delivery(raw), audits.delivery_ids(raw))
+
+
+def delivery_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return audits.delivery_coverage(_every_delivery(raw), audits.delivery_ids(raw))
+
+
+def retraction_claims(spark: SparkSession, folder: str) -> DataFrame:
+    pipe = _pipe(spark, folder)
+    return audits.retraction_claims(pipe.reconciled(), pipe.unified(), pipe.cycle())
 
 
 def validate_raw_feeds(spark: SparkSession, folder: str) -> DataFrame:
@@ -381,13 +416,13 @@ def ingest_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of the delivery files that loading rejected, with file, line number,
-    reason and text (files rejected whole list every line), and lines loaded without
-    a number that could not be read."""
+    reason and text (files rejected whole list every line), and lines with text in
+    place of a number."""
     ingest_deliveries(spark, folder)
     return ingest.quarantine(spark, f"{_pipe(spark, folder).state_root}/landing")
 
 
-def build_loaded_spots(spark: SparkSession, folder: str) -> DataFrame:
+def publish_incoming_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Load the delivery files not loaded yet, then build the spot table from the raw
     feeds together with every loaded delivery."""
     ingest_deliveries(spark, folder)

@@ -49,6 +49,9 @@ LAYER_SCHEMAS: dict[str, T.StructType] = {
     "normalize_channels": schemas.CHANNELED,
     "normalize_brands": schemas.BRANDED,
     "build_spots_mart": schemas.MART,
+    "unify_history": schemas.UNIFIED,
+    "reconcile_history": schemas.VALIDATED,
+    "build_spots_history": schemas.MART,
 }
 
 
@@ -203,6 +206,21 @@ class SpotsPipeline:
         self.store.flush()
         return mart
 
+    def history(self) -> DataFrame:
+        """The spot table over every delivery, not only the audit cycle."""
+        unified = self._layer(
+            "unify_history", lambda: unify_markets(*[staging.stage(self.raw(m), m, n_deliveries=None) for m in MARKETS])
+        )
+        reconciled = self._layer("reconcile_history", lambda: reconcile.reconcile_history(unified))
+        history = self._layer(
+            "build_spots_history",
+            lambda: mart_layout(enrich_reconciled(reconciled, self.lookup("canales"), self.lookup("marcas"))),
+            partition_by=[MART_PARTITION],
+            options={"maxRecordsPerFile": MART_MAX_RECORDS_PER_FILE},
+        )
+        self.store.flush()
+        return history
+
     def mart_location(self) -> str:
         self.mart()
         location = self.store.location("build_spots_mart")

@@ -166,8 +166,9 @@ REJECTS_FILE = ["unknown_market", "no_delivery_date"]
 def landing_rows(parsed: DataFrame, load_time: Column) -> DataFrame:
     """Rows of the landing table for parsed lines: accepted lines with their typed
     feed columns, malformed lines and every line of a file rejected whole (unknown
-    market or no delivery date) with their text and reason. An accepted line with text
-    in place of a number gets NULL there, the reason ``not_a_number`` and its text."""
+    market or no delivery date) with their text and reason. A line with text in
+    place of a number keeps its fields but also its text and the reason ``not_a_number``,
+    which keep it out of the raw feed."""
     columns = [f.name for f in LANDING.fields if f.name in FILE_COLUMN_NAMES]
     per_market = {m: dict(zip([f.name for f in FILE_COLUMNS[m]], _typed(m))) for m in FILE_COLUMNS}
     typed_cols = [
@@ -252,9 +253,10 @@ def quarantine(spark: SparkSession, location: str) -> DataFrame:
 
 
 def raw_feed(spark: SparkSession, location: str, market: str) -> DataFrame:
-    """The market's raw feed table as loaded: its declared feed columns."""
+    """The market's raw feed table as loaded: its declared feed columns. A line with text
+    in place of a number stays in quarantine."""
     return (
         read_landing(spark, location)
-        .where((F.col("market") == market) & (F.col("outcome") == ACCEPTED))
+        .where((F.col("market") == market) & (F.col("outcome") == ACCEPTED) & F.col("reason").isNull())
         .select(*schemas.names(schemas.FEED_SCHEMAS[market]))
     )

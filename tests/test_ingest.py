@@ -121,7 +121,7 @@ def test_text_in_place_of_a_number_is_reported(spark, scratch_dir):
     out = ingest.ingest_deliveries(spark, spark.createDataFrame(rows, schemas.FEED_LINES), loc)
     assert out.count() == 2
     assert [tuple(r) for r in ingest.quarantine(spark, loc).collect()] == [("MEXICO", name, 2, "not_a_number", bad)]
-    assert {r.duracion_programada for r in ingest.raw_feed(spark, loc, "MEXICO").collect()} == {None, 30}
+    assert {r.duracion_programada for r in ingest.raw_feed(spark, loc, "MEXICO").collect()} == {30}
 
 
 def test_typed_feed_columns(spark, scratch_dir):
