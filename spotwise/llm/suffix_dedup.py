@@ -110,6 +110,8 @@ def equal_suffixes(pool: bytes, suffixes: np.ndarray) -> Iterator[list[int]]:
     data = np.frombuffer(pool + b"\0" * 8, dtype=np.uint8)
     order, group = suffixes, np.zeros(len(suffixes), dtype=np.int64)
     for depth in range(0, SHALLOW, 8):
+        if not len(order):
+            return
         key = np.zeros(len(order), dtype=np.uint64)
         for i in range(8):
             key = key << np.uint64(8) | data[order + depth + i].astype(np.uint64)

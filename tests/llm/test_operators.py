@@ -75,6 +75,16 @@ def test_substrings(docs, rows, empty):
     assert dedup_substrings(empty).count() == 0
 
 
+def test_substrings_of_texts_that_share_a_short_phrase(spark):
+    for seed in range(4):
+        rng = random.Random(seed)
+        noise = lambda: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(300))
+        phrase = noise()[:60]
+        rows = [(i, f"{noise()}{phrase}{noise()}") for i in range(2)]
+        found = dedup_substrings(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+        assert sorted((r.doc_id, r.n_removed) for r in found) == [(0, 0), (1, 0)]
+
+
 def test_similar_documents(docs, rows, empty):
     found = {r.doc_id: r.class_id for r in join_similar(docs).collect()}
     assert found == brute.similar_classes(rows)
