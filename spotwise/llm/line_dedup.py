@@ -78,6 +78,8 @@ def _near_earlier(texts: DataFrame, distinct: DataFrame) -> DataFrame:
     )
     lines = (
         texts.join(wanted, "row_key")
+        # Exact repeats of a row would bring each of its lines again.
+        .dropDuplicates(["row_key"])
         # The same columns as in the last join of dedup_lines, so that both share one exchange.
         .select("doc_id", "row_key", F.explode(let(F.split("text", "\n"), lambda lines: F.transform("wanted", lambda w: F.struct(
             w.alias("of"), F.get(lines, w["line_no"]).alias("line")

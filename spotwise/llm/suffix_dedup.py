@@ -127,8 +127,8 @@ def equal_suffixes(pool: bytes, suffixes: np.ndarray) -> Iterator[list[int]]:
 
 
 def _repeated_windows(contexts: DataFrame, kind: str) -> DataFrame:
-    """The windows of contexts (sorted by anchor within partitions) that an earlier
-    context has too: row_key, start and span."""
+    """The windows of contexts (sorted by anchor, row_key and start within partitions)
+    that an earlier context has too: row_key, start and span."""
 
     def sort(rows: list[dict]) -> pa.RecordBatch:
         pool = b"".join(r["bytes"] for r in rows)
@@ -148,6 +148,9 @@ def _repeated_windows(contexts: DataFrame, kind: str) -> DataFrame:
         rows, size = [], 0
         for batch in batches:
             for row in batch.to_pylist():
+                # Exact repeats of a row bring the same place again.
+                if rows and all(row[c] == rows[-1][c] for c in ("anchor", "row_key", "start")):
+                    continue
                 # Contexts of one anchor are sorted together, several anchors at a time.
                 if size > POOL_BYTES and row["anchor"] != rows[-1]["anchor"]:
                     yield sort(rows)
@@ -217,7 +220,7 @@ def dedup_substrings(docs: DataFrame, id_column: str = "doc_id", text_column: st
     pool = texts.join(wanted, "row_key").mapInArrow(
         fetch, f"anchor bigint, row_key bigint, doc_id {kind}, start bigint, span bigint, bytes binary"
     )
-    sorted_out = _repeated_windows(pool.repartition("anchor").sortWithinPartitions("anchor"), kind)
+    sorted_out = _repeated_windows(pool.repartition("anchor").sortWithinPartitions("anchor", "row_key", "start"), kind)
     gone = copied.union(sorted_out).groupBy("row_key").agg(F.collect_list(F.struct("start", "span")).alias("gone"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -85,6 +85,22 @@ def test_substrings_of_texts_that_share_a_short_phrase(spark):
         assert sorted((r.doc_id, r.n_removed) for r in found) == [(0, 0), (1, 0)]
 
 
+def test_substrings_of_repeated_rows(spark):
+    rng = random.Random(3)
+    phrase = prose(rng, 12)[:60]
+    first, second = (f"{prose(rng, 60)}{phrase}{prose(rng, 60)}" for _ in range(2))
+    rows = [(1, first), (1, first), (2, second), (3, first)]
+    found = {(r.doc_id, r.n_removed) for r in dedup_substrings(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert found == {(1, 0), (2, 0), (3, len(first.encode()))}
+
+
+def test_lines_of_repeated_rows(spark):
+    line = "the quick brown fox jumps over the lazy dog"
+    rows = [(1, line), (1, line), (2, line.replace("brown", "red")), (3, "nothing like the other lines here")]
+    found = sorted((r.doc_id, r.n_removed) for r in dedup_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect())
+    assert found == [(1, 0), (1, 0), (2, 1), (3, 0)]
+
+
 def test_similar_documents(docs, rows, empty):
     found = {r.doc_id: r.class_id for r in join_similar(docs).collect()}
     assert found == brute.similar_classes(rows)
