@@ -2,7 +2,8 @@
 
 Lines are compared as lower-case words parted by blanks. Two lines are near when one
 word inserted, deleted or replaced turns one into the other. With at least five words
-to a line, near lines share four fifths of their words or more.
+to a line, near lines share four fifths of their words or more. Shorter lines repeat
+only lines with the same words.
 
 Method: a deletion neighbourhood. Every way to leave out one word of a line gives a
 hashed key; near lines share a key, so an equi-join finds them, and comparing the
@@ -167,18 +168,20 @@ def dedup_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 
     A line goes when an equal or near line starts earlier: in a document with a smaller
     id, or higher up in the same one. Whether it goes is judged on the input, not on
-    what is left. Lines of fewer than ``min_words`` words always stay; so do the lines
-    of exact repeats of a row, which count as the same place. Missing and empty texts
-    come back empty, with one empty line.
+    what is left. Lines of fewer than ``min_words`` words go only when an earlier line
+    has the same words; lines without words always stay, and so do the lines of exact
+    repeats of a row, which count as the same place. Missing and empty texts come back
+    empty, with one empty line.
     """
     texts = read_texts(docs, id_column, text_column)
     words = _words(F.col("line"))
     lines = (
         texts.select("row_key", "doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .select(F.struct("doc_id", "row_key", "line_no").alias("place"), words.alias("words"))
-        .filter(F.size("words") >= min_words)
+        .filter(F.size("words") > 0)
     )
-    halves = _half_keys(F.col("words"), F.size("words"))
+    # Lines without halves are not compared with near ones.
+    halves = [F.when(F.size("words") >= min_words, h) for h in _half_keys(F.col("words"), F.size("words"))]
     distinct = cut_lineage(
         lines.select("place", F.xxhash64("words").alias("line_key"), *[h.alias(f"half_{i + 1}") for i, h in enumerate(halves)])
         .groupBy("line_key")

@@ -58,8 +58,9 @@ def one_edit(a: list[str], b: list[str]) -> bool:
 
 
 def kept_lines(docs: list[tuple[int, str | None]], min_words: int = 5) -> dict[int, str]:
-    """Each document without lines equal or one word away from an earlier line."""
-    earlier, kept = defaultdict(list), {}
+    """Each document without lines equal to an earlier line or, from ``min_words`` words
+    on, one word away from one."""
+    earlier, short, kept = defaultdict(list), set(), {}
     for doc_id, text in sorted(docs):
         lines = []
         for line in (text or "").split("\n"):
@@ -71,6 +72,10 @@ def kept_lines(docs: list[tuple[int, str | None]], min_words: int = 5) -> dict[i
                     earlier[len(words), half].append(words)
                 if gone:
                     continue
+            elif words:
+                if tuple(words) in short:
+                    continue
+                short.add(tuple(words))
             lines.append(line)
         kept[doc_id] = "\n".join(lines)
     return kept

@@ -66,6 +66,12 @@ def test_lines(docs, rows, empty):
     assert dedup_lines(empty).count() == 0
 
 
+def test_short_lines_that_repeat(spark):
+    rows = [(1, "all rights reserved.\n\nhome"), (2, "All  rights reserved.\n\nall rights kept.\nHome"), (3, "home\n \nhome again")]
+    found = {r.doc_id: r.text for r in dedup_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert found == {1: rows[0][1], 2: "\nall rights kept.", 3: " \nhome again"}
+
+
 def test_substrings(docs, rows, empty):
     found = {r.doc_id: (r.n_removed, r.kept_sha256) for r in dedup_substrings(docs).collect()}
     gone = brute.removed_bytes(rows)
