@@ -48,6 +48,17 @@ def similar_classes(docs: list[tuple[int, str | None]], similarity: float = 0.8)
     return {d: find(d) for d, _ in docs}
 
 
+def near_texts(docs: list[tuple[int, str | None]], similarity: float = 0.8) -> dict[int, int]:
+    """For each document, how many other shingle sets are similar to its own."""
+    sets = {d: shingle_set(t) for d, t in docs}
+    near = dict.fromkeys(sets.values(), 0)
+    for a, b in combinations(near, 2):
+        if len(a & b) >= similarity * len(a | b):
+            near[a] += 1
+            near[b] += 1
+    return {d: near[s] for d, s in sets.items()}
+
+
 def one_edit(a: list[str], b: list[str]) -> bool:
     if len(a) > len(b):
         a, b = b, a

@@ -120,6 +120,15 @@ def test_large_group_of_near_copies(spark):
     assert {r.class_id for r in join_similar(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()} == {0}
 
 
+def test_every_near_text_counts(spark, docs, rows):
+    assert {r.doc_id: r.n_links for r in join_similar(docs).collect()} == brute.near_texts(rows)
+    rng = random.Random(12)
+    words = prose(rng, 600).split()
+    copies = [(i, " ".join([*words[:i], f"edit{i}", *words[i + 1 :]])) for i in range(300)]
+    found = join_similar(spark.createDataFrame([*copies, (300, copies[0][1])], "doc_id bigint, text string")).collect()
+    assert len(found) == 301 and {r.n_links for r in found} == {299}
+
+
 def test_chunks_keep_first_copies(docs, rows, empty):
     found = {r.doc_id: r for r in dedup_chunks(docs).collect()}
     gone = brute.removed_bytes(rows, 64)
