@@ -6,8 +6,10 @@ on diagonals (position in the text less position in the probe) at most e from wh
 occurrence starts. Shared q-grams are counted in overlapping bands of diagonals, bands
 that reach the bound are kept, and an alignment confined to the band decides.
 
-Items are probed in overlapping windows of 100 bytes, so that a passage of 150 bytes out
-of a longer item is found too. Case and the kind of white space do not matter.
+Items are probed in overlapping windows of two widths. Those of 60 bytes start every 10
+bytes, so that any excerpt of 69 bytes is found, with up to three edits in a window. Those
+of 100 bytes find passages whose edits stand close together. Case and the kind of white
+space do not matter.
 """
 
 from __future__ import annotations
@@ -26,9 +28,11 @@ from spotwise.llm.texts import read_texts
 
 GRAM = 12
 PROBE_BYTES = 100
+# The width of windows and how far apart they start.
+WINDOWS = ((PROBE_BYTES, 50), (60, 10))
 EDIT_RATE = 0.05
 # Items are searched a block at a time; each block's probes are what a task holds.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 2 << 20
 
 
 def plain_bytes(text: str) -> bytes:
@@ -75,9 +79,12 @@ class Probes:
         self.items, self.texts = [], []
         for item, text in items:
             data = plain_bytes(text)
-            starts = range(0, max(1, len(data) - PROBE_BYTES + 1), PROBE_BYTES // 2)
-            for start in {*starts, max(0, len(data) - PROBE_BYTES)}:
-                if len(probe := data[start : start + PROBE_BYTES]) >= 2 * GRAM:
+            probes = set()
+            for width, stride in WINDOWS:
+                last = max(0, len(data) - width)
+                probes |= {data[start : start + width] for start in (*range(0, last, stride), last)}
+            for probe in probes:
+                if len(probe) >= 2 * GRAM:
                     self.items.append(item)
                     self.texts.append(probe)
         lengths = np.array([len(t) for t in self.texts], dtype=np.int64)

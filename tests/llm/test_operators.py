@@ -153,6 +153,16 @@ def test_passages(spark, empty):
     assert find_passages(empty, benchmark).count() == find_passages(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_excerpts_of_items(spark):
+    rng = random.Random(8)
+    item = prose(rng, 60).replace("\n", " ")[:300]
+    starts = [0, 7, 33, 101, 158, 231]
+    rows = [(s, f"{prose(rng, 80)} {item[s : s + 69]} {prose(rng, 80)}") for s in starts] + [(1000, prose(rng, 160))]
+    benchmark = spark.createDataFrame([(7, item)], "item_id bigint, text string")
+    found = find_passages(spark.createDataFrame(rows, "doc_id bigint, text string"), benchmark).collect()
+    assert sorted(r.doc_id for r in found) == starts
+
+
 def test_fingerprints(docs, rows, empty):
     prints = fingerprint(docs).withColumnRenamed("fingerprint", "one")
     found = {r.doc_id: r.one for r in prints.collect()}
