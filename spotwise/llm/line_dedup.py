@@ -79,8 +79,6 @@ def _near_earlier(texts: DataFrame, distinct: DataFrame) -> DataFrame:
     )
     lines = (
         texts.join(wanted, "row_key")
-        # Exact repeats of a row would bring each of its lines again.
-        .dropDuplicates(["row_key"])
         # The same columns as in the last join of dedup_lines, so that both share one exchange.
         .select("doc_id", "row_key", F.explode(let(F.split("text", "\n"), lambda lines: F.transform("wanted", lambda w: F.struct(
             w.alias("of"), F.get(lines, w["line_no"]).alias("line")
@@ -97,13 +95,16 @@ def _near_earlier(texts: DataFrame, distinct: DataFrame) -> DataFrame:
         # Every use below reads the same three columns of this one exchange.
         .repartition("line_key")
     )
-    here, line = Window.partitionBy("line_key").orderBy("at"), Window.partitionBy("line_key")
+    # Exact repeats of a row bring a line again. Its copies must not meet in the running
+    # XORs, where they would cancel out.
+    here, line = Window.partitionBy("line_key", "copy").orderBy("at"), Window.partitionBy("line_key", "copy")
     before = here.rowsBetween(Window.unboundedPreceding, -1)
     upto = here.rowsBetween(Window.unboundedPreceding, 0)
     shifted = F.xxhash64(F.col("at") - 1, "word")
     words = F.slice("words", 2, F.size("words"))
     left_out = (
-        lines.select("line_key", "place", F.get("words", F.lit(0)).alias("halves"), F.posexplode(words).alias("at", "word"))
+        lines.withColumn("copy", F.monotonically_increasing_id())
+        .select("line_key", "place", "copy", F.get("words", F.lit(0)).alias("halves"), F.posexplode(words).alias("at", "word"))
         .select(
             "line_key",
             "place",
