@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from spotwise.llm import warc
 from spotwise.llm.chunk_dedup import dedup_chunks
 from spotwise.llm.decontamination import find_passages
+from spotwise.llm.lexical_search import rank_documents
 from spotwise.llm.line_dedup import dedup_lines
 from spotwise.llm.ngram_join import join_similar
 from spotwise.llm.packing import pack_documents
 from spotwise.llm.personal_data import KINDS, find_personal_data, spans_text
 from spotwise.llm.suffix_dedup import dedup_substrings
 from spotwise.llm.toxicity import fit_toxicity, score_toxicity
+from spotwise.llm.vector_dedup import link_vectors
 from spotwise.session import checkpoint_dir
 
 TOXIC_FROM = 0.3
@@ -102,3 +104,13 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", *counts, F.sha2(spans_text(F.col("known")), 256).alias("base_sha256"),
         spans_text(F.array_sort(F.concat("known", "learnt"))).alias("spans"), F.size("learnt").cast("long").alias("n_learnt"),
     )
+
+
+def near_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every vector's near-duplicates by cosine: how many, and the group they form."""
+    return link_vectors(read_table(spark, sf_dir, "embeddings"))
+
+
+def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return rank_documents(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
