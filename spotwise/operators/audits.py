@@ -206,7 +206,7 @@ def delivery_history_audit(staged_all: DataFrame, delivered: DataFrame) -> DataF
 
 
 @F.pandas_udf(T.StringType())
-def _regardless_of_spelling(names: pd.Series) -> pd.Series:
+def regardless_of_spelling(names: pd.Series) -> pd.Series:
     return names.map(
         lambda n: unicodedata.normalize("NFC", unicodedata.normalize("NFD", n).casefold()).rstrip(" "),
         na_action="ignore",
@@ -227,7 +227,7 @@ def channel_respellings(reconciled: DataFrame, ref_canales: DataFrame) -> DataFr
     channel = Window.partitionBy("mercado", "_channel")
     most_used = F.min(F.struct((-F.col("spots")).alias("order"), F.col("canal_raw").alias("name"))).over(channel)
     spelled = (
-        names.withColumn("_channel", _regardless_of_spelling("canal_raw"))
+        names.withColumn("_channel", regardless_of_spelling("canal_raw"))
         .withColumns({"main_spelling": most_used["name"], "_spellings": F.count(F.lit(1)).over(channel)})
         .where(F.col("_spellings") > 1)
     )
@@ -246,7 +246,7 @@ def retraction_claims(reconciled: DataFrame, unified: DataFrame, cycle: DataFram
     new ones are counted per slot first.
     """
     slot = ["mercado", "fecha_emision", "hora_emision", "_channel", "_brand"]
-    spelled = {"_channel": _regardless_of_spelling("canal_raw"), "_brand": _regardless_of_spelling("marca_raw")}
+    spelled = {"_channel": regardless_of_spelling("canal_raw"), "_brand": regardless_of_spelling("marca_raw")}
     in_cycle = unified.join(F.broadcast(cycle.select("mercado", "newest")), "mercado")
     is_newest = F.col("archivo_fuente") == F.col("newest")
     begins = in_cycle.where(is_newest).groupBy("mercado").agg(F.min("fecha_emision").alias("_begins"))

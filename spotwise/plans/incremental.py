@@ -8,8 +8,10 @@ delivery by spot key, and the table is republished from both markets' reconciled
 spots, so cost estimates and dictionary names are recomputed as a full build would.
 
 A journal table records every applied delivery with the folders it wrote; appending
-its row is the last step of applying a delivery. A delivery in the journal is never
-applied again, and a run after a stop resumes at the first delivery missing from it.
+its row is the last step of applying a delivery. Deliveries arrive in several batches, so
+the journal also keeps how many raw rows each had: a delivery in the journal is applied
+again only when it has grown since. A run after a stop resumes at the first delivery
+missing from the journal.
 Every attempt writes to folders of its own, so a stopped attempt leaves nothing that
 a later one reads.
 """
@@ -39,6 +41,7 @@ JOURNAL = T.StructType(
         T.StructField("mart_path", T.StringType()),
         T.StructField("applied_at", T.TimestampType()),
         T.StructField("names_version", T.StringType()),
+        T.StructField("raw_rows", T.LongType()),
     ]
 )
 
@@ -59,20 +62,21 @@ class IncrementalMart:
         rows = self.spark.read.schema(JOURNAL).parquet(self.journal_path).collect()
         return sorted((r.asDict() for r in rows), key=lambda r: (r["applied_at"], r["mercado"], r["archivo_fuente"]))
 
-    def arrived(self) -> list[tuple[str, str]]:
-        """Every (market, delivery) in the raw feeds, in delivery order. A partial
-        aggregation on one column: a few rows per task reach the driver."""
-        found = []
+    def arrived(self) -> dict[tuple[str, str], int]:
+        """Every (market, delivery) in the raw feeds with its rows, in delivery order. A
+        partial aggregation on one column: a few rows per task reach the driver."""
+        found = {}
         for market in MARKETS:
-            ids = self.paths.raw(self.spark, market).groupBy("archivo_fuente").count().collect()
-            found += [(market, r.archivo_fuente) for r in ids if r.archivo_fuente is not None]
-        return sorted(found, key=lambda md: (md[1], md[0]))
+            counts = self.paths.raw(self.spark, market).groupBy("archivo_fuente").count().collect()
+            found |= {(market, r.archivo_fuente): r["count"] for r in counts if r.archivo_fuente is not None}
+        return dict(sorted(found.items(), key=lambda item: (item[0][1], item[0][0])))
 
     def _fresh(self, kind: str, market: str, delivery: str) -> str:
         return f"{self.root}/{kind}/{market}/{delivery}/{uuid.uuid4().hex}"
 
-    def apply(self, market: str, delivery: str, journal: list[dict]) -> dict:
-        """Apply one delivery and append its journal row."""
+    def apply(self, market: str, delivery: str, raw_rows: int, journal: list[dict]) -> dict:
+        """Apply one delivery and append its journal row. ``raw_rows`` was counted before,
+        so rows that arrive meanwhile make a later run apply the delivery again."""
         raw = self.paths.raw(self.spark, market).where(F.col("archivo_fuente") == delivery)
         staged_path = self._fresh("staged", market, delivery)
         staging.stage(raw, market, n_deliveries=None).write.parquet(staged_path)
@@ -88,13 +92,15 @@ class IncrementalMart:
         reconciled_path = self._fresh("reconciled", market, delivery)
         reconcile.reconcile_deliveries(unified, reconcile.audit_cycle(unified)).write.parquet(reconciled_path)
 
-        return self._publish(market, delivery, staged_path, reconciled_path, journal)
+        return self._publish(market, delivery, raw_rows, staged_path, reconciled_path, journal)
 
     def names_version(self) -> str:
         """Changes whenever one of the two name dictionaries is edited."""
         return input_fingerprint(self.spark, [self.paths.ref_canales, self.paths.ref_marcas])
 
-    def _publish(self, market: str, delivery: str, staged_path: str, reconciled_path: str, journal: list[dict]) -> dict:
+    def _publish(
+        self, market: str, delivery: str, raw_rows: int, staged_path: str, reconciled_path: str, journal: list[dict]
+    ) -> dict:
         """Write the table from both markets' reconciled spots and append the journal row."""
         names_version = self.names_version()
         latest = {r["mercado"]: r["reconciled_path"] for r in journal}
@@ -120,23 +126,25 @@ class IncrementalMart:
             "mart_path": mart_path,
             "applied_at": _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None),
             "names_version": names_version,
+            "raw_rows": raw_rows,
         }
         row = [tuple(entry[f.name] for f in JOURNAL.fields)]
         self.spark.createDataFrame(row, JOURNAL).coalesce(1).write.mode("append").parquet(self.journal_path)
         return entry
 
     def refresh(self) -> DataFrame:
-        """Apply every arrived delivery missing from the journal, and publish the stored
-        spots again when a dictionary was edited since; then return the table."""
+        """Apply every arrived delivery that is missing from the journal or has other rows
+        than it had then, and publish the stored spots again when a dictionary was edited
+        since; then return the table."""
         journal = self.journal()
-        done = {(r["mercado"], r["archivo_fuente"]) for r in journal}
-        for market, delivery in self.arrived():
-            if (market, delivery) not in done:
-                journal.append(self.apply(market, delivery, journal))
-                done.add((market, delivery))
+        done = {(r["mercado"], r["archivo_fuente"]): r["raw_rows"] for r in journal}
+        for (market, delivery), raw_rows in self.arrived().items():
+            if done.get((market, delivery)) != raw_rows:
+                journal.append(self.apply(market, delivery, raw_rows, journal))
         if journal and journal[-1]["names_version"] != self.names_version():
             last = journal[-1]
-            journal.append(self._publish(last["mercado"], last["archivo_fuente"], last["staged_path"], last["reconciled_path"], journal))
+            same = [last[k] for k in ("mercado", "archivo_fuente", "raw_rows", "staged_path", "reconciled_path")]
+            journal.append(self._publish(*same, journal))
         return self.table(journal)
 
     def table(self, journal: list[dict] | None = None) -> DataFrame:

@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 from spotwise import schemas
 from spotwise.functions.dayparts import DAY
 from spotwise.functions.media import CABLE
-from spotwise.operators import audits, cost_model, enrich, metrics, quality, staging
-from spotwise.operators import unify
+from spotwise.operators import audits, breaks, changes, cost_model, cube, enrich, invoices, metrics, outliers, quality
+from spotwise.operators import restatements, staging, suggestions, unify
 from spotwise.plans.incremental import IncrementalMart
 from spotwise.plans.pipeline import MARKETS, SpotsPipeline, pipeline_for
 from spotwise.sources import ingest, mart_io
+from spotwise.sources.feeds import scan_invoices
 from spotwise.sources.tables import TableStore
 from spotwise.streaming import feeds as streams
+from spotwise.streaming import retractions
 
 # -- pipeline layers -----------------------------------------------------------------
 
@@ -114,9 +116,9 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def failing_spots(spark: SparkSession, folder: str) -> DataFrame:
     """Published spots that break an assertion of the table, with the assertions they
-    break. The checks' outcome is recorded as the build's status."""
+    break. The build warns its caller with ``ChecksFailed`` when there are any."""
     pipe = _pipe(spark, folder)
-    pipe.quality()
+    pipe.build()
     return quality.failing_rows(pipe.mart(), quality.CHECKS["build_spots_mart"])
 
 
@@ -157,6 +159,19 @@ def dashboard_selection(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.dashboard(metrics.filter_spots(_mart(spark, folder), medium=CABLE, validity="all"))
 
 
+def dashboard_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Every selection of the dashboard's filters, answered from the stored summary."""
+    pipe = _pipe(spark, folder)
+    if not pipe.store.exists("dashboard_summary"):
+        pipe.store.write(cube.dashboard_summary(pipe.mart()), "dashboard_summary")
+        pipe.store.flush()
+    return cube.every_selection(pipe.store.read("dashboard_summary"))
+
+
+def ad_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    return breaks.ad_breaks(_valid(spark, folder))
+
+
 def creative_rotation(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.creative_rotation(metrics.valid_spots(build_spots_history(spark, folder)))
 
@@ -297,6 +312,38 @@ def cost_model_report(spark: SparkSession, folder: str) -> DataFrame:
     return pipe.store.read("cost_model_report")
 
 
+def cost_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    return outliers.cost_outliers(_pipe(spark, folder).dayparted())
+
+
+# -- invoices ------------------------------------------------------------------------
+
+
+def price_mexico_spots(spark: SparkSession, folder: str) -> DataFrame:
+    """Mexico's spots with invoiced costs as real ones and estimates that follow from them."""
+    pipe = _pipe(spark, folder)
+    pipe.store.write(invoices.with_invoiced_as_real(pipe.dayparted(), scan_invoices(spark, folder)), "invoiced_spots")
+    priced = pipe.store.read("invoiced_spots", schemas.DAYPARTED)
+    costed = enrich.impute_costs(priced, enrich.cost_means_by_level(priced)).where(F.col("mercado") == invoices.MARKET)
+    return costed.select(
+        "fecha_emision", "hora_emision", "canal_raw", "marca_raw", F.coalesce("version", F.lit("")).alias("version"),
+        "duracion_programada_segundos", "medio", "segmento_horario", "is_valid",
+        "costo_usd_real", "costo_usd_estimado", "costo_usd_final",
+    )
+
+
+def market_cost_adjustment(spark: SparkSession, folder: str) -> DataFrame:
+    """The factor between Mexico's invoiced costs and the estimates it borrows."""
+    pipe = _pipe(spark, folder)
+    costed = invoices.with_invoiced_cost(pipe.costed(), scan_invoices(spark, folder))
+    pipe.store.write(costed.where("invoiced_usd IS NOT NULL").select("mercado", "invoiced_usd", "costo_usd_estimado"), "invoiced_airings")
+    return invoices.price_factor(pipe.store.read("invoiced_airings"))
+
+
+def check_invoices(spark: SparkSession, folder: str) -> DataFrame:
+    return invoices.check_invoices(build_spots_history(spark, folder), scan_invoices(spark, folder))
+
+
 # -- provider audits -----------------------------------------------------------------
 
 
@@ -352,6 +399,15 @@ def retraction_claims(spark: SparkSession, folder: str) -> DataFrame:
     return audits.retraction_claims(pipe.reconciled(), pipe.unified(), pipe.cycle())
 
 
+def restated_spot_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    pipe = _pipe(spark, folder)
+    return restatements.restated_spot_pairs(pipe.reconciled(), pipe.unified(), pipe.cycle())
+
+
+def channel_outages(spark: SparkSession, folder: str) -> DataFrame:
+    return breaks.channel_outages(metrics.valid_spots(build_spots_history(spark, folder)))
+
+
 def validate_raw_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """Counts per rule; the offending raw rows are written to the raw-feed quarantine."""
     pipe = _pipe(spark, folder)
@@ -374,6 +430,11 @@ def unmapped_names(spark: SparkSession, folder: str) -> DataFrame:
     return audits.unmapped_names(pipe.mart(), pipe.lookup("canales"), pipe.lookup("marcas"))
 
 
+def dictionary_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    pipe = _pipe(spark, folder)
+    return suggestions.dictionary_suggestions(unmapped_names(spark, folder), pipe.lookup("canales"), pipe.lookup("marcas"))
+
+
 def channel_respellings(spark: SparkSession, folder: str) -> DataFrame:
     pipe = _pipe(spark, folder)
     return audits.channel_respellings(pipe.reconciled(), pipe.lookup("canales"))
@@ -403,6 +464,22 @@ def export_mart_csv(spark: SparkSession, folder: str) -> DataFrame:
     return mart_io.export_csv(pipe.mart(), pipe.store)
 
 
+def mart_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What each market's newest delivery changed in the spot table. The version without
+    those deliveries is kept next to the current one."""
+    pipe = _pipe(spark, folder)
+    newest = {r.mercado: r.newest for r in pipe.cycle().collect()}
+    store = TableStore(spark, f"{pipe.store.root}/before_newest")
+    earlier = SpotsPipeline(spark, pipe.paths, store, reuse=True, before=newest)
+    versions = [(p, p.mart()) for p in (earlier, pipe)]
+    for version, mart in versions:
+        if not version.store.exists("day_checksums"):
+            version.store.write(changes.day_checksums(mart), "day_checksums")
+            version.store.flush()
+    days = changes.changed_days(*[version.store.read("day_checksums") for version, _ in versions])
+    return changes.mart_changes(*[mart for _, mart in versions], days)
+
+
 # -- loading -------------------------------------------------------------------------
 
 
@@ -423,12 +500,11 @@ def ingest_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_incoming_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the delivery files not loaded yet, then build the spot table from the raw
-    feeds together with every loaded delivery."""
+    """Load the delivery files not loaded yet, then publish the spot table from the raw
+    feeds together with every loaded delivery. Without a new file the published table is
+    read again. With ``spotwise.loaded_deliveries`` set, all other jobs read it too."""
     ingest_deliveries(spark, folder)
-    pipe = _pipe(spark, folder)
-    store = TableStore(spark, f"{pipe.state_root}/loaded")
-    return SpotsPipeline(spark, pipe.paths, store, landing=f"{pipe.state_root}/landing").mart()
+    return pipeline_for(spark, folder, loaded=True).mart()
 
 
 # -- streams -------------------------------------------------------------------------
@@ -451,3 +527,11 @@ def stream_provider_audit(spark: SparkSession, folder: str) -> DataFrame:
     pair of landed deliveries."""
     landing = _landing(spark, folder)
     return streams.stream_provider_audit(landing, f"{landing.root}/provider_audit")
+
+
+def stream_retractions(spark: SparkSession, folder: str) -> DataFrame:
+    """Read both feeds as streams, alert on every retracted spot as deliveries arrive, and
+    return the alerts that stand."""
+    landing = _landing(spark, folder)
+    retractions.watch_retractions(landing, f"{landing.root}/retractions")
+    return retractions.standing_alerts(spark, f"{landing.root}/retractions")

@@ -11,7 +11,7 @@ aggregation whose shuffle carries a few rows per partition.
 
 from __future__ import annotations
 
-import logging
+import warnings
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -27,7 +27,6 @@ from spotwise.sources import ingest
 from spotwise.sources.feeds import FeedPaths, scan_lookup
 from spotwise.sources.tables import TableStore
 
-_LOG = logging.getLogger(__name__)
 MARKETS = ("BRASIL", "MEXICO")
 
 # Mart files are clustered by these columns within each air day, so Parquet
@@ -81,6 +80,10 @@ def stage_name(market: str) -> str:
     return f"stage_{market.lower()}"
 
 
+class ChecksFailed(UserWarning):
+    """A spot table was published although some of its rows break an assertion."""
+
+
 @dataclass
 class BuildResult:
     mart_location: str
@@ -99,17 +102,20 @@ class SpotsPipeline:
         reuse: bool = False,
         state_root: str | None = None,
         landing: str | None = None,
+        before: dict[str, str] | None = None,
     ):
         """``reuse=True`` takes a layer already in ``store`` instead of building it
         again; only safe when the store belongs to exactly these inputs.
         ``state_root`` holds state that outlives one set of inputs. ``landing`` names
-        the table of loaded delivery files whose rows join the raw feeds."""
+        the table of loaded delivery files whose rows join the raw feeds. ``before``
+        maps a market to a delivery: it and later ones are left out."""
         self.spark = session.configure(spark)
         self.paths = paths
         self.store = store
         self.reuse = reuse
         self.state_root = state_root or store.root
         self.landing = landing
+        self.before = before or {}
         self._built: set[str] = set()
 
     def _have(self, *names: str) -> bool:
@@ -134,7 +140,8 @@ class SpotsPipeline:
 
     def raw(self, market: str) -> DataFrame:
         feed = self.paths.raw(self.spark, market)
-        return feed.unionByName(ingest.raw_feed(self.spark, self.landing, market)) if self.landing else feed
+        rows = feed.unionByName(ingest.raw_feed(self.spark, self.landing, market)) if self.landing else feed
+        return rows.where(F.col("archivo_fuente") < self.before[market]) if market in self.before else rows
 
     def lookup(self, kind: str) -> DataFrame:
         path = self.paths.ref_canales if kind == "canales" else self.paths.ref_marcas
@@ -249,22 +256,23 @@ class SpotsPipeline:
             self.store.write(status, "build_status")
             self._built.add("build_status")
             self.store.flush()
-            if failed:
-                _LOG.warning("%d quality checks of the published spots failed; see the quality report", failed)
         return report
 
     def build(self) -> BuildResult:
-        """The whole chain, then the quality report; failed checks are reported."""
+        """The whole chain, then the quality report. The table is published either way; the
+        result and a ``ChecksFailed`` warning tell the caller about failed checks."""
         location = self.mart_location()
         self.quality()
         status = self.store.read("build_status").first()
+        if not status.passed:
+            warnings.warn(f"{status.failed_checks} checks failed on the tables under {location}", ChecksFailed, stacklevel=2)
         return BuildResult(location, status.passed, status.failed_checks)
 
 
 _PIPELINES: dict[tuple[str, str, str], SpotsPipeline] = {}
 
 
-def pipeline_for(spark: SparkSession, folder: str, fresh: bool = False) -> SpotsPipeline:
+def pipeline_for(spark: SparkSession, folder: str, fresh: bool = False, loaded: bool | None = None) -> SpotsPipeline:
     """The pipeline over the raw tables in ``folder``.
 
     Its layers live in a build folder named by a fingerprint of the input files, so
@@ -272,15 +280,20 @@ def pipeline_for(spark: SparkSession, folder: str, fresh: bool = False) -> Spots
     the same inputs, and changed inputs get a build of their own. ``fresh=True``
     builds every layer again. ``state_root`` (by input folder only) holds what must
     survive input changes: landing tables, journals, stream checkpoints.
+
+    ``loaded=True`` adds the deliveries that ``ingest_deliveries`` has loaded to the raw
+    feeds. By default the session's setting ``spotwise.loaded_deliveries`` decides.
     """
     session.configure(spark)
     paths = FeedPaths.in_folder(folder)
-    fingerprint = session.input_fingerprint(
-        spark, [paths.feed_brasil, paths.feed_mexico, paths.ref_canales, paths.ref_marcas]
-    )
+    state_root = session.dataset_root(spark, folder)
+    if loaded is None:
+        loaded = spark.conf.get(session.LOADED_CONF, "false") == "true"
+    landing = f"{state_root}/landing" if loaded else None
+    inputs = [paths.feed_brasil, paths.feed_mexico, paths.ref_canales, paths.ref_marcas]
+    fingerprint = session.input_fingerprint(spark, inputs + ([f"{landing}/runs"] if landing else []))
     key = (spark.sparkContext.applicationId, folder.rstrip("/"), fingerprint)
     if fresh or key not in _PIPELINES:
-        state_root = session.dataset_root(spark, folder)
         store = TableStore(spark, f"{state_root}/builds/{fingerprint}")
-        _PIPELINES[key] = SpotsPipeline(spark, paths, store, reuse=not fresh, state_root=state_root)
+        _PIPELINES[key] = SpotsPipeline(spark, paths, store, reuse=not fresh, state_root=state_root, landing=landing)
     return _PIPELINES[key]

@@ -41,6 +41,8 @@ REF_CANALES = struct(("canal_raw", S), ("mercado", S), ("canal_normalizado", S),
 
 REF_MARCAS = struct(("marca_raw", S), ("marca_comercial", S))
 
+INVOICES = struct(("id_linea", L), ("fecha_hora", S), ("canal", S), ("marca", S), ("importe_usd", D))
+
 FEED_SCHEMAS = {"BRASIL": FEED_BRASIL, "MEXICO": FEED_MEXICO}
 
 STAGED_BRASIL = struct(

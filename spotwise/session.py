@@ -16,6 +16,8 @@ from pyspark.sql import SparkSession
 
 WORKSPACE_CONF = "spotwise.workspace"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# "true" lets every job read the loaded delivery files together with the raw feeds.
+LOADED_CONF = "spotwise.loaded_deliveries"
 
 # Settings that keep the jobs' semantics independent of the cluster's defaults.
 REQUIRED_CONF = {

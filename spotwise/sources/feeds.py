@@ -20,6 +20,11 @@ def scan_lookup(spark: SparkSession, path: str, kind: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def scan_invoices(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoice lines for airings in Mexico."""
+    return spark.read.schema(schemas.INVOICES).parquet(f"{folder.rstrip('/')}/invoices_mexico.parquet")
+
+
 @dataclass(frozen=True)
 class FeedPaths:
     """Where one dataset's raw tables live."""

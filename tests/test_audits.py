@@ -65,6 +65,17 @@ def test_loaded_deliveries_reach_the_spot_table(spark):
     loaded = {(r.mercado, r.archivo_fuente) for r in jobs.publish_incoming_deliveries(spark, folder).select("mercado", "archivo_fuente").distinct().collect()}
     assert {tuple(r) for r in newest} <= loaded
 
+    table = pipeline_for(spark, folder, loaded=True).mart_location()
+    jobs.publish_incoming_deliveries(spark, folder)
+    assert pipeline_for(spark, folder, loaded=True).mart_location() == table
+    spark.conf.set("spotwise.loaded_deliveries", "true")
+    try:
+        audited = {(r.mercado, r.newest) for r in jobs.delivery_history_audit(spark, folder).collect()}
+        shown = {(r.mercado, r.archivo_fuente) for r in jobs.provider_audit(spark, folder).collect()}
+    finally:
+        spark.conf.unset("spotwise.loaded_deliveries")
+    assert {tuple(r) for r in newest} <= audited & shown
+
 
 def spot(delivery, day, time="10:00:00", channel="C", brand="M", version="V", seconds=30):
     values = {

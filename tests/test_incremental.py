@@ -48,11 +48,12 @@ def test_final_table_equals_full_build(spark, folder):
 def test_each_step_and_a_restart(spark, scratch_dir):
     folder = data_dir("sf0.01")
     mart = IncrementalMart(spark, FeedPaths.in_folder(folder), f"{scratch_dir}/incremental_steps")
-    arrived = mart.arrived()
+    counts = mart.arrived()
+    arrived = list(counts)
     journal = []
     # Apply the first three deliveries, as a run that then stops.
     for i, (market, delivery) in enumerate(arrived[:3]):
-        journal.append(mart.apply(market, delivery, journal))
+        journal.append(mart.apply(market, delivery, counts[market, delivery], journal))
         cut = f"{scratch_dir}/cut_{i}"
         cut_feeds(spark, folder, cut, arrived[: i + 1])
         expected = rows(pipeline_for(spark, cut, fresh=True).mart())
@@ -65,6 +66,24 @@ def test_each_step_and_a_restart(spark, scratch_dir):
     assert compare.diff_bags(final, rows(jobs.build_spots_mart(spark, folder))) is None
 
 
+def test_a_delivery_that_grows_is_applied_again(spark, scratch_dir):
+    given, grown = FeedPaths.in_folder(data_dir("sf0.001")), f"{scratch_dir}/grown_feed"
+    raw = given.raw(spark, "BRASIL")
+    newest = raw.agg(F.max("archivo_fuente")).first()[0]
+    late = (F.col("archivo_fuente") == newest) & (F.crc32("hora") % 3 == 0)
+    raw.where(~F.coalesce(late, F.lit(False))).write.parquet(grown)
+    paths = dataclasses.replace(given, feed_brasil=grown)
+    mart = IncrementalMart(spark, paths, f"{scratch_dir}/incremental_grown")
+    before, applied = rows(mart.refresh()), len(mart.journal())
+    raw.where(late).write.mode("append").parquet(grown)
+    after = rows(mart.refresh())
+    full = rows(SpotsPipeline(spark, given, TableStore(spark, f"{scratch_dir}/full_grown")).mart())
+    assert compare.diff_bags(after, full) is None and compare.diff_bags(before, full) is not None
+    assert len(mart.journal()) == applied + 1
+    mart.refresh()
+    assert len(mart.journal()) == applied + 1
+
+
 def test_edited_dictionaries_reach_the_table(spark, scratch_dir):
     folder, copy = data_dir("sf0.001"), f"{scratch_dir}/edited_names"
     paths = FeedPaths.in_folder(folder)

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import dataclasses
+
 import compare
 from pyspark.sql import functions as F
 
 from conftest import data_dir
 from spotwise import schemas
+from spotwise.operators import reconcile, staging
+from spotwise.operators.unify import unify_markets
 from spotwise.plans import jobs
 from spotwise.sources.feeds import FeedPaths
 from spotwise.sources.tables import TableStore
 from spotwise.streaming import feeds as streams
+from spotwise.streaming import retractions
 
 
 def test_registered_streams_equal_batch_jobs(spark):
@@ -69,3 +74,50 @@ def test_stop_restart_and_late_rows(spark, scratch_dir):
     assert compare.diff_bags(compare.spark_rows(again), compare.spark_rows(audit)) is None
     assert audit.columns == ["mercado", "previous", "newest", "previous_spots", "confirmed", "aged_out", "retracted", "new_spots"]
     assert set(schemas.names(schemas.MART)) == set(mart.columns)
+
+
+def retracted_between(rows):
+    """Spots of each delivery that the market's next one lacks, but for its first day."""
+    expected = set()
+    for market in {r.mercado for r in rows}:
+        held = {}
+        for r in rows:
+            if r.mercado == market:
+                held.setdefault(r.archivo_fuente, set()).add((r.fecha_emision, r.hora_emision, r.canal_raw, r.marca_raw, r.version_key, r.duration_key))
+        order = sorted(held)
+        for previous, newest in zip(order, order[1:]):
+            first_day = min(s[0] for s in held[previous] if s[0])
+            expected |= {(market, previous, newest, *s) for s in held[previous] - held[newest] if s[0] != first_day}
+    return expected
+
+
+def test_retraction_alerts_follow_late_rows_and_a_restart(spark, scratch_dir):
+    given = FeedPaths.in_folder(data_dir("sf0.001"))
+    source, root = f"{scratch_dir}/watched", f"{scratch_dir}/watch_state"
+    paths = dataclasses.replace(given, feed_brasil=f"{source}/feed_brasil", feed_mexico=f"{source}/feed_mexico")
+    target = {"BRASIL": paths.feed_brasil, "MEXICO": paths.feed_mexico}
+    raws = {m: given.raw(spark, m) for m in target}
+
+    def standing():
+        landing = streams.StreamLanding(spark, paths, root, max_files_per_trigger=1)
+        retractions.watch_retractions(landing, f"{root}/retractions")
+        found = [tuple(r) for r in retractions.standing_alerts(spark, f"{root}/retractions").collect()]
+        arrived = [staging.stage(spark.read.schema(raws[m].schema).parquet(target[m]), m, None, dedup=False) for m in target]
+        assert len(found) == len(set(found)) and set(found) == retracted_between(reconcile.with_spot_key(unify_markets(*arrived)).collect())
+        return set(found)
+
+    # A delivery from the middle and a third of all other rows arrive late.
+    late = {}
+    for m, raw in raws.items():
+        ids = sorted(r[0] for r in raw.select("archivo_fuente").distinct().collect())
+        late[m] = (F.col("archivo_fuente") == ids[1]) | (F.xxhash64(*raw.columns) % 3 == 0)
+        raw.where(~late[m]).repartition(2).write.parquet(target[m])
+    early = standing()
+    for m, raw in raws.items():
+        raw.where(late[m]).write.mode("append").parquet(target[m])
+    settled = standing()
+    assert early - settled and settled - early
+    given_out = spark.read.schema(retractions.ALERTS).parquet(f"{root}/retractions/alerts")
+    assert given_out.where("given < 0").count() > 0
+    count = given_out.count()
+    assert standing() == settled and spark.read.parquet(f"{root}/retractions/alerts").count() == count
