@@ -28,8 +28,16 @@ from spotwise.llm.texts import cut_lineage, let, read_texts
 MIN_WORDS = 5
 
 
+def _trimmed(line: Column) -> Column:
+    return F.lower(F.btrim(line, F.lit(" \t\r")))
+
+
+def _split(trimmed: Column) -> Column:
+    return F.array_remove(F.split(trimmed, " "), "")
+
+
 def _words(line: Column) -> Column:
-    return F.array_remove(F.split(F.lower(F.btrim(line, F.lit(" \t\r"))), " "), "")
+    return _split(_trimmed(line))
 
 
 def _half_keys(words: Column, count: Column) -> list[Column]:
@@ -86,11 +94,11 @@ def _near_earlier(texts: DataFrame, distinct: DataFrame) -> DataFrame:
         .select(
             "w.of.line_key",
             F.struct("doc_id", "row_key", "w.of.line_no").alias("place"),
-            # The first entry names the halves shared with other lines, the words follow.
+            # One letter names the halves shared with other lines, the line follows. As text
+            # it takes a fraction of what its words would take.
             F.concat(
-                F.array(F.concat(F.when(F.col("w.of.head"), "head").otherwise(""), F.when(F.col("w.of.tail"), "tail").otherwise(""))),
-                _words(F.col("w.line")),
-            ).alias("words"),
+                F.when(F.col("w.of.head") & F.col("w.of.tail"), "b").when(F.col("w.of.head"), "h").otherwise("t"), _trimmed(F.col("w.line"))
+            ).alias("line"),
         )
         # Every use below reads the same three columns of this one exchange.
         .repartition("line_key")
@@ -101,10 +109,10 @@ def _near_earlier(texts: DataFrame, distinct: DataFrame) -> DataFrame:
     before = here.rowsBetween(Window.unboundedPreceding, -1)
     upto = here.rowsBetween(Window.unboundedPreceding, 0)
     shifted = F.xxhash64(F.col("at") - 1, "word")
-    words = F.slice("words", 2, F.size("words"))
+    words = _split(F.substr("line", F.lit(2)))
     left_out = (
         lines.withColumn("copy", F.monotonically_increasing_id())
-        .select("line_key", "place", "copy", F.get("words", F.lit(0)).alias("halves"), F.posexplode(words).alias("at", "word"))
+        .select("line_key", "place", "copy", F.left("line", F.lit(1)).alias("halves"), F.posexplode(words).alias("at", "word"))
         .select(
             "line_key",
             "place",
@@ -118,14 +126,14 @@ def _near_earlier(texts: DataFrame, distinct: DataFrame) -> DataFrame:
             .alias("variant"),
         )
         # Behind a shared first half or before a shared last half: the edit is nowhere else.
-        .filter("halves LIKE 'head%' AND at >= floor(n_words / 2) OR halves LIKE '%tail' AND at < n_words - floor(n_words / 2)")
+        .filter("halves IN ('h', 'b') AND at >= floor(n_words / 2) OR halves IN ('t', 'b') AND at < n_words - floor(n_words / 2)")
         .drop("halves")
     )
     whole = lines.select(
         "line_key",
         "place",
         F.lit(-1).alias("at"),
-        (F.size("words") - 1).cast("long").alias("n_words"),
+        F.size(words).cast("long").alias("n_words"),
         F.aggregate(F.transform(words, lambda w, i: F.xxhash64(i, w)), F.lit(0).cast("long"), lambda x, h: x.bitwiseXOR(h)).alias("variant"),
     )
     variants = left_out.union(whole)
@@ -157,7 +165,7 @@ def _near_earlier(texts: DataFrame, distinct: DataFrame) -> DataFrame:
     return (
         matches.join(lines, ["line_key", "place"])
         .join(partners, ["partner_key", "partner_place"])
-        .filter(_one_edit_apart(words, F.slice("partner", 2, F.size("partner"))))
+        .filter(_one_edit_apart(words, _split(F.substr("partner", F.lit(2)))))
         .select("line_key")
         .distinct()
     )

@@ -31,37 +31,76 @@ SEQUENCE = 4096
 UNIT = 16
 END_OF_TEXT = 2
 BLOCK_ROWS = 100_000
-CACHED_WORDS = 400_000
+CACHED_WORDS = 600_000
 
 
 class WordTokenizer:
     """Token ids of whole texts by a tokenizer that never joins text across blanks, so
-    that each distinct word between blanks is encoded once and then looked up."""
+    that each distinct word between blanks is encoded once and then looked up.
+
+    Many new words are encoded as one text with a special token between them, which costs
+    far less than a call for each. Where the tokenizer ignores letter case, or always parts
+    a full stop or comma from the word before it, words are folded that way first, which
+    leaves fewer to encode.
+    """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, np.ndarray] = {}
+        special = {i: t.content for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special}
+        self.special = sorted(special.values())
+        self.between, self.between_text = next(iter(special.items()), (None, None))
+        ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
+        self.ignores_case = ids("QUEEN") == ids("queen")
+        self.parts_stops = all(ids(f"queen{stop}") == ids("queen") + ids(stop) for stop in ".,")
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.ids, self.starts = np.zeros(0, dtype="<u4"), np.zeros(1, dtype=np.int64)
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and how many each has."""
+        whole = " ".join(words)
+        if self.between is not None and not any(token in whole for token in self.special):
+            texts = [self.between_text.join(words[i : i + 20]) for i in range(0, len(words), 20)]
+            found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+            ids = np.concatenate([np.array([*f.ids, self.between], dtype="<u4") for f in found])
+            ends = np.flatnonzero(ids == self.between)
+            if len(ends) == len(words):
+                return ids[ids != self.between], np.diff(ends, prepend=-1) - 1
+        found = [f.ids for f in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return np.array([i for ids in found for i in ids], dtype="<u4"), np.array([len(ids) for ids in found])
+
+    def _words(self, texts: list[str]) -> pa.Array:
+        joined = pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " ")
+        # Special tokens count only in their own letter case.
+        lowered = pc.ascii_lower(joined) if self.ignores_case else joined
+        if self.ignores_case and not any(pc.any(pc.match_substring(lowered, token.lower())).as_py() for token in self.special):
+            joined = lowered
+        if self.parts_stops:
+            # Not after a capital: lower-casing one can leave a mark that joins the stop.
+            joined = pc.replace_substring_regex(joined, r"(\p{Ll})([.,]) ", r"\1 \2 ")
+        return pc.split_pattern(joined, " ")
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        words = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " "), " ")
+        words = self._words(texts)
         coded = words.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
         missing = [w for w in distinct if w not in self.known]
         if len(self.known) + len(missing) > CACHED_WORDS:
-            self.known.clear()
+            self._forget()
             missing = distinct
-        for start in range(0, len(missing), 10_000):
-            part = missing[start : start + 10_000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                self.known[word] = np.array(found.ids, dtype="<u4")
-        ids = [self.known[w] for w in distinct]
-        lengths = np.array([len(i) for i in ids], dtype=np.int64)
-        flat, starts = np.concatenate([*ids, np.zeros(0, "<u4")]), np.cumsum(lengths) - lengths
-        used = coded.indices.to_numpy()
-        ends = np.concatenate([[0], np.cumsum(lengths[used])])
-        tokens = flat[np.repeat(starts[used] - ends[:-1], lengths[used]) + np.arange(ends[-1])]
+        if missing:
+            ids, lengths = self._encode_words(missing)
+            self.known.update(zip(missing, range(len(self.known), len(self.known) + len(missing))))
+            self.ids = np.concatenate([self.ids, ids])
+            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
+        used = np.array([self.known[w] for w in distinct], dtype=np.int64)[coded.indices.to_numpy()]
+        lengths = self.starts[used + 1] - self.starts[used]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        tokens = self.ids[np.repeat(self.starts[used] - ends[:-1], lengths) + np.arange(ends[-1])]
         cuts = ends[words.offsets.to_numpy()]
         return [tokens[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
 

@@ -7,13 +7,16 @@ import hashlib
 import os
 import random
 import sys
+import zlib
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 sys.path.insert(0, str(Path(__file__).parent))
 import brute
+from spotwise.llm import packing
 from spotwise.llm.chunk_dedup import dedup_chunks
 from spotwise.llm.decontamination import find_passages
 from spotwise.llm.fingerprints import fingerprint, likeness
@@ -207,14 +210,27 @@ def test_packing(docs, rows, empty):
         sequences[p.sequence_id] = p.offset + p.length
     assert max(sequences.values()) <= 4096
     for doc_id, text in rows:
-        own = sum(p.length for p in pieces if p.doc_id == doc_id)
-        assert own == len(tokenizer.encode(text or "", add_special_tokens=False).ids) + 1
+        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], dtype="<u4")
+        own = sorted((p for p in pieces if p.doc_id == doc_id), key=lambda p: p.start)
+        assert [p.start for p in own] == [sum(p.length for p in own[:i]) for i in range(len(own))]
+        assert [p.ids_crc32 for p in own] == [zlib.crc32(ids[p.start : p.start + p.length].tobytes()) for p in own]
+        assert sum(p.length for p in own) == len(ids) == own[0].doc_tokens
     assert pack_documents(empty, path).count() == 0
 
 
-def test_patterns_use_up_the_histogram():
-    import numpy as np
+def test_words_known_and_new_have_the_tokenizers_ids(monkeypatch):
+    pytest.importorskip("tokenizers")
+    monkeypatch.setattr(packing, "CACHED_WORDS", 400)
+    words = packing.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    rng = random.Random(5)
+    texts = ["", " ", "<|endoftext|> a <|ENDOFTEXT|>", "don't. 'S o.k., ok.. a., b", "\u0130. \u03a3. E\u0301. 1. 2,", "x" * 5_000, "a.\nb,\n\nc."]
+    texts += ["".join(rng.choices("aB.,' \n\t1é\u0301<|>\u03a3\u0130 -", k=rng.randint(1, 40))) for _ in range(3_000)]
+    for group in (texts[:3], texts[3:], texts[::-1][:1_000], texts):
+        expected = words.tokenizer.encode_batch_fast(group, add_special_tokens=False)
+        assert [ids.tolist() for ids in words.encode(group)] == [e.ids for e in expected]
+
 
+def test_patterns_use_up_the_histogram():
     counts = np.random.default_rng(1).integers(0, 50, 65)
     counts[0] = 0
     used = np.zeros_like(counts)
