@@ -8,13 +8,15 @@ that reach the bound are kept, and an alignment confined to the band decides.
 
 Items are probed in overlapping windows of two widths. Those of 60 bytes start every 10
 bytes, so that any excerpt of 69 bytes is found, with up to three edits in a window. Those
-of 100 bytes find passages whose edits stand close together. Case and the kind of white
-space do not matter.
+of 100 bytes find passages whose edits stand close together. Items under 24 bytes are too
+short for edits and must occur exactly, those under 12 bytes as words of their own. Case and
+the kind of white space do not matter.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -44,6 +46,8 @@ def plain_bytes(text: str) -> bytes:
 
 
 _BLANKS = bytes(32 if b < 33 else b for b in range(256))
+# No letter or digit right before and after.
+_APART = rb"(?<![0-9a-z\x80-\xff])", rb"(?![0-9a-z\x80-\xff])"
 
 
 def _grams(data: np.ndarray) -> np.ndarray:
@@ -76,19 +80,21 @@ class Probes:
     """The q-grams of a block of benchmark items, ready to be looked up."""
 
     def __init__(self, items: list[tuple[object, str]]):
-        self.items, self.texts = [], []
+        self.items, self.texts, self.short = [], [], []
         for item, text in items:
             data = plain_bytes(text)
+            if len(data) < GRAM and data.strip():
+                self.short.append((item, re.compile(_APART[0] + re.escape(data) + _APART[1])))
             probes = set()
             for width, stride in WINDOWS:
                 last = max(0, len(data) - width)
                 probes |= {data[start : start + width] for start in (*range(0, last, stride), last)}
             for probe in probes:
-                if len(probe) >= 2 * GRAM:
+                if len(probe) >= GRAM:
                     self.items.append(item)
                     self.texts.append(probe)
         lengths = np.array([len(t) for t in self.texts], dtype=np.int64)
-        self.edits = np.floor(lengths * EDIT_RATE).astype(np.int64)
+        self.edits = np.where(lengths < 2 * GRAM, 0, np.floor(lengths * EDIT_RATE)).astype(np.int64)
         self.least = np.maximum(1, lengths + 1 - GRAM * (self.edits + 1))
         found = [_grams(np.frombuffer(t, dtype=np.uint8)) for t in self.texts]
         grams = np.concatenate(found) if found else np.zeros(0, np.uint64)
@@ -102,6 +108,11 @@ class Probes:
     def search(self, texts: list[str]) -> Iterator[tuple[int, object, int, int, int]]:
         """Row number, item, start, end and edits of each occurrence of a probe."""
         encoded = [plain_bytes(t) for t in texts]
+        for item, pattern in self.short:
+            for row, text in enumerate(encoded):
+                if found := pattern.search(text):
+                    first, last = (len(text[:end].decode("utf-8", "ignore")) for end in found.span())
+                    yield row, item, first, last, 0
         data = b"\n".join([*encoded, b"\n" * GRAM])
         if not len(self.grams):
             return
@@ -150,7 +161,6 @@ def find_passages(
     points, end exclusive, exact to the edits allowed), passages (windows of the item
     that were found) and edits (the fewest in one of them).
 
-    Items shorter than 24 bytes have too few q-grams for the bound and are not searched.
     Missing texts count as empty, items that repeat an id are one item, and an empty
     benchmark or table of documents gives no rows.
     """

@@ -18,6 +18,7 @@ from spotwise.llm.ngram_join import join_similar
 from spotwise.llm.packing import pack_documents
 from spotwise.llm.personal_data import KINDS, find_personal_data, spans_text
 from spotwise.llm.suffix_dedup import dedup_substrings
+from spotwise.llm.texts import cut_lineage
 from spotwise.llm.toxicity import fit_toxicity, score_toxicity
 from spotwise.llm.vector_dedup import link_vectors
 from spotwise.session import checkpoint_dir
@@ -66,10 +67,12 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
         "capture_id",
         "target_uri",
     )
+    captures = cut_lineage(captures)
     originals = captures.select(F.col("capture_id").alias("refers"), F.col("page_id").alias("refers_to"))
-    return captures.join(originals, "refers", "left").select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "target_uri"
-    )
+    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "target_uri"]
+    # Responses refer to nothing, so only revisits have to find their original.
+    revisits = captures.filter("refers IS NOT NULL").join(originals, "refers", "left").select(columns)
+    return revisits.unionByName(captures.filter("refers IS NULL").withColumn("refers_to", F.lit(None).cast(page_type)).select(columns))
 
 
 def deduplicated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:

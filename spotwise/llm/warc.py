@@ -35,9 +35,13 @@ def _record_id(role: str) -> Column:
     return F.concat(F.lit("<urn:uuid:"), F.regexp_replace(digest, "^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5"), F.lit(">"))
 
 
+def _now() -> Column:
+    return F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+
+
 def _record(record_type: str | Column, record_id: Column, headers: list[Column], block: Column) -> Column:
     lines = [F.lit("WARC/1.1"), F.concat(F.lit("WARC-Type: "), F.lit(record_type) if isinstance(record_type, str) else record_type),
-             F.concat(F.lit("WARC-Record-ID: "), record_id), *headers, F.concat(F.lit("Content-Length: "), F.octet_length(block))]
+             F.concat(F.lit("WARC-Record-ID: "), record_id), F.concat(F.lit("WARC-Date: "), _now()), *headers, F.concat(F.lit("Content-Length: "), F.octet_length(block))]
     return F.concat(F.concat_ws("\r\n", *lines), F.lit(END), block)
 
 
@@ -46,7 +50,7 @@ def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", ur
 
     Of pages with equal payloads of at least 100 bytes, the one with the smallest id is
     written as a response and the others as revisits of it. A missing payload counts as
-    empty, and a missing address is left out of the record. Blanks and control characters
+    empty, and a missing address or id is left out of the record. Blanks and control characters
     in an address are written percent-encoded. Exact repeats of a page are one capture.
     """
     named = pages.select(F.col(id_column).alias("page_id"), F.col(url_column).alias("url"), F.coalesce(F.col(html_column), F.lit("")).alias("html"))
@@ -79,7 +83,7 @@ def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", ur
         ),
         _record("request", _record_id("request"), [target, concurrent, F.lit("Content-Type: application/http; msgtype=request")], F.coalesce(ask, F.lit(END))),
         _record("metadata", _record_id("metadata"), [target, concurrent, F.lit("Content-Type: application/warc-fields")],
-                F.concat(F.lit("page-id: "), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit("\r\n"))),
+                F.coalesce(F.concat(F.lit("page-id: "), F.col("page_id").cast("string"), F.lit("\r\n")), F.lit(""))),
     )).alias("value"))
     records.write.option("lineSep", END).option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder)
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 import sys
 import zlib
 from pathlib import Path
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 sys.path.insert(0, str(Path(__file__).parent))
 import brute
-from spotwise.llm import packing
+from spotwise.llm import packing, queries
 from spotwise.llm.chunk_dedup import dedup_chunks
 from spotwise.llm.decontamination import find_passages
 from spotwise.llm.fingerprints import fingerprint, likeness
@@ -156,6 +157,19 @@ def test_passages(spark, empty):
     assert find_passages(empty, benchmark).count() == find_passages(docs, benchmark.limit(0)).count() == 0
 
 
+def test_items_too_short_for_edits(spark):
+    texts = ["Q: What is 12\ttimes 12? A: 144", "what is 12 times 13?", "Ja, 144.", "1440 or a144", "\u00f1144", "yes", "an eye-opener: YES", None]
+    items = {1: "What is 12 times 12?", 2: "144", 3: "yes", 4: " ", 5: "", 6: "or", 7: "z", 8: "times 12? a:"}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = find_passages(docs, spark.createDataFrame(list(items.items()), "item_id bigint, text string")).collect()
+    spaced = [(t or "").lower().replace("\t", " ") for t in texts]
+    alone = lambda item, text: re.search(rf"(?<!\w){re.escape(item)}(?!\w)", text)
+    expected = {(d, i) for d, text in enumerate(spaced) for i, item in items.items()
+                if item.strip() and (item.lower() in text if len(item) >= 12 else alone(item, text))}
+    assert {(r.doc_id, r.item_id) for r in found} == expected == {(0, 1), (0, 2), (0, 8), (2, 2), (3, 6), (5, 3), (6, 3)}
+    assert all(texts[r.doc_id][r.start : r.end].lower().replace("\t", " ") == items[r.item_id].lower() for r in found)
+
+
 def test_short_excerpts_of_items(spark):
     rng = random.Random(8)
     item = prose(rng, 60).replace("\n", " ")[:300]
@@ -251,3 +265,12 @@ def test_archives(spark, scratch_dir):
     assert found[2].response.record_type == "revisit" and found[2].response.refers_to == found[1].capture_id
     assert found[2].response.payload_digest == hashlib.sha256(html.encode()).hexdigest() and found[2].response.payload_bytes == len(html.encode())
     assert found[5].response.record_type == "response" and all(r.request for r in found.values())
+
+
+def test_archived_pages(spark, scratch_dir):
+    long = "<p>" + "x" * 100
+    pages = [(3, "u", long), (1, "v", long), (2, "w", long), (None, "n", "short"), (4, "w", "short"), (5, None, None)]
+    spark.createDataFrame(pages, "page_id bigint, url string, html string").write.parquet(f"{scratch_dir}/web/pages.parquet")
+    found = {r.page_id: (r.payload_bytes, r.record_type, r.refers_to) for r in queries.archived_pages(spark, f"{scratch_dir}/web").collect()}
+    assert found == {1: (103, "response", None), 2: (103, "revisit", 1), 3: (103, "revisit", 1), None: (5, "response", None),
+                     4: (5, "response", None), 5: (0, "response", None)}
