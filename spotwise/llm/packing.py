@@ -54,9 +54,10 @@ class WordTokenizer:
         ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
         self.ignores_case = ids("QUEEN") == ids("queen")
         self.parts_stops = all(ids(f"queen{stop}") == ids("queen") + ids(stop) for stop in ".,")
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Free the memory that known words take."""
         self.known: dict[str, int] = {}
         self.ids, self.starts = np.zeros(0, dtype="<u4"), np.zeros(1, dtype=np.int64)
 
@@ -90,7 +91,7 @@ class WordTokenizer:
         distinct = coded.dictionary.to_pylist()
         missing = [w for w in distinct if w not in self.known]
         if len(self.known) + len(missing) > CACHED_WORDS:
-            self._forget()
+            self.forget()
             missing = distinct
         if missing:
             ids, lengths = self._encode_words(missing)
@@ -107,7 +108,7 @@ class WordTokenizer:
 
 @lru_cache(maxsize=1)
 def _tokenizer(path: str) -> WordTokenizer:
-    """One tokenizer for all tasks of a worker, which share the words it knows."""
+    """One tokenizer for all tasks of a worker. It outlives them; their words do not."""
     return WordTokenizer(path)
 
 
@@ -115,20 +116,23 @@ def _pieces(texts: DataFrame, tokenizer_path: str, length: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = _tokenizer(tokenizer_path)
-        for batch, rows in pieces(batches):
-            found = []
-            for row, ids in enumerate(tokenizer.encode(rows)):
-                ids = np.append(ids, np.array([END_OF_TEXT], dtype="<u4"))
-                found += [
-                    (row, start, len(part), zlib.crc32(part.tobytes()), len(ids))
-                    for start in range(0, len(ids), length)
-                    for part in [ids[start : start + length]]
-                ]
-            columns = [pa.array(c, pa.int64()) for c in zip(*found, strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("row_key").take(columns[0]), batch.column("doc_id").take(columns[0]), *columns[1:]],
-                names=["row_key", "doc_id", "start", "length", "ids_crc32", "doc_tokens"],
-            )
+        try:
+            for batch, rows in pieces(batches):
+                found = []
+                for row, ids in enumerate(tokenizer.encode(rows)):
+                    ids = np.append(ids, np.array([END_OF_TEXT], dtype="<u4"))
+                    found += [
+                        (row, start, len(part), zlib.crc32(part.tobytes()), len(ids))
+                        for start in range(0, len(ids), length)
+                        for part in [ids[start : start + length]]
+                    ]
+                columns = [pa.array(c, pa.int64()) for c in zip(*found, strict=True)]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("row_key").take(columns[0]), batch.column("doc_id").take(columns[0]), *columns[1:]],
+                    names=["row_key", "doc_id", "start", "length", "ids_crc32", "doc_tokens"],
+                )
+        finally:
+            tokenizer.forget()
 
     kind = texts.schema["doc_id"].dataType.simpleString()
     return texts.mapInArrow(
