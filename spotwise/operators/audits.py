@@ -452,14 +452,14 @@ def lookup_key_conflicts(ref_canales: DataFrame, ref_marcas: DataFrame) -> DataF
             F.count(F.lit(1)).alias("entries")
         )
         raw = F.col("raw_name")
-        blank = raw.isNotNull() & (F.regexp_replace(raw, r"^\s+|\s+$", "") == "")
+        blank = raw.isNotNull() & (~raw.rlike(r"(?U)\S"))
         null_key = raw.isNull() | (F.col("mercado").isNull() if kind == "channel" else F.lit(False))
         found = F.filter(
             F.array(
                 F.when(F.col("entries") > 1, F.lit("repeated_key")),
                 F.when(null_key, F.lit("null_key")),
                 F.when(blank, F.lit("blank_key")),
-                F.when(~blank & raw.rlike(r"^\s|\s$"), F.lit("untrimmed_key")),
+                F.when(~blank & raw.rlike(r"(?U)^\s|\s\z"), F.lit("untrimmed_key")),
             ),
             lambda x: x.isNotNull(),
         )

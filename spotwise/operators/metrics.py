@@ -285,21 +285,20 @@ def concentration(df: DataFrame, member: str, by_spend: bool) -> DataFrame:
 
 
 def unit_cost_profile(df: DataFrame, dim: str, baseline: str, ratio_name: str) -> DataFrame:
-    """Volume, spend and cost per spot per member, and the ratio to the baseline member."""
+    """Volume, spend and cost per spot per member, and the ratio to the baseline member.
+    The dimension has few members, so one window over them gives totals and baseline."""
     grouped = df.groupBy(dim).agg(rows().alias("spots"), spend().alias("spend"))
-    totals = grouped.agg(F.sum("spots").alias("n"), money_sum("spend").alias("s"))
-    total_spots = totals.select("n").scalar()
-    total_spend = totals.select("s").scalar()
+    members = Window.partitionBy()
     cps = F.try_divide(F.col("spend"), F.col("spots"))
-    base = grouped.where(F.col(dim) == baseline).select(F.try_divide(F.col("spend"), F.col("spots"))).scalar()
+    total_spend = F.sum(F.col("spend").cast("decimal(38,10)")).over(members).cast("double")
     return grouped.select(
         dim,
         "spots",
         "spend",
-        F.try_divide(F.col("spots"), total_spots).alias("spot_share"),
+        F.try_divide(F.col("spots"), F.sum("spots").over(members)).alias("spot_share"),
         F.try_divide(F.col("spend"), total_spend).alias("spend_share"),
         cps.alias("cost_per_spot"),
-        F.try_divide(cps, base).alias(ratio_name),
+        F.try_divide(cps, F.max(F.when(F.col(dim) == baseline, cps)).over(members)).alias(ratio_name),
     )
 
 

@@ -85,3 +85,24 @@ def test_concentration(spots):
     shares = [[v for v in r.asDict().values() if isinstance(v, float)] for r in sectors if r.sector]
     assert [r.sector for r in sectors if r.sector] == ["S2", "S1"]
     assert 200 / 350 in shares[0] and 150 / 350 in shares[1] and 1.0 in [round(v, 12) for v in shares[1]]
+    assert found(metrics.concentration(spots, "grupo_canal", by_spend=False)) == {(1, "G1", 3, 0.6, 0.6)}
+    assert metrics.concentration(spots.limit(0), "sector", by_spend=True).count() == 0
+
+
+def test_unit_cost_of_the_top_brands(spots):
+    assert found(metrics.unit_cost_top_brands(spots)) >= {
+        (1, "B", 2, 200.0, 0.4, 200 / 350, 100.0, 100 / 70), (2, "A", 2, 150.0, 0.4, 150 / 350, 75.0, 75 / 70)}
+    assert found(metrics.cost_coverage(spots)) == {("BRASIL", 3, 2, 2 / 3, 250.0, 300.0, 250 / 300), ("MEXICO", 2, 0, 0.0, None, 50.0, None)}
+
+
+def test_unit_cost_without_the_baseline_member(spots):
+    radio = metrics.unit_cost_by_medium(spots.where("medio = 'RADIO_FM'")).first()
+    assert (radio.spot_share, radio.spend_share, radio.cost_per_spot, radio.ratio_to_cable) == (1.0, 1.0, 100.0, None)
+    assert metrics.unit_cost_by_medium(spots.limit(0)).count() == 0
+
+
+def test_airtime(spots):
+    prices = {(r.fecha_emision.day, r.medio, r.spots, r.aired_seconds, r.real_spend) for r in metrics.price_per_second(spots).collect()}
+    assert prices == {(1, "TELEVISION_CABLE", 1, 15, 100.0), (3, "RADIO_FM", 1, 30, 150.0)}
+    voice = {(r.mercado, r.sector, r.marca_comercial, r.aired_seconds, r.share_of_voice) for r in metrics.share_of_voice(spots).collect()}
+    assert voice == {("BRASIL", "S1", "A", 31, 1.0), ("BRASIL", "S2", "B", 30, 1.0), ("MEXICO", "S2", "B", None, None), ("MEXICO", None, None, 31, 1.0)}

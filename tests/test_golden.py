@@ -121,6 +121,59 @@ def test_quality_and_dashboard(spark, golden):
     }
 
 
+def found(df, *columns):
+    return {tuple(r) for r in (df.select(*columns) if columns else df).collect()}
+
+
+def test_provider_audits(spark, golden):
+    assert found(jobs.provider_audit(spark, golden)) == {
+        ("BRASIL", "20240831", 1, 2, 0.5), ("BRASIL", "20240901", 0, 6, 0.0),
+        ("MEXICO", "20240831", 1, 2, 0.5), ("MEXICO", "20240901", 0, 1, 0.0)}
+    assert found(jobs.retraction_by_channel_group(spark, golden)) == {
+        ("BRASIL", "ESPN", 1, 4, 0.25), ("BRASIL", None, 0, 4, 0.0), ("MEXICO", None, 1, 3, 1 / 3)}
+    assert found(jobs.latest_deliveries(spark, golden)) == {
+        ("BRASIL", "20240901", 1, 7), ("BRASIL", "20240831", 2, 3), ("MEXICO", "20240901", 1, 1), ("MEXICO", "20240831", 2, 3)}
+    assert found(jobs.reaudit_outcomes(spark, golden)) == {("BRASIL", 6, 1, 1, 8), ("MEXICO", 1, 1, 1, 3)}
+    assert found(jobs.retracted_spots(spark, golden), "mercado", "hora_emision", "canal_raw", "costo_usd_real") == {
+        ("BRASIL", "20:00:00", "ESPN2", 9000.0), ("MEXICO", "17:59:59", "RADIO TRES", None)}
+    assert found(jobs.revised_spots(spark, golden), "mercado", "hora_emision", "field", "previous_value", "newest_value") == {
+        ("BRASIL", "01:59:59", "costo_usd_real", 150.0, 300.0), ("MEXICO", "23:30:00", "segundos_truncados", 0.0, 5.0)}
+    assert found(jobs.late_reported_spots(spark, golden)) == {
+        ("BRASIL", "ESPN2", 2, 1, 0.5), ("BRASIL", "CANAL UM", 2, 1, 0.5), ("BRASIL", "RADIO ITATIAIA BH", 1, 1, 1.0),
+        ("BRASIL", "RADIO SUL FM", 1, 0, 0.0), ("MEXICO", "ESPN2", 1, 0, 0.0)}
+    assert found(jobs.delivery_history_audit(spark, golden)) == {
+        ("BRASIL", "20240830", "20240831", 1, 0, 1, 0, 3), ("BRASIL", "20240831", "20240901", 3, 1, 1, 1, 5),
+        ("MEXICO", "20240831", "20240901", 3, 1, 1, 1, 0)}
+
+
+def test_names_media_and_costs(spark, golden):
+    assert found(jobs.unmapped_names(spark, golden), "kind", "mercado", "raw_name", "spots") == {
+        ("channel", "BRASIL", "CANAL UM", 2), ("channel", "BRASIL", "RADIO ITATIAIA BH", 1), ("channel", "BRASIL", "RADIO SUL FM", 1),
+        ("channel", "MEXICO", "ESPN2", 1), ("channel", "MEXICO", "CANAL DOS", 1), ("channel", "MEXICO", "RADIO TRES", 1)}
+    assert {("BRASIL", "TC", "ESPN2", "TELEVISION_CABLE", 7), ("BRASIL", "RD", "RADIO ITATIAIA BH", "RADIO_AM", 1)} < found(jobs.classify_media(spark, golden))
+    assert found(jobs.imputation_levels(spark, golden)) == {
+        ("BRASIL", "TELEVISION_CABLE", 1, 4, 3), ("BRASIL", "TELEVISION_ABIERTA", 1, 2, 2), ("BRASIL", "RADIO_FM", 1, 1, 1), ("BRASIL", "RADIO_AM", 3, 1, 0),
+        ("MEXICO", "TELEVISION_CABLE", 2, 1, 0), ("MEXICO", "TELEVISION_ABIERTA", 2, 1, 0), ("MEXICO", "RADIO_AM", 3, 1, 0)}
+
+
+def test_dirty_rows_and_dictionaries(spark, scratch_dir):
+    """Made-up faults: impossible dates, a spot restated with an empty version and another
+    offset, and dictionary keys that repeat or cannot match."""
+    folder = f"{scratch_dir}/dirty"
+    feed = [brasil("", "20240901", *when, "TC", "C", 1.0) for when in (("31/02/2024", "10:00:00"), ("26/08/2024", "25:00:00"), ("26/08/2024", "10:00:00"))]
+    restated = [mexico("20240901", f"2024-08-26 10:00:00 {offset}", "Radio - AM", "R", version, 0) for offset, version in (("-06:00", None), ("-06:00", ""), ("-05:00", ""))]
+    channels = [("A", "BRASIL", "a", "g"), ("A", "BRASIL", "b", "g"), ("A", "MEXICO", "a", "g"), ("B\u00a0", "BRASIL", "b", "g"), ("\u00a0 ", "BRASIL", "c", "g"), ("C", None, "c", "g")]
+    tables = {"feed_brasil": (feed, schemas.FEED_BRASIL), "feed_mexico": (restated, schemas.FEED_MEXICO), "feed_lines": ([], schemas.FEED_LINES),
+              "ref_canales": (channels, schemas.REF_CANALES), "ref_marcas": ([(None, "x"), ("acme", "Acme")], schemas.REF_MARCAS)}
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{folder}/{name}.parquet")
+    assert found(jobs.staging_rejects(spark, folder), "mercado", "raw_air_time") == {("BRASIL", "31/02/2024 10:00:00"), ("BRASIL", "26/08/2024 25:00:00")}
+    assert found(jobs.key_collisions(spark, folder)) == {("BRASIL", "20240901", 0, 0), ("MEXICO", "20240901", 1, 2)}
+    assert found(jobs.lookup_key_conflicts(spark, folder)) == {
+        ("channel", "BRASIL", "A", "repeated_key", 2), ("channel", "BRASIL", "B\u00a0", "untrimmed_key", 1), ("channel", "BRASIL", "\u00a0 ", "blank_key", 1),
+        ("channel", None, "C", "null_key", 1), ("brand", None, None, "null_key", 1)}
+
+
 def one_column(spark, values, dtype):
     return spark.createDataFrame([(v,) for v in values], f"v {dtype}")
 
