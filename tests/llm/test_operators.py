@@ -22,7 +22,7 @@ from spotwise.llm.chunk_dedup import dedup_chunks
 from spotwise.llm.decontamination import find_passages
 from spotwise.llm.fingerprints import fingerprint, likeness
 from spotwise.llm.line_dedup import dedup_lines
-from spotwise.llm.ngram_join import join_similar
+from spotwise.llm.ngram_join import common_prefixes, join_similar
 from spotwise.llm.packing import fill_patterns, pack_documents
 from spotwise.llm.personal_data import find_personal_data, spans_text
 from spotwise.llm.suffix_dedup import dedup_substrings
@@ -124,6 +124,25 @@ def test_large_group_of_near_copies(spark):
     assert {r.class_id for r in join_similar(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()} == {0}
 
 
+def test_prefixes_are_shortened_for_barely_similar_pairs(spark):
+    """Each text has a partner with one run of words replaced: 200 pairs at 0.8 to 0.82."""
+    rng = random.Random(21)
+    rows = []
+    for pair in range(200):
+        words = [f"w{rng.randrange(10**9)}" for _ in range(204)]
+        rows += [(2 * pair, " ".join(words)), (2 * pair + 1, " ".join([*words[:90], *(f"x{pair}y{i}" for i in range(17)), *words[107:]]))]
+    kept = brute.similar_classes(rows)
+    assert sum(d != c for d, c in kept.items()) == 200
+    found = {r.doc_id: r.class_id for r in join_similar(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert sum(found[d] == c for d, c in kept.items()) >= 0.99 * len(rows)
+
+
+def test_common_prefixes():
+    one = np.array([[[1, 2, 3], [4, 5, 6]], [[1, 2, 3], [4, 5, 6]]])
+    other = np.array([[[1, 0, 3], [4, 5, 0]], [[0, 2, 3], [0, 5, 6]]])
+    assert common_prefixes(one, other).tolist() == [2, 0]
+
+
 def test_every_near_text_counts(spark, docs, rows):
     assert {r.doc_id: r.n_links for r in join_similar(docs).collect()} == brute.near_texts(rows)
     rng = random.Random(12)
