@@ -12,12 +12,18 @@ distance, so suffixes are dealt out by anchor, and anchors that occur once need
 sorting. The windows that share an anchor make its context. Equal contexts collapse to
 the earliest before anything is dealt out, so a passage copied into a third of all
 documents is sorted once.
+
+A short phrase can stand in very many different contexts. Such an anchor is split before
+sorting. Equal windows have it at the same distance, so windows are dealt out by ranges of
+that distance and by the bytes that all windows of a range share. What is still too common
+is split again, by narrower ranges, down to single windows.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +37,11 @@ WINDOW = 100
 GRAM = 32
 SHALLOW = 32
 POOL_BYTES = 16 << 20
-_PLACE_BITS = 28
+# Anchors with more places than this are split, by ever narrower ranges of distances.
+PLACES_PER_TASK = 100_000
+RANGE_WIDTHS = (35, 12, 4, 1)
+# Places in a piece of text; a string cannot be longer.
+_PLACE_BITS = 32
 
 
 def anchors(encoded: list[bytes]) -> tuple[np.ndarray, ...]:
@@ -163,6 +173,49 @@ def _repeated_windows(contexts: DataFrame, kind: str) -> DataFrame:
     return contexts.mapInArrow(run, "row_key bigint, start bigint, span bigint")
 
 
+def split_context(data: bytes, span: int, at: int, width: int) -> Iterator[tuple[int, int, int, int]]:
+    """The windows of a context with its anchor at ``at``, by ranges of ``width`` distances:
+    first window, number of windows, the anchor's place seen from there, and a hash of the
+    range and of the bytes that all its windows share."""
+    nearest = at - span + 1
+    for part in range(nearest // width, at // width + 1):
+        farthest = min(at, part * width + width - 1)
+        shared = at - part * width
+        digest = hashlib.blake2b(data[shared : shared + WINDOW + 1 - width] + bytes([part]), digest_size=8).digest()
+        yield at - farthest, farthest - max(nearest, part * width) + 1, farthest, int.from_bytes(digest, "big", signed=True)
+
+
+def _split_common(contexts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Contexts to sort, none of whose anchors is too common, and the windows found to be
+    repeats on the way there: row_key, start and span."""
+    columns = contexts.columns
+    to_sort, repeats = [], []
+    for width in RANGE_WIDTHS:
+
+        def split(batches: Iterator[pa.RecordBatch], width: int = width) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                rows = []
+                for row in batch.to_pylist():
+                    for first, many, at, anchor in split_context(row["bytes"], row["span"], row["at"], width):
+                        data = row["bytes"][first : first + many + WINDOW - 1]
+                        rows.append(row | {"anchor": anchor, "start": row["start"] + first, "span": many, "at": at, "bytes": data})
+                yield pa.RecordBatch.from_pylist(rows, batch.schema)
+
+        times = contexts.groupBy("anchor").agg(F.count("*").alias("times")).filter("times > 1")
+        common = F.col("times") > PLACES_PER_TASK
+        to_sort.append(contexts.join(times.filter(~common), "anchor", "left_semi"))
+        parts = cut_lineage(contexts.join(times.filter(common), "anchor", "left_semi").select(columns).mapInArrow(split, contexts.schema))
+        place = F.struct("doc_id", "row_key", "start")
+        firsts = cut_lineage(parts.groupBy("anchor", "at", "span", "bytes").agg(F.min(place).alias("first"), F.count("*").alias("copies")))
+        copied = parts.join(firsts.filter("copies > 1"), ["anchor", "at", "span", "bytes"]).filter(place != F.col("first"))
+        repeats.append(copied.select("row_key", "start", "span"))
+        contexts = firsts.select("anchor", "at", "span", "bytes", "first.*").select(columns)
+        if contexts.isEmpty():
+            break
+    # Single windows that differ have nothing left to compare.
+    return reduce(DataFrame.union, [t.select(columns) for t in to_sort]), reduce(DataFrame.union, repeats)
+
+
 def dedup_substrings(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Every document without the bytes it repeats: row_key, doc_id, text (what is left,
     as bytes), n_bytes (UTF-8, before), n_removed, n_spans (maximal removed runs) and
@@ -178,20 +231,20 @@ def dedup_substrings(docs: DataFrame, id_column: str = "doc_id", text_column: st
 
     def anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, rows in pieces(batches):
-            row, start, span, _, anchor, context = anchors([t.encode("utf-8", "replace") for t in rows])
-            at = pa.array(row)
+            row, start, span, at, anchor, context = anchors([t.encode("utf-8", "replace") for t in rows])
+            taken = pa.array(row)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(anchor.view(np.int64)), pa.array(context.view(np.int64)), batch.column("row_key").take(at), batch.column("doc_id").take(at), pa.array(start << 8 | span)],
+                [pa.array(anchor.view(np.int64)), pa.array(context.view(np.int64)), batch.column("row_key").take(taken), batch.column("doc_id").take(taken), pa.array(start << 16 | at << 8 | span)],
                 names=["anchor", "context", "row_key", "doc_id", "windows"],
             )
 
-    # A window start and a number of windows (69 at most) share a column.
+    # The first window, the anchor's distance from it and the number of windows (69 at most) share a column.
     found = texts.mapInArrow(anchor, f"anchor bigint, context bigint, row_key bigint, doc_id {kind}, windows bigint")
     repeated = found.groupBy("anchor").agg(F.count("*").alias("times")).filter("times > 1").select("anchor")
     place = F.struct("doc_id", "row_key", "windows")
     hits = cut_lineage(found.join(repeated, "anchor"))
     contexts = hits.groupBy("anchor", "context").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
-    start, span = F.shiftright("windows", 8), F.col("windows").bitwiseAND(F.lit(255))
+    start, span = F.shiftright("windows", 16), F.col("windows").bitwiseAND(F.lit(255))
     copied = (
         hits.join(contexts.filter("copies > 1"), ["anchor", "context"])
         .filter(place != F.col("first"))
@@ -206,20 +259,26 @@ def dedup_substrings(docs: DataFrame, id_column: str = "doc_id", text_column: st
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, rows in pieces(batches):
-            columns = [[], [], [], [], [], []]
+            columns = [[], [], [], [], [], [], []]
             ids, keys = batch.column("doc_id").to_pylist(), batch.column("row_key").to_pylist()
             for text, doc_id, key, wanted in zip(rows, ids, keys, batch.column("wanted").to_pylist(), strict=True):
                 data = text.encode("utf-8", "replace")
                 for w in wanted:
-                    first, many = w["windows"] >> 8, w["windows"] & 255
-                    for column, value in zip(columns, (w["anchor"], key, doc_id, first, many, data[first : first + many + WINDOW - 1]), strict=True):
+                    first, at, many = w["windows"] >> 16, w["windows"] >> 8 & 255, w["windows"] & 255
+                    for column, value in zip(columns, (w["anchor"], key, doc_id, first, many, at, data[first : first + many + WINDOW - 1]), strict=True):
                         column.append(value)
-            types = [pa.int64(), pa.int64(), batch.schema.field("doc_id").type, pa.int64(), pa.int64(), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["anchor", "row_key", "doc_id", "start", "span", "bytes"])
+            types = [pa.int64(), pa.int64(), batch.schema.field("doc_id").type, pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["anchor", "row_key", "doc_id", "start", "span", "at", "bytes"])
 
     pool = texts.join(wanted, "row_key").mapInArrow(
-        fetch, f"anchor bigint, row_key bigint, doc_id {kind}, start bigint, span bigint, bytes binary"
+        fetch, f"anchor bigint, row_key bigint, doc_id {kind}, start bigint, span bigint, at bigint, bytes binary"
     )
+    # Few anchors can be so common: each stands for more than PLACES_PER_TASK rows.
+    common = cut_lineage(hits.groupBy("anchor").agg(F.count("*").alias("places")).filter(F.col("places") > PLACES_PER_TASK).select("anchor"))
+    if not common.isEmpty():
+        pool = cut_lineage(pool)
+        to_sort, repeats = _split_common(pool.join(common, "anchor", "left_semi"))
+        pool, copied = pool.join(common, "anchor", "left_anti").unionByName(to_sort), copied.union(repeats)
     sorted_out = _repeated_windows(pool.repartition("anchor").sortWithinPartitions("anchor", "row_key", "start"), kind)
     gone = copied.union(sorted_out).groupBy("row_key").agg(F.collect_list(F.struct("start", "span")).alias("gone"))
 

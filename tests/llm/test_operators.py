@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 sys.path.insert(0, str(Path(__file__).parent))
 import brute
-from spotwise.llm import packing, queries
+from spotwise.llm import packing, queries, suffix_dedup
 from spotwise.llm.chunk_dedup import dedup_chunks
 from spotwise.llm.decontamination import find_passages
 from spotwise.llm.fingerprints import fingerprint, likeness
@@ -85,6 +85,19 @@ def test_substrings(docs, rows, empty):
     assert dedup_substrings(empty).count() == 0
 
 
+def test_substrings_around_common_phrases(spark, docs, rows, monkeypatch):
+    """Anchors are split as soon as they have three places."""
+    monkeypatch.setattr(suffix_dedup, "PLACES_PER_TASK", 2)
+    rng = random.Random(8)
+    phrase = prose(rng, 30)
+    more = [(1000 + i, f"{prose(rng, 9)} {phrase[i % 7 : 60 + i % 60]} {prose(rng, 9)}") for i in range(120)]
+    rows = [*rows[:50], *more, (None, phrase), (None, None)]
+    found = dedup_substrings(spark.createDataFrame([*rows, more[0]], "doc_id bigint, text string").repartition(3)).collect()
+    gone = brute.removed_bytes([(-1 if d is None and t else -2 if d is None else d, t) for d, t in rows])
+    assert len(found) == len(rows) + 1
+    assert {(r.doc_id, r.n_removed) for r in found} == {(None if d < 0 else d, sum(g)) for d, g in gone.items()}
+
+
 def test_substrings_of_texts_that_share_a_short_phrase(spark):
     for seed in range(4):
         rng = random.Random(seed)
