@@ -24,7 +24,7 @@ from spotwise.llm.fingerprints import fingerprint, likeness
 from spotwise.llm.line_dedup import dedup_lines
 from spotwise.llm.ngram_join import common_prefixes, join_similar
 from spotwise.llm.packing import fill_patterns, pack_documents
-from spotwise.llm.personal_data import find_personal_data, spans_text
+from spotwise.llm.personal_data import find_personal_data, known_forms, spans_text
 from spotwise.llm.suffix_dedup import dedup_substrings
 from spotwise.llm.toxicity import fit_toxicity, score_toxicity
 from spotwise.llm.warc import assemble_captures, read_archives, write_archives
@@ -150,6 +150,18 @@ def test_prefixes_are_shortened_for_barely_similar_pairs(spark):
     assert sum(found[d] == c for d, c in kept.items()) >= 0.99 * len(rows)
 
 
+def test_barely_similar_pairs_are_found_among_many_closer_ones(spark):
+    """Of 1,000 pairs, 900 differ in one word and 100 in a run of words, at 0.8 to 0.82."""
+    rng = random.Random(22)
+    rows = []
+    for pair in range(1000):
+        words = [f"w{rng.randrange(10**9)}" for _ in range(204)]
+        end = 107 if pair % 10 == 0 else 91
+        rows += [(2 * pair, " ".join(words)), (2 * pair + 1, " ".join([*words[:90], *(f"x{pair}y{i}" for i in range(end - 90)), *words[end:]]))]
+    found = {r.doc_id: r.class_id for r in join_similar(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert sum(found[2 * pair + 1] == 2 * pair for pair in range(0, 1000, 10)) >= 99
+
+
 def test_common_prefixes():
     one = np.array([[[1, 2, 3], [4, 5, 6]], [[1, 2, 3], [4, 5, 6]]])
     other = np.array([[[1, 0, 3], [4, 5, 0]], [[0, 2, 3], [0, 5, 6]]])
@@ -235,6 +247,11 @@ def test_personal_data(spark, empty):
     assert find_personal_data(empty).count() == 0
 
 
+def test_addresses_with_very_long_numbers():
+    assert known_forms("1.2.3." + "0" * 5000 + "9") == [(0, 5007, "ip")]
+    assert known_forms("1.2.3.1" + "0" * 5000) == []
+
+
 def test_toxicity_on_held_out_texts(spark, empty):
     rng = random.Random(2)
     rows = [(i, prose(rng, 60) + (" you awfulword" if i % 3 == 0 else ""), int(i % 3 == 0)) for i in range(900)]
