@@ -37,10 +37,7 @@ def preference(*leading: Column, rest: list[str]) -> list[Column]:
 
 
 def keep_first(df: DataFrame, key: list[Column | str], order: list[Column]) -> DataFrame:
-    """One row per key (NULLs equal): the first by ``order``.
-
-    ``row_number() == 1`` lets Spark insert a per-partition group limit before the
-    shuffle, so repeated rows are dropped map-side.
-    """
+    """One row per key (NULLs equal): the first by ``order``. Rows are sorted after the
+    shuffle, in partitions of bounded size."""
     w = Window.partitionBy(*key).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
