@@ -21,6 +21,7 @@ from spotwise.functions.media import classify_medium
 from spotwise.operators import reconcile, staging
 from spotwise.operators.cleaning import keep_first, preference
 from spotwise.operators.sizing import broadcast_bounded
+from spotwise.session import checkpoint_dir
 
 RAW_CHANNEL = {"BRASIL": "emisora", "MEXICO": "canal"}
 RAW_DURATION_KEY = {"BRASIL": "duracion", "MEXICO": "duracion_programada"}
@@ -334,20 +335,33 @@ def _reasons(market: str) -> Column:
     )
 
 
+def _suspects(df: DataFrame, market: str) -> DataFrame:
+    """The raw rows that can break a rule: those that do so by themselves, and all rows of
+    a key that several rows share. Keys are counted by a hash, so other rows may be among
+    them. They are few next to the feed and are written to the checkpoint folder, since the
+    steps after this one read them more than once."""
+    checkpoint_dir(df.sparkSession)
+    hashed = df.withColumn("_key", F.xxhash64(*RAW_KEY[market]))
+    shared = hashed.groupBy("_key").agg(F.count(F.lit(1)).alias("_sharing")).where("_sharing > 1")
+    alone = F.size(_reasons(market)) > 0
+    marked = hashed.withColumn("_repeats", F.lit(0)).withColumn("_alone", alone).join(shared, "_key", "left")
+    return marked.where(F.col("_alone") | F.col("_sharing").isNotNull()).select(*df.columns).checkpoint()
+
+
 def raw_violations(raw: dict[str, DataFrame]) -> DataFrame:
     """Distinct raw rows that break a staging rule, with their reasons, the number of
     raw rows that are copies of it (``copies``) and how many of those are repeats of
     their within-delivery key (``repeats``).
 
-    Exact copies collapse first in a partial aggregation, so a row copied a million
-    times crosses the shuffle once per task. The row staging keeps for each key comes
-    from a ``row_number() == 1`` limit, which Spark also applies map-side, and is
-    joined back; every other row of the key, and every extra copy of the kept one, is
-    a repeat. No step gathers all rows of one key into one task, and a skewed join
-    partition is split by adaptive execution.
+    Only suspects take part: see ``_suspects``. Exact copies collapse first in a partial
+    aggregation, so a row copied a million times crosses the shuffle once per task. The row
+    staging keeps for each key is joined back; every other row of the key, and every extra
+    copy of the kept one, is a repeat. A skewed join partition is split by adaptive
+    execution.
     """
     parts = []
     for market, df in raw.items():
+        df = _suspects(df, market)
         cols = df.columns
         key = RAW_KEY[market]
         whole = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
