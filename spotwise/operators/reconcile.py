@@ -61,18 +61,19 @@ def audit_cycle(staged: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_history(unified: DataFrame) -> DataFrame:
+def reconcile_history(unified: DataFrame, aired: DataFrame | None = None) -> DataFrame:
     """One row per spot key over all deliveries, from the latest that reports the spot.
 
     A spot is valid unless a later delivery dropped it: its delivery is the market's
     newest, or it aired on its delivery's first day, which the next one no longer covers.
-    ``unified`` is read twice, so it should be a written table. The table of deliveries
-    that is broadcast has one row per delivery.
+    ``aired`` has the same deliveries and air days and may hold repeats; without it
+    ``unified`` is read twice. The table of deliveries that is broadcast has one row per
+    delivery.
     """
     cols = schemas.names(schemas.UNIFIED)
     rest = [c for c in cols if c not in ("archivo_fuente", "updated_at")]
     order = preference(F.col("archivo_fuente").desc(), F.col("updated_at").desc_nulls_last(), rest=rest)
-    deliveries = unified.groupBy("mercado", "archivo_fuente").agg(F.min("fecha_emision").alias("first_date"))
+    deliveries = (unified if aired is None else aired).groupBy("mercado", "archivo_fuente").agg(F.min("fecha_emision").alias("first_date"))
     deliveries = deliveries.withColumn("newest", F.max("archivo_fuente").over(Window.partitionBy("mercado")))
     kept = keep_first(unified, spot_key(), order)
     flagged = kept.join(F.broadcast(deliveries), ["mercado", "archivo_fuente"], "left")

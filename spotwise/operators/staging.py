@@ -31,13 +31,21 @@ def _cycle(raw: DataFrame, n_deliveries: int | None) -> DataFrame:
     return raw if n_deliveries is None else latest_deliveries(raw, n_deliveries)
 
 
-def brasil_rows(raw: DataFrame, n_deliveries: int | None = 2, dedup: bool = True) -> DataFrame:
+def _distinct(rows: DataFrame, key: list[str], dedup: bool, by_spot: list[str] | None) -> DataFrame:
+    """``rows``, which have their air time in _date and _time, without repeats. ``by_spot``
+    deals them by air time and these columns, so that later steps per spot need no shuffle."""
+    if by_spot:
+        rows = rows.repartition("_date", "_time", *by_spot)
+    # The air time follows from the key.
+    return _dedup(rows, [*key, "_date", "_time"]) if dedup else rows
+
+
+def brasil_rows(raw: DataFrame, n_deliveries: int | None = 2, dedup: bool = True, by_spot: bool = False) -> DataFrame:
     """Staged Brazil columns plus ``fecha``, ``hora`` and ``reject_reason``.
     ``dedup=False`` keeps repeats, for callers that only need distinct spots."""
-    rows = _cycle(raw, n_deliveries)
-    rows = _dedup(rows, BRASIL_KEY) if dedup else rows
-    date = parsing.day_first_date("fecha")
-    time = parsing.clock_time("hora")
+    parsed = {"_date": parsing.day_first_date("fecha"), "_time": parsing.clock_time("hora")}
+    rows = _distinct(_cycle(raw, n_deliveries).withColumns(parsed), BRASIL_KEY, dedup, ["emisora", "marca"] if by_spot else None)
+    date, time = F.col("_date"), F.col("_time")
     reason = (
         F.when(F.col("fecha").isNotNull() & date.isNull(), F.lit("bad_air_date"))
         .when(F.col("hora").isNotNull() & time.isNull(), F.lit("bad_air_time"))
@@ -72,12 +80,12 @@ def brasil_rows(raw: DataFrame, n_deliveries: int | None = 2, dedup: bool = True
     return rows.select(*out)
 
 
-def mexico_rows(raw: DataFrame, n_deliveries: int | None = 2, dedup: bool = True) -> DataFrame:
+def mexico_rows(raw: DataFrame, n_deliveries: int | None = 2, dedup: bool = True, by_spot: bool = False) -> DataFrame:
     """Staged Mexico columns plus ``hora_gmt`` and ``reject_reason``.
     ``dedup=False`` keeps repeats, for callers that only need distinct spots."""
-    rows = _cycle(raw, n_deliveries)
-    rows = _dedup(rows, MEXICO_KEY) if dedup else rows
-    date, time = parsing.wall_clock_parts("hora_gmt")
+    parsed = dict(zip(("_date", "_time"), parsing.wall_clock_parts("hora_gmt"), strict=True))
+    rows = _distinct(_cycle(raw, n_deliveries).withColumns(parsed), MEXICO_KEY, dedup, ["canal", "marca"] if by_spot else None)
+    date, time = F.col("_date"), F.col("_time")
     reason = F.when(F.col("hora_gmt").isNotNull() & date.isNull(), F.lit("bad_wall_clock"))
     out: list[Column] = [
         F.lit("MEXICO").alias("mercado"),
@@ -125,6 +133,7 @@ def quarantined(rows: DataFrame, market: str) -> DataFrame:
     return rows.where(F.col(REASON).isNotNull()).select(*cols)
 
 
-def stage(raw: DataFrame, market: str, n_deliveries: int | None = 2, dedup: bool = True) -> DataFrame:
-    """Staged rows of one market, rejected rows left out."""
-    return accepted(ROWS[market](raw, n_deliveries, dedup), market)
+def stage(raw: DataFrame, market: str, n_deliveries: int | None = 2, dedup: bool = True, by_spot: bool = False) -> DataFrame:
+    """Staged rows of one market, rejected rows left out. ``by_spot`` keeps all rows of a
+    spot in one partition."""
+    return accepted(ROWS[market](raw, n_deliveries, dedup, by_spot), market)

@@ -14,6 +14,7 @@ from __future__ import annotations
 import warnings
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -48,7 +49,6 @@ LAYER_SCHEMAS: dict[str, T.StructType] = {
     "normalize_channels": schemas.CHANNELED,
     "normalize_brands": schemas.BRANDED,
     "build_spots_mart": schemas.MART,
-    "unify_history": schemas.UNIFIED,
     "reconcile_history": schemas.VALIDATED,
     "build_spots_history": schemas.MART,
 }
@@ -213,12 +213,18 @@ class SpotsPipeline:
         self.store.flush()
         return mart
 
-    def history(self) -> DataFrame:
-        """The spot table over every delivery, not only the audit cycle."""
-        unified = self._layer(
-            "unify_history", lambda: unify_markets(*[staging.stage(self.raw(m), m, n_deliveries=None) for m in MARKETS])
-        )
-        reconciled = self._layer("reconcile_history", lambda: reconcile.reconcile_history(unified))
+    def history(self, n_deliveries: int | None = None) -> DataFrame:
+        """The spot table over every delivery, not only the audit cycle, or over each
+        market's newest ``n_deliveries``: with two it equals ``mart``, but the layers in
+        between are not kept. A store holds one of these tables."""
+
+        def reconcile_market(market: str) -> DataFrame:
+            # Repeats and earlier reports of a spot are dropped after one shuffle.
+            rows = staging.stage(self.raw(market), market, n_deliveries, by_spot=True)
+            aired = staging.stage(self.raw(market), market, n_deliveries, dedup=False)
+            return reconcile.reconcile_history(unify_markets(rows), unify_markets(aired))
+
+        reconciled = self._layer("reconcile_history", lambda: reduce(DataFrame.unionByName, map(reconcile_market, MARKETS)))
         history = self._layer(
             "build_spots_history",
             lambda: mart_layout(enrich_reconciled(reconciled, self.lookup("canales"), self.lookup("marcas"))),
