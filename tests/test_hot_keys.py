@@ -7,6 +7,7 @@ copies and as variants whose city, cost and load time differ.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -61,6 +62,13 @@ def test_rows_are_sorted_after_the_shuffle_only(spark):
     assert plan.count("Sort [") == 1 and "WindowGroupLimit" not in plan
 
 
+def test_partitions_do_not_depend_on_the_session(spark):
+    session.configure(spark)
+    raw = spark.createDataFrame([row("20250611", 10, "RIO", 1.0)], schemas.FEED_BRASIL)
+    plan = plan_of(cleaning.keep_first(raw, ["hora"], [F.col("updated_at").desc()]))
+    assert re.search(r"hashpartitioning\(hora#\d+, 1000\)", plan)
+
+
 def test_history_needs_one_shuffle_of_the_spots(spark):
     session.configure(spark)
     raw = spark.createDataFrame([row("20250611", 10, "RIO", 1.0), row("20250612", 10, "RIO", 2.0)], schemas.FEED_BRASIL)
