@@ -1,12 +1,13 @@
 """The spot pipeline as a chain of materialised layers.
 
-Every layer is written to the dataset's table store and read back before the next one
-runs: the written table is the lineage cut (a lost executor recomputes from the last
-written layer, not from the raw history), and each layer stays inspectable.
-
-Full-size shuffles: the repeat removal of each market, the reconciliation window and
-the range partitioning of the mart write. Everything else is either narrow or a partial
-aggregation whose shuffle carries a few rows per partition.
+``build`` writes every layer to the dataset's table store and reads it back before the next
+one runs, so each stays inspectable. Jobs that need only the reconciled spots or the published
+table get them without the layers in between. A written table is also the lineage cut: a lost
+executor recomputes from the last one, not from the raw history.
+
+Full-size shuffles: dealing rows by spot and the range partitioning of the mart write;
+with every layer written, repeat removal and reconciliation shuffle separately. Everything
+else is either narrow or a partial aggregation whose shuffle carries a few rows per partition.
 """
 
 from __future__ import annotations
@@ -175,12 +176,27 @@ class SpotsPipeline:
         return self._layer("unify_markets", build)
 
     def cycle(self) -> DataFrame:
-        return self._layer("audit_cycle", lambda: reconcile.audit_cycle(self.unified()))
+        def build() -> DataFrame:
+            if self._have("unify_markets"):
+                return reconcile.audit_cycle(self.unified())
+            # Repeats change neither the deliveries nor their air days.
+            return reconcile.audit_cycle(unify_markets(*[staging.stage(self.raw(m), m, dedup=False) for m in MARKETS]))
+
+        return self._layer("audit_cycle", build)
 
     def reconciled(self) -> DataFrame:
-        return self._layer(
-            "reconcile_deliveries", lambda: reconcile.reconcile_deliveries(self.unified(), self.cycle())
-        )
+        """Built from the unified layer where there is one, else from the raw feeds with one
+        shuffle of the spots."""
+
+        def reconcile_market(market: str) -> DataFrame:
+            return reconcile.reconcile_deliveries(unify_markets(staging.stage(self.raw(market), market, by_spot=True)), self.cycle())
+
+        def build() -> DataFrame:
+            if self._have("unify_markets"):
+                return reconcile.reconcile_deliveries(self.unified(), self.cycle())
+            return reduce(DataFrame.unionByName, map(reconcile_market, MARKETS))
+
+        return self._layer("reconcile_deliveries", build)
 
     def dayparted(self) -> DataFrame:
         return self._layer("assign_dayparts", lambda: enrich.assign_dayparts(self.reconciled()))
@@ -202,9 +218,17 @@ class SpotsPipeline:
         )
 
     def mart(self) -> DataFrame:
+        """The published table. Layers that are not built yet are computed on the way, but
+        only the reconciled spots are written; ``build`` writes them all."""
+
+        def build() -> DataFrame:
+            if self._have("normalize_brands"):
+                return mart_layout(enrich.mart_projection(self.branded()))
+            return mart_layout(enrich_reconciled(self.reconciled(), self.lookup("canales"), self.lookup("marcas")))
+
         mart = self._layer(
             "build_spots_mart",
-            lambda: mart_layout(enrich.mart_projection(self.branded())),
+            build,
             partition_by=[MART_PARTITION],
             options={"maxRecordsPerFile": MART_MAX_RECORDS_PER_FILE},
             properties={"partitioned_by": [MART_PARTITION], "clustered_by": MART_CLUSTER},
@@ -267,6 +291,9 @@ class SpotsPipeline:
     def build(self) -> BuildResult:
         """The whole chain, then the quality report. The table is published either way; the
         result and a ``ChecksFailed`` warning tell the caller about failed checks."""
+        # Each layer is built from the one before it.
+        self.unified()
+        self.branded()
         location = self.mart_location()
         self.quality()
         status = self.store.read("build_status").first()

@@ -4,16 +4,18 @@ older than the audit cycle or on row order."""
 from __future__ import annotations
 
 import compare
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from spotwise import schemas
+from spotwise import schemas, session
 from spotwise.operators import reconcile, staging
 from spotwise.operators.unify import unify_markets
 from spotwise.plans import jobs
-from spotwise.plans.pipeline import pipeline_for
+from spotwise.plans.pipeline import SpotsPipeline, pipeline_for
 from spotwise.sources import mart_io
 from spotwise.sources.feeds import FeedPaths
+from spotwise.sources.tables import TableStore
 
 
 def physical(df) -> str:
@@ -21,6 +23,7 @@ def physical(df) -> str:
 
 
 def test_core_plans_have_no_python_and_limit_groups_before_the_shuffle(spark):
+    session.configure(spark)
     paths = FeedPaths.in_folder(data_dir("sf0.01"))
     staged = [staging.stage(paths.raw(spark, m), m) for m in ("BRASIL", "MEXICO")]
     unified = unify_markets(*staged)
@@ -28,7 +31,10 @@ def test_core_plans_have_no_python_and_limit_groups_before_the_shuffle(spark):
     for df in [*staged, reconciled]:
         plan = physical(df)
         assert "Python" not in plan and "ArrowEval" not in plan
-        assert "WindowGroupLimit" in plan and "Partial" in plan
+        # Rows are sorted in shuffle partitions of bounded size, never in whole input splits.
+        steps = [line.strip(" :+-").split(" ")[0] for line in plan.splitlines()]
+        picked = [steps[i + 1 : i + 3] for i, step in enumerate(steps) if step == "Window"]
+        assert "WindowGroupLimit" not in plan and picked and all(below == ["Sort", "Exchange"] for below in picked)
     mart = jobs._mart(spark, data_dir("sf0.01"))
     for name in ["dashboard_scorecards", "hourly_heatmap", "brand_spend_concentration", "delivery_history_audit"]:
         plan = physical(getattr(jobs, name)(spark, data_dir("sf0.01")))
@@ -74,9 +80,6 @@ def test_spot_key_is_unique_and_newest_rows_are_valid(spark):
 
 
 def test_another_application_reuses_written_layers(spark):
-    from spotwise.plans.pipeline import SpotsPipeline
-    from spotwise.sources.tables import TableStore
-
     built = pipeline_for(spark, data_dir("sf0.01"))
     location = built.mart_location()
     # A new store object over the same folder sees only what was recorded on disk.
@@ -85,3 +88,15 @@ def test_another_application_reuses_written_layers(spark):
     assert later.store._pending == [] and "build_spots_mart" in later._built
     expected = compare.spark_rows(built.mart())
     assert compare.diff_bags(compare.spark_rows(later.mart()), expected) is None
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_spots_and_table_need_no_layers_in_between(spark, scratch_dir, folder):
+    paths = FeedPaths.in_folder(data_dir(folder))
+    short, full = (SpotsPipeline(spark, paths, TableStore(spark, f"{scratch_dir}/{kind}_{folder}")) for kind in ("short", "full"))
+    full.unified()
+    full.branded()
+    for layer in ("cycle", "reconciled", "mart"):
+        got, expected = (compare.spark_rows(getattr(pipe, layer)()) for pipe in (short, full))
+        assert compare.diff_bags(got, expected) is None, layer
+    assert short._built == {"audit_cycle", "reconcile_deliveries", "build_spots_mart"}
