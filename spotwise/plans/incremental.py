@@ -4,8 +4,9 @@ Only a market's two newest deliveries decide its spots, so applying a new delive
 needs that delivery's raw rows and the staged rows of the delivery before it, never
 the whole raw history: the delivery is staged alone (a filter on its id, which a feed
 partitioned by delivery prunes to one folder), reconciled with the stored previous
-delivery by spot key, and the table is republished from both markets' reconciled
-spots, so cost estimates and dictionary names are recomputed as a full build would.
+delivery by spot key, and the table follows from both markets' reconciled spots, so
+cost estimates and dictionary names are recomputed as a full build would. It is written
+after the last delivery of a run and worked out from the stored spots before that.
 
 A journal table records every applied delivery with the folders it wrote; appending
 its row is the last step of applying a delivery. Deliveries arrive in several batches, so
@@ -20,6 +21,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,9 +76,10 @@ class IncrementalMart:
     def _fresh(self, kind: str, market: str, delivery: str) -> str:
         return f"{self.root}/{kind}/{market}/{delivery}/{uuid.uuid4().hex}"
 
-    def apply(self, market: str, delivery: str, raw_rows: int, journal: list[dict]) -> dict:
+    def apply(self, market: str, delivery: str, raw_rows: int, journal: list[dict], write_table: bool = True) -> dict:
         """Apply one delivery and append its journal row. ``raw_rows`` was counted before,
-        so rows that arrive meanwhile make a later run apply the delivery again."""
+        so rows that arrive meanwhile make a later run apply the delivery again. Without
+        ``write_table``, ``table`` works the table out from the stored spots."""
         raw = self.paths.raw(self.spark, market).where(F.col("archivo_fuente") == delivery)
         staged_path = self._fresh("staged", market, delivery)
         staging.stage(raw, market, n_deliveries=None).write.parquet(staged_path)
@@ -92,32 +95,31 @@ class IncrementalMart:
         reconciled_path = self._fresh("reconciled", market, delivery)
         reconcile.reconcile_deliveries(unified, reconcile.audit_cycle(unified)).write.parquet(reconciled_path)
 
-        return self._publish(market, delivery, raw_rows, staged_path, reconciled_path, journal)
+        return self._publish(market, delivery, raw_rows, staged_path, reconciled_path, journal, write_table)
 
     def names_version(self) -> str:
         """Changes whenever one of the two name dictionaries is edited."""
         return input_fingerprint(self.spark, [self.paths.ref_canales, self.paths.ref_marcas])
 
+    def _current(self, journal: list[dict]) -> DataFrame:
+        """The table that follows from the latest reconciled spots of every market."""
+        latest = {r["mercado"]: r["reconciled_path"] for r in journal}
+        reconciled = [self.spark.read.schema(schemas.VALIDATED).parquet(p) for p in latest.values()]
+        return enrich_reconciled(
+            reduce(DataFrame.unionByName, reconciled),
+            scan_lookup(self.spark, self.paths.ref_canales, "canales"),
+            scan_lookup(self.spark, self.paths.ref_marcas, "marcas"),
+        )
+
     def _publish(
-        self, market: str, delivery: str, raw_rows: int, staged_path: str, reconciled_path: str, journal: list[dict]
+        self, market: str, delivery: str, raw_rows: int, staged_path: str, reconciled_path: str, journal: list[dict],
+        write_table: bool = True,
     ) -> dict:
         """Write the table from both markets' reconciled spots and append the journal row."""
         names_version = self.names_version()
-        latest = {r["mercado"]: r["reconciled_path"] for r in journal}
-        latest[market] = reconciled_path
-        reconciled = [self.spark.read.schema(schemas.VALIDATED).parquet(p) for p in latest.values()]
-        current = reconciled[0]
-        for other in reconciled[1:]:
-            current = current.unionByName(other)
-        mart_path = self._fresh("mart", market, delivery)
-        write_mart(
-            enrich_reconciled(
-                current,
-                scan_lookup(self.spark, self.paths.ref_canales, "canales"),
-                scan_lookup(self.spark, self.paths.ref_marcas, "marcas"),
-            ),
-            mart_path,
-        )
+        mart_path = self._fresh("mart", market, delivery) if write_table else None
+        if mart_path:
+            write_mart(self._current([*journal, {"mercado": market, "reconciled_path": reconciled_path}]), mart_path)
         entry = {
             "mercado": market,
             "archivo_fuente": delivery,
@@ -138,9 +140,10 @@ class IncrementalMart:
         since; then return the table."""
         journal = self.journal()
         done = {(r["mercado"], r["archivo_fuente"]): r["raw_rows"] for r in journal}
-        for (market, delivery), raw_rows in self.arrived().items():
-            if done.get((market, delivery)) != raw_rows:
-                journal.append(self.apply(market, delivery, raw_rows, journal))
+        waiting = [(*key, raw_rows) for key, raw_rows in self.arrived().items() if done.get(key) != raw_rows]
+        for i, (market, delivery, raw_rows) in enumerate(waiting, 1):
+            # Nobody reads the table between two deliveries of one run.
+            journal.append(self.apply(market, delivery, raw_rows, journal, write_table=i == len(waiting)))
         if journal and journal[-1]["names_version"] != self.names_version():
             last = journal[-1]
             same = [last[k] for k in ("mercado", "archivo_fuente", "raw_rows", "staged_path", "reconciled_path")]
@@ -151,6 +154,6 @@ class IncrementalMart:
         journal = self.journal() if journal is None else journal
         if not journal:
             return self.spark.createDataFrame([], schemas.MART)
-        return self.spark.read.schema(schemas.MART).parquet(journal[-1]["mart_path"]).select(
-            *schemas.names(schemas.MART)
-        )
+        written = journal[-1]["mart_path"]
+        table = self.spark.read.schema(schemas.MART).parquet(written) if written else self._current(journal)
+        return table.select(*schemas.names(schemas.MART))

@@ -66,6 +66,19 @@ def test_each_step_and_a_restart(spark, scratch_dir):
     assert compare.diff_bags(final, rows(jobs.build_spots_mart(spark, folder))) is None
 
 
+def test_a_run_writes_the_table_once(spark, scratch_dir):
+    paths, root = FeedPaths.in_folder(data_dir("sf0.001")), f"{scratch_dir}/incremental_once"
+    mart = IncrementalMart(spark, paths, root)
+    (first, n), *others = mart.arrived().items()
+    # A run that stops after its first delivery leaves a table that can be read.
+    stopped = rows(mart.table([mart.apply(*first, n, [], write_table=False)]))
+    written = rows(IncrementalMart(spark, paths, f"{root}_written").table([mart.apply(*first, n, [])]))
+    assert stopped and compare.diff_bags(stopped, written) is None
+    before = len(mart.journal())
+    mart.refresh()
+    assert [r["mart_path"] is not None for r in mart.journal()[before:]] == [False] * (len(others) - 1) + [True]
+
+
 def test_a_delivery_that_grows_is_applied_again(spark, scratch_dir):
     given, grown = FeedPaths.in_folder(data_dir("sf0.001")), f"{scratch_dir}/grown_feed"
     raw = given.raw(spark, "BRASIL")
