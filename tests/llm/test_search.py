@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from spotwise.llm import lexical_search
 from spotwise.llm.lexical_search import build_index, pack, rank_documents, search, unpack
@@ -77,3 +79,22 @@ def test_packed_numbers():
     packed, sizes = pack(numbers)
     assert (unpack(packed.tobytes()) == numbers).all() and sizes.tolist() == [1, 1, 1, 2, 2, 2, 3, 5]
     assert len(unpack(b"")) == 0
+
+
+def test_memory_of_an_index_shard():
+    rng, shard = random.Random(3), lexical_search._Shard()
+    texts = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(400)) for _ in range(1_000)]
+    # Tables that every piece shares are made before.
+    lexical_search._Shard().add(pa.array([0]), ["a"])
+    tracemalloc.start()
+    for start in range(0, len(texts), 50):
+        shard.add(pa.array(range(start, start + 50)), texts[start : start + 50])
+    tracemalloc.reset_peak()
+    blocks = 0
+    for batch in shard.rows(0, pa.int64()):
+        assert batch.num_rows <= lexical_search.ROWS_AT_ONCE
+        blocks += batch.num_rows - batch.column("term").null_count
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert blocks == len({w for t in texts for w in t.split()})
+    assert peak < 100 * shard.size
