@@ -26,6 +26,7 @@ from spotwise.llm.ngram_join import common_prefixes, join_similar
 from spotwise.llm.packing import fill_patterns, pack_documents
 from spotwise.llm.personal_data import find_personal_data, known_forms, spans_text
 from spotwise.llm.suffix_dedup import dedup_substrings
+from spotwise.llm.texts import row_key
 from spotwise.llm.toxicity import fit_toxicity, score_toxicity
 from spotwise.llm.warc import assemble_captures, read_archives, write_archives
 
@@ -262,6 +263,16 @@ def test_toxicity_on_held_out_texts(spark, empty):
     assert score_toxicity(empty, fit_toxicity(empty, docs)).count() == 0
 
 
+def test_toxicity_learns_from_every_labelled_text(spark):
+    rng = random.Random(5)
+    rows = [(i, prose(rng, 30) + (" badword" if i % 2 else ""), i % 2) for i in range(800)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    part = F.pmod(F.xxhash64(row_key()), F.lit(2))
+    apart = [fit_toxicity(docs.filter(part == i), docs) for i in range(2)]
+    weights = fit_toxicity(docs, docs, part_rows=400)
+    assert weights == pytest.approx({f: sum(w.get(f, 0) for w in apart) / 2 for f in {*apart[0], *apart[1]}})
+
+
 def test_packing(docs, rows, empty):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
