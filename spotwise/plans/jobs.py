@@ -533,5 +533,5 @@ def stream_retractions(spark: SparkSession, folder: str) -> DataFrame:
     """Read both feeds as streams, alert on every retracted spot as deliveries arrive, and
     return the alerts that stand."""
     landing = _landing(spark, folder)
-    retractions.watch_retractions(landing, f"{landing.root}/retractions")
-    return retractions.standing_alerts(spark, f"{landing.root}/retractions")
+    retractions.watch_retractions(landing, f"{landing.root}/retraction_alerts")
+    return retractions.standing_alerts(spark, f"{landing.root}/retraction_alerts")

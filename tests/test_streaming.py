@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import dataclasses
+import datetime
 
 import compare
 from pyspark.sql import functions as F
@@ -121,3 +122,23 @@ def test_retraction_alerts_follow_late_rows_and_a_restart(spark, scratch_dir):
     assert given_out.where("given < 0").count() > 0
     count = given_out.count()
     assert standing() == settled and spark.read.parquet(f"{root}/retractions/alerts").count() == count
+
+
+def test_a_batch_that_runs_again_gives_its_alerts_once(spark, scratch_dir):
+    root = f"{scratch_dir}/repeated_batch"
+
+    def arrive(batch, *rows):
+        spots = [("BRASIL", delivery, day, "10:00:00", channel, "BRAND", "", 20, day is not None) for delivery, day, channel in rows]
+        arrived = spark.createDataFrame(spots, f"mercado string, archivo_fuente string, {retractions.SPOT}, is_spot boolean")
+        retractions._give_alerts(spark, root, arrived, batch)
+        return sorted((r.previous, r.newest, r.canal_raw) for r in retractions.standing_alerts(spark, root).collect())
+
+    first, second = datetime.date(2025, 6, 1), datetime.date(2025, 6, 2)
+    early = [("1", first, "A"), ("1", second, "B"), ("1", second, "C"), ("3", second, "C")]
+    assert arrive(0, *early) == arrive(0, *early) == [("1", "3", "B")]
+    # A late delivery without a readable row stands between the two others.
+    between = [("2", None, None)]
+    assert arrive(1, *between) == arrive(1, *between) == [("1", "2", "B"), ("1", "2", "C")]
+    late = [("2", second, "B")]
+    # B aired on the first day of the late delivery, so the next one need not hold it.
+    assert arrive(2, *late) == arrive(2, *late) == [("1", "2", "C")]
